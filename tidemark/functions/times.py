@@ -1,8 +1,8 @@
 """Reading, shifting and writing times. No result depends on the session time zone.
 
 Times are ``timestamp_ntz`` values that hold UTC. Spark's own casts drop offsets or accept too
-much, and ``date_trunc`` and ``date_format`` pass through the session zone, so none of them is
-applied to such a value directly.
+much, and ``date_trunc``, ``date_format`` and ``timestampdiff`` pass through the session zone, so
+none of them is applied to such a value.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_EPOCH = datetime(1970, 1, 1)
+
 # The two spellings of a time that the source sends, as in 2024-03-10T10:00:00.5+05:30 or
 # 20240310T1000, and in 10-03-2024 10:00 or 1-3-2024 9:05:07.
 _ISO = (
@@ -51,12 +53,12 @@ def utc_literal(moment: datetime) -> Column:
 
 def to_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", utc_literal(datetime(1970, 1, 1)), time)
+    return ((time - utc_literal(_EPOCH)).cast("decimal(18,6)") * SECOND).cast("long")
 
 
 def from_micros(micros: Column) -> Column:
     """The inverse of :func:`to_micros`."""
-    return F.timestamp_add("MICROSECOND", micros, utc_literal(datetime(1970, 1, 1)))
+    return F.timestamp_add("MICROSECOND", micros, utc_literal(_EPOCH))
 
 
 def floor_time(time: Column, unit: int) -> Column:

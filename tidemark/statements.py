@@ -1 +1,22 @@
-def job_sql(job): return None
+"""The results of the jobs, stated a second time in DuckDB SQL.
+
+A job's statement lies in the ``sql`` folder beside its code, under the job's name. The statements
+share no logic with the jobs and pay no heed to scale, so the tests use them as a second opinion.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def job_sql(job: Callable) -> str | None:
+    """One query over the input tables that gives the job's result; None if there is none."""
+    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return with_definitions(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_definitions(query: str) -> str:
+    """A query that may use the shared definitions of records, pages and runs."""
+    definitions = (files("tidemark.sources") / "definitions.sql").read_text("utf-8")
+    return f"{definitions}\nSELECT * FROM (\n{query}\n)"
