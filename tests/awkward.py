@@ -19,6 +19,7 @@ BAD_TIMES = ["", " ", "2024", "2024-3-1", "10-03-2024", "31-02-2024 10:00", "202
 NAMES = ["Ann", "ann", "Anne", "Anna ", "Änn", "Jo", "Joe", "Jö😀", "Bo", "ΟΔΟΣ"]
 STAGES = ["New", "NEW", "Proposal", "Closed Won", "closed won", "Closed Lost"]
 USER_KEYS = [f"u{number}" for number in range(24)]
+SECONDS_OFF = [-90_000, -901, -600, -301, -300, -299, -1, 0, 0, 1, 150]
 RUN_IDS = [1, 2, 3, 5, 6, 7, 8, 10, 11, 12]
 
 
@@ -31,7 +32,7 @@ class _Maker:
         return self.random.random() < chance
 
     def moment(self, run_id: int) -> datetime:
-        seconds = run_id * 300 + self.pick([-90_000, -901, -600, -301, -300, -299, -1, 0, 0, 1, 150])
+        seconds = run_id * 300 + self.pick(SECONDS_OFF)
         return START + timedelta(seconds=seconds, microseconds=self.pick([0, 0, 0, 250_000]))
 
     def spelt(self, moment: datetime) -> str:
@@ -75,7 +76,9 @@ class _Maker:
             "id": self.key([f"k{number}" for number in range(40)]),
             self.pick(["Owner", "Owner", "Contact_Owner", "owner"]): self.link(owners),
             "Account_Owner": self.pick([self.link(owners), None]),
-            "Created_Time": self.pick([self.spelt(self.moment(0)), "20240229", self.pick(BAD_TIMES)]),
+            "Created_Time": self.pick(
+                [self.spelt(self.moment(0)), "20240229", self.pick(BAD_TIMES)]
+            ),
             "Modified_Time": self.spelt(self.moment(run_id)),
             "First_Name": self.pick(NAMES),
             "Last_Name": self.pick(NAMES[:5]),
@@ -117,18 +120,22 @@ class _Maker:
                 fields["Email"] = "nobody@firm.example"
             payload = self.pick(UNREADABLE[1:]) if self.sometimes(0.06) else self.text(fields)
             created = self.pick([None, *(START - timedelta(days=d) for d in (0, 90, 91, 400))])
-            owner = self.pick([None, "", "gone", "u1", "u1", "u1", self.pick(USER_KEYS), *USER_KEYS[::3]])
+            owners = [None, "", "gone", "u1", "u1", "u1", self.pick(USER_KEYS), *USER_KEYS[::3]]
+            owner = self.pick(owners)
             modified = self.pick([None, self.moment(0), self.moment(4)])
-            rows.append((f"k{number}", owner, self.pick([*NAMES[:3], None]), created, modified, payload, START))
+            name = self.pick([*NAMES[:3], None])
+            rows.append((f"k{number}", owner, name, created, modified, payload, START))
         return [row for row in rows if not self.sometimes(0.15)]
 
     def stored_users(self) -> list[tuple]:
         rows = []
         for number, key in enumerate(USER_KEYS[:-2]):
-            manager = self.pick([f"u{number + 1}"] * 4 + [self.pick(USER_KEYS), key, f"u{number - 2}"])
+            managers = [f"u{number + 1}"] * 4 + [self.pick(USER_KEYS), key, f"u{number - 2}"]
+            manager = self.pick(managers)
             payload = self.text(self.spoilt({"id": key, "Reporting_To": self.link([manager])}))
             status = self.pick(["active", "ACTIVE", "disabled", "disabled", "deleted", None])
-            rows.append((key, self.pick([*NAMES[:2], "", None]), f"{key}@firm.example", status, payload, START))
+            name = self.pick([*NAMES[:2], "", None])
+            rows.append((key, name, f"{key}@firm.example", status, payload, START))
         return rows
 
     def feed(self, make, stored: list[tuple]) -> list[tuple]:
@@ -138,7 +145,8 @@ class _Maker:
             for _ in range(30):
                 sent.append(self.pick([make(run_id)] * 4 + [sent[-1], self.pick(sent[:30])]))
                 payload = self.pick(UNREADABLE) if self.sometimes(0.05) else self.text(sent[-1])
-                rows.append((len(rows) * 3 - 20, run_id, self.moment(run_id - self.pick([0, 600])), payload))
+                fetched_at = self.moment(run_id - self.pick([0, 600]))
+                rows.append((len(rows) * 3 - 20, run_id, fetched_at, payload))
         return self.random.sample(rows, len(rows))
 
     def body(self, module: str, run_id: int, more: bool) -> str:
@@ -156,10 +164,11 @@ class _Maker:
         last, replies = self.random.randint(1, 3), []
         for page_no in range(self.pick([0, 1, 1]), last + self.pick([1, 1, 3])):
             for _ in range(self.pick([0, 0, 0, 1, 2])):
-                replies.append((page_no, self.pick([429, 503, None, 200]), self.body(module, 0, True)))
+                status = self.pick([429, 503, None, 200])
+                replies.append((page_no, status, self.body(module, 0, True)))
             if self.sometimes(0.04):
-                fault = self.pick([(500, "{}"), (None, None), (304, ""), (200, self.pick(BAD_BODIES))])
-                replies.append((page_no, *fault))
+                faults = [(500, "{}"), (None, None), (304, ""), (200, self.pick(BAD_BODIES))]
+                replies.append((page_no, *self.pick(faults)))
             elif page_no == last and self.sometimes(0.15):
                 replies.append((page_no, 204, self.body(module, run_id, True)))
             elif not self.sometimes(0.02):
@@ -172,12 +181,14 @@ class _Maker:
             for module in ("Contacts", "Deals", "users", "Odd/Name=1"):
                 for extract_id in self.random.sample(range(4), self.pick([0, 1, 1, 2, 2])):
                     for page_no, status, body in self.extract(run_id, module):
-                        rows.append((len(rows), run_id, module, extract_id, page_no, status, START, body))
+                        place = (run_id, module, extract_id, page_no)
+                        rows.append((len(rows), *place, status, START, body))
         rows += self.random.sample(rows, len(rows) // 10)
         return self.random.sample(rows, len(rows))
 
     def requests(self) -> list[tuple]:
-        bodies = [None, "{", "[1]", *(json.dumps({"force_full": v}) for v in (False, "false", 0.0, [], 1))]
+        flags = [json.dumps({"force_full": value}) for value in (False, "false", 0.0, [], 1)]
+        bodies = [None, "{", "[1]", *flags]
         return [
             (
                 run_id,
@@ -193,7 +204,8 @@ class _Maker:
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every input table. One key holds a third of each feed."""
     maker = _Maker(seed)
-    contacts, deals, users = maker.stored_records(180), maker.stored_records(60), maker.stored_users()
+    contacts, deals = maker.stored_records(180), maker.stored_records(60)
+    users = maker.stored_users()
     return {
         "contacts_raw": contacts,
         "deals_raw": deals,

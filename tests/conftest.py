@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import NOTHING_IS_SMALL, write_tables
 from tidemark.folders import Folder
-from tidemark.session import build_session
+from tidemark.session import build_session, settings
 
 
 @pytest.fixture(scope="session")
@@ -57,5 +57,5 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def as_if_large(spark):
     """Treat no table as small, so that jobs stage, salt and slice as they do on a cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NOTHING_IS_SMALL):
         yield

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,11 +13,16 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.operators.staging import control_table
+from tidemark.session import settings
 from tidemark.sources.inputs import SCHEMAS
 
 NOON = datetime(2024, 3, 10, 12)
 
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -65,7 +69,7 @@ def page(records: Iterable, more: bool = False, array: str = "data") -> str:
     return json.dumps({array: list(records), "info": {"more_records": more}})
 
 
-def reply(reply_id, body, page_no=1, run_id=1, module="Contacts", status=200, extract_id=1) -> tuple:
+def reply(reply_id, body, page_no=1, run_id=1, module="Contacts", status=200, extract_id=1):
     """A row of ``api_pages``."""
     return (reply_id, run_id, module, extract_id, page_no, status, NOON, body)
 
@@ -134,14 +138,15 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def evaluate(spark: SparkSession, texts: Sequence[str | None], expression) -> list:
+    """Apply a function of one column to each of the texts."""
+    rows = control_table(spark, enumerate(texts), "place int, text string")
+    results = rows.repartition(1).select("place", expression(F.col("text")))
+    return [value for _, value in sorted(results.collect(), key=lambda row: row[0])]
+
+
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task ends up with."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)

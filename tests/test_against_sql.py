@@ -2,37 +2,49 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import NOTHING_IS_SMALL, assert_same_rows, run_sql
 from tidemark.jobs import all_jobs
-from tidemark.statements import job_sql
+from tidemark.session import settings
+from tidemark.statements import RESPELT_PAYLOADS, job_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if job_sql(job)}
 
-# These cut their payloads out of pages, so only the JSON value is fixed and not its spelling.
-FROM_PAGES = {
-    "concat_pages",
-    "full_backfill",
-    "incremental_sync",
-    "scan_record_pages",
-    "scan_user_pages",
-    "stream_page_ingest",
-    "sync_users",
+# The fixture that names the tables, and the session settings to run under.
+SITUATIONS = {
+    "sample": ("sample_dir", {}),
+    "awkward_as_if_large": ("awkward_dir", NOTHING_IS_SMALL),
+    "empty": ("empty_dir", {}),
 }
 
 
-def check(spark, name, data_dir):
+def compare(spark, name: str, data_dir: str, changes: dict[str, str]) -> int:
     expected = run_sql(data_dir, job_sql(JOBS[name]))
-    assert_same_rows(JOBS[name](spark, data_dir), expected, respelt=name in FROM_PAGES)
+    session = spark.newSession()
+    with settings(session, changes):
+        assert_same_rows(JOBS[name](session, data_dir), expected, name in RESPELT_PAYLOADS)
     return expected.num_rows
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side. On such small tables one job uses one core."""
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    pool, running = ThreadPoolExecutor(max_workers=6), {}
+    for case in selected:
+        tables, changes = SITUATIONS[case["situation"]]
+        running[case["name"], case["situation"]] = pool.submit(
+            compare, spark, case["name"], request.getfixturevalue(tables), changes
+        )
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, name):
-    assert check(spark, name, awkward_dir) > 0
+@pytest.mark.parametrize("situation", SITUATIONS)
+def test_job_agrees_with_its_statement(comparisons, name, situation):
+    rows_compared = comparisons[name, situation].result()
+    assert rows_compared > 0 or situation == "empty"

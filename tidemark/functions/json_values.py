@@ -24,6 +24,8 @@ _STRICT_JSON = {
 # How a variant reports strings and integers. Integers beyond 64 bits are decimals without scale.
 _TEXT_TYPE = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))"
 
+_PATH_ESCAPES = (("~", "~0"), ("/", "~1"))
+
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-\d.E]*+|[^-"\d]++'
 _RENDERED_DOUBLE = r"\.(?:0|\d+E-?\d+)(?:[,\]}]|\z)"
 
@@ -119,30 +121,46 @@ def json_type(value: Column) -> Column:
 
 
 def nested_fields(text: Column) -> Column:
-    """Every field of a payload at any depth, as structs of ``field_path``, ``json_type``, ``value``.
+    """Every field of a payload at any depth: its ``field_path``, ``json_type`` and ``value``.
 
     Objects are listed and entered, arrays only listed. Paths are JSON pointers, like ``/Owner/id``.
     """
-    entries = "array<struct<field_path: string, json_type: string, value: variant>>"
 
-    def children(path: Column, value: Column) -> Column:
+    def children(path: Column, parent: Column) -> Column:
         def describe(field: Column) -> Column:
-            name = F.replace(F.replace(field["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-            return F.struct(F.concat(path, F.lit("/"), name), json_type(field["value"]), field["value"])
+            name, value = field["key"], field["value"]
+            for character, escape in _PATH_ESCAPES:
+                name = F.replace(name, F.lit(character), F.lit(escape))
+            return F.struct(
+                F.concat(path, F.lit("/"), name).alias("field_path"),
+                json_type(value).alias("json_type"),
+                value.alias("value"),
+            )
 
-        return F.transform(F.map_entries(as_object(value)), describe).cast(entries)
+        return F.transform(F.map_entries(as_object(parent)), describe)
 
     def descend(levels: Column, _: Column) -> Column:
-        objects = F.filter(F.element_at(levels, -1), lambda field: field["json_type"] == "object")
+        deepest = F.element_at(levels, -1)
+        objects = F.filter(deepest, lambda field: field["json_type"] == "object")
         below = F.flatten(F.transform(objects, lambda o: children(o["field_path"], o["value"])))
-        return F.when(F.size(F.element_at(levels, -1)) > 0, F.concat(levels, F.array(below))).otherwise(levels)
+        return F.when(F.size(deepest) > 0, F.concat(levels, F.array(below))).otherwise(levels)
 
     # A payload cannot be nested more deeply than it has opening braces.
     braces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("{"), F.lit("")))
-    top = F.array(children(F.lit(""), read_value(text)))
+    top = F.array(children(F.lit(""), read_value(text))).cast(
+        "array<array<struct<field_path: string, json_type: string, value: variant>>>"
+    )
     return F.flatten(F.aggregate(F.array_repeat(F.lit(0), braces - 1), top, descend))
 
 
+def path_names(field_path: str) -> list[str]:
+    """The field names along a path of :func:`nested_fields`, from the top down."""
+    names = field_path.split("/")[1:]
+    for character, escape in reversed(_PATH_ESCAPES):
+        names = [name.replace(escape, character) for name in names]
+    return names
+
+
 def string(value: Column) -> Column:
     """A string's content; null for anything else."""
     return F.when(F.schema_of_variant(value) == "STRING", as_type(value, "string"))

@@ -29,7 +29,7 @@ def strip(text: Column) -> Column:
 
 def non_empty(text: Column) -> Column:
     """The text, or null if it is empty."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def longer_than(text: Column, units: int) -> Column:

@@ -24,16 +24,19 @@ _EPOCH = datetime(1970, 1, 1)
 # The two spellings of a time that the source sends, as in 2024-03-10T10:00:00.5+05:30 or
 # 20240310T1000, and in 10-03-2024 10:00 or 1-3-2024 9:05:07.
 _ISO = (
-    r"(?<year>(?!0000)\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+    r"(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
     r"(?:[T ](?<hour>\d\d)"
     r"(?:(?<colon>:?)(?<minute>\d\d)"
     r"(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d{1,6})\d*+)?)?)?"
     r"(?:Z|(?<offset>[+-]\d\d(?::?\d\d)?))?)?"
 )
 _DAY_FIRST = (
-    r"(?<dd>\d\d?)-(?<mm>\d\d?)-(?<yyyy>(?!0000)\d{4}) (?<hh>\d\d?):(?<mi>\d\d?)(?::(?<ss>\d\d?))?"
+    r"(?<dd>\d\d?)-(?<mm>\d\d?)-(?<yyyy>\d{4}) (?<hh>\d\d?):(?<mi>\d\d?)(?::(?<ss>\d\d?))?"
 )
 
+_YEAR_ZERO = r"(?:\d\d?-\d\d?-)?0000"
+_ALREADY_STANDARD = r"\A[12]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
+
 # Groups that did not match are empty, so one template serves both spellings.
 _STANDARD_FORM = (
     "${year}${yyyy}-${month}${mm}-${day}${dd} "
@@ -70,12 +73,14 @@ def floor_time(time: Column, unit: int) -> Column:
 def parse_time(text: Column) -> Column:
     """The UTC time that an ISO or day-first text stands for, or null for anything else.
 
-    The text is rewritten into one standard form with an explicit zone, and Spark's cast then
-    checks the calendar. Texts of neither spelling become a form without digits, which fails.
+    Spark's cast checks the calendar and applies the offset. A text that is not yet in the form
+    that it reads correctly is rewritten; one of neither spelling loses its digits and so fails.
     """
-    standard = F.regexp_replace(strip(text), rf"(?s)\A(?:{_ISO}|{_DAY_FIRST}|.*)\z", _STANDARD_FORM)
+    either_or_none = rf"(?s)\A(?:(?!{_YEAR_ZERO})(?:{_ISO}|{_DAY_FIRST})|.*)\z"
+    rewritten = F.regexp_replace(strip(text), either_or_none, _STANDARD_FORM)
     for omitted, zero in ((" :", " 0:"), ("::", ":0:"), (":.", ":0.")):
-        standard = F.replace(standard, F.lit(omitted), F.lit(zero))
+        rewritten = F.replace(rewritten, F.lit(omitted), F.lit(zero))
+    standard = F.when(text.rlike(_ALREADY_STANDARD), text).otherwise(rewritten)
     return from_micros(F.unix_micros(standard.try_cast("timestamp")))
 
 

@@ -62,9 +62,8 @@ def _fit(examples: DataFrame, sizes: list[str], learner: Predictor) -> PipelineM
     inputs = [f"{name}_level" for name in _CATEGORIES]
     inputs += [f"{aspect}_{size}" for size in sizes for aspect in ("log", "has")]
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=inputs, outputCol="features")
-    learner.setParams(
-        regParam=PRIOR_ROWS / examples.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
-    )
+    penalty = PRIOR_ROWS / examples.count()
+    learner.setParams(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
     return Pipeline(stages=[hasher, learner]).fit(_with_features(examples))
 
 
@@ -133,7 +132,8 @@ def deal_amount_model(
     """Learn the logarithm of a deal's amount from priced deals, and estimate all amounts."""
     amount = F.col("amount")
     deals = Inputs(spark, data_dir).stored_details(DEALS, _DETAILS)
-    deals = stage(deals.select("record_id", "owner_id", *_DETAILS, data_split(amount > 0, test_from)))
+    split = data_split(amount > 0, test_from)
+    deals = stage(deals.select("record_id", "owner_id", *_DETAILS, split))
 
     examples = in_split(deals, TRAIN).withColumn("label", F.log(amount))
     (median,) = examples.agg(F.percentile_approx("label", 0.5)).first()

@@ -39,6 +39,8 @@ PRIOR_PAIRS = 10
 EM_ITERATIONS = 50
 MERGE_FROM_PROBABILITY = 0.9
 
+_PLACES = ("account_id", "mailing_city")
+
 Outcomes = tuple[str | None, ...]
 
 
@@ -50,7 +52,8 @@ class MatchModel(NamedTuple):
 
     def probability(self, outcomes: Outcomes) -> float:
         """The chance of a match, given an outcome per field. A missing value says nothing."""
-        evidence = sum(self.weights.get(key, 0.0) for key in zip(CLOSE_WITHIN, outcomes, strict=True))
+        seen = zip(CLOSE_WITHIN, outcomes, strict=True)
+        evidence = sum(self.weights.get(key, 0.0) for key in seen)
         return 1 / (1 + exp(-self.prior_log_odds - evidence))
 
     def probability_column(self) -> Column:
@@ -93,7 +96,7 @@ def _comparable_contacts(inputs: Inputs) -> DataFrame:
 
     Colleagues share both account and city, so the two count as one field: the ``place``.
     """
-    details = ["match_name", "match_email", "match_phone", "account_id", "mailing_city"]
+    details = ["match_name", "match_email", "match_phone", *_PLACES]
     contacts = inputs.stored_details(CONTACTS, details).select("record_id", *details)
     city = non_empty(F.lower(strip(F.col("mailing_city"))))
     contacts = stage(contacts.withColumn("mailing_city", city))
@@ -109,7 +112,7 @@ def _candidate_pairs(contacts: DataFrame) -> DataFrame:
 
     Contacts with the same value are each paired with the first of them, not with each other.
     """
-    places = F.array(F.concat(F.lit("account "), "account_id"), F.concat(F.lit("city "), "mailing_city"))
+    places = F.array(*(F.concat(F.lit(f"{name} "), name) for name in _PLACES))
     named = contacts.select(
         "record_id", F.explode(places).alias("group"), F.col("match_name").alias("text")
     ).dropna()
@@ -135,7 +138,7 @@ def _outcomes(left: Column, right: Column) -> list[Column]:
         is_close = F.levenshtein(a, b, edits) >= 0
         return F.when(a == b, SAME).when(a != b, F.when(is_close, CLOSE).otherwise(DIFFERENT))
 
-    same_account, same_city = (left[name] == right[name] for name in ("account_id", "mailing_city"))
+    same_account, same_city = (left[name] == right[name] for name in _PLACES)
     place = (
         F.when(same_account, SAME)
         .when(same_city, CLOSE)
@@ -157,7 +160,8 @@ def _compare_at_random(contacts: DataFrame, count: int) -> DataFrame:
     """Compare each contact with its neighbour in a shuffled deck of about a thousand."""
     shuffled = F.xxhash64("record_id")
     deck = Window.partitionBy(F.pmod(shuffled, F.lit(count // 1000 + 1))).orderBy(shuffled)
-    pairs = contacts.select(F.struct("*").alias("left"), F.lead(F.struct("*")).over(deck).alias("right"))
+    contact = F.struct(*contacts.columns)
+    pairs = contacts.select(contact.alias("left"), F.lead(contact).over(deck).alias("right"))
     return pairs.select(*_outcomes(F.col("left"), F.col("right")))
 
 

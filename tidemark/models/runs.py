@@ -2,6 +2,7 @@
 
 There are few runs and the odd ones are among them, so "usual" is the median of each measure and
 its spread the median absolute deviation. Neither is moved by the outliers that are being sought.
+People edit less at weekends, so those have usual values of their own.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from tidemark.folders import output_folder
 from tidemark.functions.times import HOUR, MINUTE, floor_time, to_micros
 from tidemark.operators.batches import expected_batches
 from tidemark.operators.constraints import with_reject_reason
-from tidemark.operators.staging import pinned, stage_if_large
+from tidemark.operators.staging import pinned
 from tidemark.sinks.tables import publish
 from tidemark.sources.inputs import Inputs
 
@@ -23,98 +24,116 @@ ODD_FROM = 3.5
 MAD_TO_DEVIATION = 1.4826
 
 # The least spread assumed for each measure, so that a very steady feed does not alarm at noise.
-MIN_SPREAD = {"log_volume": 0.15, "burst_share": 0.02, "stale_share": 0.05, "bad_share": 0.01}
+MIN_SPREAD = {"log_volume": 0.25, "log_peak": 0.35, "stale_share": 0.08, "bad_share": 0.01}
 
-BURST_LENGTH = 10 * MINUTE
+# With fewer batches than this, weekends or weekdays are judged by all batches together.
+MIN_PERIOD_BATCHES = 3
 
+PEAK_LENGTH = 10 * MINUTE
 
-def batch_measures(inputs: Inputs) -> DataFrame:
-    """One row per run and entity with its ``row_count`` and the measures that apply to it.
+_KINDS = ["outage", "mass_edit", "bad_records"]
 
-    ``log_volume`` is the rows per hour since the run before, or for users the length of the list.
-    ``burst_share`` is the share of its records that were edited within the busiest ten minutes,
-    ``stale_share`` that of rows modified before the run before, and ``bad_share`` that of rows
-    which cannot be stored or are dated in the future. A forced run is meant to be large and old.
-    """
-    in_order = Window.partitionBy("entity_name").orderBy("run_id")
-    batches = expected_batches(inputs.runs(), ALL_ENTITIES)
-    batches = pinned(batches.withColumn("since", F.lag("started_at").over(in_order)))
 
+def _batch_totals(inputs: Inputs, batches: DataFrame) -> DataFrame:
     modified = F.col("modified_time_utc")
     rows = with_reject_reason(inputs.feed(ALL_ENTITIES)).join(F.broadcast(batches), BATCH_KEY)
-    is_bad = F.col("reason").isNotNull() | (modified > F.col("fetched_at"))
-    edits = stage_if_large(
-        rows.groupBy(*BATCH_KEY, "record_id", floor_time(modified, BURST_LENGTH).alias("slot")).agg(
+    is_stale = (modified < F.col("since")).eqNullSafe(True)
+    slot = F.when(~is_stale, floor_time(modified, PEAK_LENGTH)).alias("slot")
+    sums = [F.sum(name).alias(name) for name in ("rows", "bad", "stale")]
+    return (
+        rows.groupBy(*BATCH_KEY, slot, "record_id")
+        .agg(
             F.count("*").alias("rows"),
-            F.count_if(is_bad).alias("bad"),
-            F.count_if(modified < F.col("since")).alias("stale"),
+            F.count_if(F.col("reason").isNotNull() | (modified > F.col("fetched_at"))).alias("bad"),
+            F.count_if(is_stale).alias("stale"),
         )
-    )
-    sums = [F.sum(name).alias(name) for name in ("rows", "bad", "stale")]
-    totals = (
-        edits.groupBy(*BATCH_KEY, "slot")
-        .agg(*sums, F.count("slot").alias("edits"))
+        .groupBy(*BATCH_KEY, "slot")
+        .agg(*sums, F.count("slot").alias("records"))
         .groupBy(*BATCH_KEY)
-        .agg(*sums, F.try_divide(F.max("edits") - 1, F.sum("edits")).alias("burst_share"))
+        .agg(*sums, F.max("records").alias("peak"))
     )
 
-    row_count = F.coalesce("rows", F.lit(0))
-    is_list, is_incremental = F.col("entity_name") == USERS.name, ~F.col("force_full")
-    hours = (to_micros(F.col("started_at")) - to_micros(F.col("since"))) / HOUR
-    exposure = F.when(is_list, 1.0).when(is_incremental & (hours > 0), hours)
-    return batches.join(totals, BATCH_KEY, "left").select(
+
+def batch_measures(inputs: Inputs) -> DataFrame:
+    """One row per run and entity with its ``row_count`` and the measures that apply to it.
+
+    A row is stale if it was modified before the previous run. ``log_volume`` counts the other rows
+    per hour since that run, or for users the length of the list. ``log_peak`` counts the records
+    edited in the busiest ten minutes. ``bad_share`` is that of rows which cannot be stored or are
+    dated in the future. ``stale_share`` does not apply to a forced run, which is meant to be old.
+    """
+    started, since = F.col("started_at"), F.col("since")
+    in_order = Window.partitionBy("entity_name").orderBy("run_id")
+    batches = expected_batches(inputs.runs(), ALL_ENTITIES)
+    batches = pinned(batches.withColumn("since", F.lag(started).over(in_order)))
+    totals = batches.join(_batch_totals(inputs, batches), BATCH_KEY, "left").fillna(0)
+
+    is_list, rows = F.col("entity_name") == USERS.name, F.col("rows")
+    hours = (to_micros(started) - to_micros(since)) / HOUR
+    exposure = F.when(is_list, 1.0).when(hours > 0, hours)
+    midway = F.coalesce(since + (started - since) / 2, started)
+    is_incremental = ~is_list & ~F.col("force_full") & since.isNotNull()
+    return totals.select(
         "run_id",
         "entity_name",
         "force_full",
-        row_count.alias("row_count"),
-        F.log((row_count + 1) / exposure).alias("log_volume"),
-        "burst_share",
-        F.when(is_incremental & ~is_list, F.col("stale") / F.col("rows")).alias("stale_share"),
-        (F.col("bad") / F.col("rows")).alias("bad_share"),
+        (F.weekday(midway.cast("date")) >= 5).alias("is_weekend"),
+        rows.alias("row_count"),
+        F.log((rows - F.col("stale") + 1) / exposure).alias("log_volume"),
+        F.when(~is_list, F.log1p("peak")).alias("log_peak"),
+        F.when(is_incremental, F.try_divide("stale", rows)).alias("stale_share"),
+        F.try_divide("bad", rows).alias("bad_share"),
     )
 
 
 def _by_measure(measures: DataFrame) -> DataFrame:
-    return measures.unpivot([*BATCH_KEY, "row_count"], list(MIN_SPREAD), "measure", "value")
+    batch = [*BATCH_KEY, "is_weekend", "row_count"]
+    return measures.unpivot(batch, list(MIN_SPREAD), "measure", "value")
 
 
 def learn_usual_batches(measures: DataFrame) -> DataFrame:
-    """The ``usual`` value and the ``spread`` of each entity's measures, over batches with rows."""
-    group, value = ["entity_name", "measure"], F.col("value")
+    """The ``usual`` value and the ``spread`` of each entity's measures, from batches with rows."""
+    value = F.when(F.col("row_count") > 0, F.col("value"))
+    overall = Window.partitionBy("entity_name", "measure")
+    period = Window.partitionBy("entity_name", "measure", "is_weekend")
+    usual = F.when(
+        F.count(value).over(period) >= MIN_PERIOD_BATCHES, F.median(value).over(period)
+    ).otherwise(F.median(value).over(overall))
+
     floors = F.create_map(*(F.lit(part) for pair in MIN_SPREAD.items() for part in pair))
-    deviation = MAD_TO_DEVIATION * F.median(F.abs(value - F.col("usual")))
+    deviation = MAD_TO_DEVIATION * F.median(F.abs(value - F.col("usual"))).over(overall)
+    spread = F.greatest(deviation, floors[F.col("measure")])
     return (
         _by_measure(measures)
-        .where(value.isNotNull() & (F.col("row_count") > 0))
-        .withColumn("usual", F.median(value).over(Window.partitionBy(*group)))
-        .groupBy(*group, "usual")
-        .agg(F.greatest(deviation, floors[F.col("measure")]).alias("spread"))
+        .withColumn("usual", usual)
+        .select("entity_name", "measure", "is_weekend", "usual", spread.alias("spread"))
+        .distinct()
     )
 
 
 def flag_batches(measures: DataFrame, usual: DataFrame) -> DataFrame:
     """Add each batch's ``anomaly_score``, ``is_anomaly`` and the kind of ``anomaly``."""
-    # A share of few rows is uncertain by itself, whatever the spread between batches is.
-    is_share = F.col("measure").endswith("_share")
-    noise = F.when(is_share, F.try_divide(F.col("value"), F.col("row_count"))).otherwise(0.0)
-    deviations = (F.col("value") - F.col("usual")) / F.sqrt(F.col("spread") ** 2 + noise)
+    # Measures of few rows are uncertain by themselves, whatever the spread between batches is.
+    value, is_share = F.col("value"), F.col("measure").endswith("_share")
+    noise = F.try_divide(F.when(is_share, value * (1 - value)).otherwise(1.0), "row_count")
+    variance = F.col("spread") ** 2 + F.coalesce(noise, F.lit(0.0))
 
     def score(measure: str) -> Column:
+        deviations = (value - F.col("usual")) / F.sqrt(variance)
         return F.max(F.when(F.col("measure") == measure, deviations))
 
     scores = (
         _by_measure(measures)
-        .join(usual, ["entity_name", "measure"])
+        .join(usual, ["entity_name", "measure", "is_weekend"])
         .groupBy(*BATCH_KEY)
         .agg(
             F.greatest(-score("log_volume"), score("stale_share")).alias("outage"),
-            F.greatest(score("log_volume"), score("burst_share")).alias("mass_edit"),
+            F.greatest(score("log_volume"), score("log_peak")).alias("mass_edit"),
             score("bad_share").alias("bad_records"),
         )
     )
-    kinds = ["outage", "mass_edit", "bad_records"]
-    worst = F.greatest(*kinds, F.lit(0.0))
-    kind = F.coalesce(*(F.when(F.col(name) == worst, name) for name in kinds))
+    worst = F.greatest(*_KINDS, F.lit(0.0))
+    kind = F.coalesce(*(F.when(F.col(name) == worst, name) for name in _KINDS))
     return measures.join(scores, BATCH_KEY, "left").select(
         *measures.columns,
         worst.alias("anomaly_score"),

@@ -79,7 +79,7 @@ class Hierarchy:
             receiver = F.explode(F.array_compact(F.array("node", "up"))).alias("node")
             totals = jumps.select(receiver, *names).groupBy("node").agg(*sums)
 
-        # On a loop that counts nodes again and again. Its members share the total of all who end there.
+        # On a loop, that counts nodes many times. Its members share the total of all who end there.
         loops = self.loops()
         climbers = self._levels[-1].where("climbing").select("node", "up").join(amounts, "node")
         entering = climbers.groupBy(F.col("up").alias("node")).agg(*sums)

@@ -42,7 +42,8 @@ def with_stored(
 
     Both sides have one row per key.
     """
-    return changes.join(target.select(*keys, F.struct(*columns).alias("stored")), list(keys), "left")
+    stored = target.select(*keys, F.struct(*columns).alias("stored"))
+    return changes.join(stored, list(keys), "left")
 
 
 def newer_than_stored(

@@ -13,7 +13,6 @@ from tidemark.entities import Entity
 from tidemark.functions import json_values as J
 from tidemark.functions import records as R
 from tidemark.functions.times import parse_date
-from tidemark.session import prepare
 
 
 class _Rule(NamedTuple):
@@ -104,13 +103,6 @@ def project(rows: DataFrame, entities: Sequence[Entity], parsed: str | None = No
     return derive(rows, columns, parsed).withColumns(masked)
 
 
-def top_level_fields(rows: DataFrame, *carried: str) -> DataFrame:
-    """One row per field of each ``payload_json``, with ``field_name`` and the variant ``value``."""
-    prepare(rows.sparkSession)
-    fields = F.explode(J.all_fields(F.col("payload_json")))
-    return rows.select(*carried, fields.alias("field_name", "value"))
-
-
 def keyed(rows: DataFrame) -> DataFrame:
     """Keep the rows that have a key. The others cannot be stored and are skipped."""
     return rows.where(F.col("record_id").isNotNull())

@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.operators.skew import hot_key_condition, load_sample
+from tidemark.operators.skew import PIECES_PER_TASK, hot_key_condition, load_sample
 from tidemark.operators.staging import is_small, stage
 from tidemark.session import shuffle_partitions
 
@@ -100,19 +100,23 @@ class Sequences:
         if is_hot is None:
             return cls(rows, keys, False)
 
-        slices = 2 * shuffle_partitions(rows.sparkSession)
+        slices = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
         shares = [index / slices for index in range(1, slices)]
         cuts = sample.where(is_hot).approxQuantile("_position", shares, 0.1 / slices)
-        slicer = Bucketizer(
-            splits=[-inf, *sorted(set(cuts) or {0.0}), inf], inputCol="_position", outputCol="_slice"
-        )
+        splits = [-inf, *sorted(set(cuts) or {0.0}), inf]
+        slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice")
         slice_no = F.when(is_hot, F.col("_slice").cast("int")).otherwise(_UNCUT)
         return cls(slicer.transform(rows).withColumn("_slice", slice_no), keys, True)
 
+    @classmethod
+    def overall(cls, rows: DataFrame, position: Column) -> Sequences:
+        """Order all rows as one sequence, which is sliced like that of any hot key."""
+        return cls.of(stage(rows.withColumn("_all", F.lit(True))), ["_all"], position)
+
     @property
     def rows(self) -> DataFrame:
         """The rows, with a column for every look so far."""
-        return self._rows.drop("_position", "_slice")
+        return self._rows.drop("_position", "_slice", "_all")
 
     def where(self, condition: Column) -> Sequences:
         """Drop rows, so that later looks pass over them."""

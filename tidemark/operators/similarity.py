@@ -82,7 +82,8 @@ def _cut(rows: DataFrame, places: list[tuple[int, int, int]], max_edits: int) ->
 
 def _verify(indexed: DataFrame, probes: DataFrame, max_edits: int) -> DataFrame:
     text, other = F.col("text"), F.col("other_text")
-    in_order = F.struct(F.length(text), text.alias("t")) < F.struct(F.length(other), other.alias("t"))
+    # A probe is never the shorter text, and texts of one length find each other twice.
+    in_order = (F.length(text) < F.length(other)) | (text < other)
     candidates = lookup(
         probes.select("group", "block", text.alias("other_text")),
         indexed.select("group", "block", "text"),

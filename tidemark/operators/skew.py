@@ -13,6 +13,9 @@ from tidemark.session import shuffle_partitions
 SAMPLE_ROWS_PER_TASK = 500
 MERGE_LANES = 256
 
+# A hot key is cut into more pieces than there are tasks, since pieces reach tasks by their hash.
+PIECES_PER_TASK = 4
+
 
 def load_sample(rows: DataFrame) -> DataFrame:
     """A sample of fixed expected size. It only decides how work is divided, never a result."""
@@ -39,8 +42,11 @@ def lookup(
     """Join rows, in which any key may be very frequent, to a table.
 
     A table of checked small size is broadcast. Otherwise the rows of each hot key, null included,
-    are salted over all tasks, and only the table's rows for those keys are repeated. Large
-    ``rows`` are read more than once, so stage them if they are expensive to compute.
+    are salted over all tasks, and only the table's rows for those keys are repeated.
+
+    The salt is a hash of the row, so that a task that is run again sends each row to the same
+    place; rows should therefore carry their id. Large ``rows`` are read more than once, so stage
+    them if they are expensive to compute.
 
     ``how`` is left, inner, left_semi or left_anti.
     """
@@ -51,7 +57,7 @@ def lookup(
     if is_hot is None:
         return rows.join(table, keys, how)
 
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

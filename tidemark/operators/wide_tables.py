@@ -1,4 +1,9 @@
-"""Inferring typed columns from schemaless payloads, and widening them as the source changes."""
+"""Inferring typed columns from schemaless payloads, and widening them as the source changes.
+
+Nested objects are flattened, so ``/Owner/id`` gets a column of its own. A column has the narrowest
+type that holds all of its values without loss: boolean, bigint, decimal, a list of strings, or
+else string.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import json_values as J
+from tidemark.operators.shapes import distinct_shapes, fields_at_any_depth
 
 # A table gets no more field columns than this. Rarer fields are kept in the map ``other_fields``.
 MAX_COLUMNS = 500
@@ -28,17 +34,11 @@ class FieldColumn(NamedTuple):
     data_type: str
 
 
-def with_leaves(rows: DataFrame) -> DataFrame:
-    """Replace ``payload_json`` by ``leaves``: a map from path to every value that is no object."""
-    fields = F.filter(
-        J.nested_fields(F.col("payload_json")), lambda f: ~f["json_type"].isin("object", "null")
-    )
-    leaves = F.map_from_entries(F.transform(fields, lambda f: F.struct(f["field_path"], f["value"])))
-    return J.with_parsed(rows, "leaves", leaves).drop("payload_json")
+def _holds_value(json_type: Column) -> Column:
+    return ~json_type.isin("object", "null")
 
 
 def _narrowest_type(value: Column) -> Column:
-    """The type that holds a value without loss. Text holds anything."""
     kind = F.schema_of_variant(value)
     return (
         F.when(kind == "BOOLEAN", "boolean")
@@ -64,31 +64,28 @@ def _free_name(path: str, taken: set[str]) -> str:
 def evolve_columns(
     known: Sequence[FieldColumn], rows: DataFrame, max_columns: int = MAX_COLUMNS
 ) -> list[FieldColumn]:
-    """The known columns, widened and extended to hold the ``leaves`` of all rows.
+    """The known columns, widened and extended to hold the payloads of all rows.
 
     A column keeps its name and place for good. New ones are added most frequent first.
     """
+    columns = {column.field_path: column for column in known}
     path = F.col("field_path")
     seen = (
-        rows.select(F.explode("leaves").alias("field_path", "value"))
-        .groupBy(path, _narrowest_type(F.col("value")).alias("data_type"))
-        .count()
+        fields_at_any_depth(distinct_shapes(rows), "rows")
+        .where(_holds_value(F.col("json_type")))
         .groupBy(path)
-        .agg(F.collect_set("data_type").alias("types"), F.sum("count").alias("filled"))
-        .orderBy(path.isin([column.field_path for column in known]).desc(), F.desc("filled"), path)
-        .limit(max(max_columns, len(known)))
+        .agg(F.collect_set(_narrowest_type(F.col("value"))), F.sum("rows").alias("filled"))
+        .orderBy(path.isin(list(columns)).desc(), F.desc("filled"), path)
+        .limit(max(max_columns, len(columns)))
     )
-    columns = {column.field_path: column for column in known}
-    for field in seen.collect():
-        column = columns.get(field.field_path)
-        if column:
-            wider = _common_type({column.data_type, *field.types})
-            columns[field.field_path] = column._replace(data_type=wider)
+    for field_path, types, _ in seen.collect():
+        if column := columns.get(field_path):
+            wider = _common_type({column.data_type, *types})
+            columns[field_path] = column._replace(data_type=wider)
         elif len(columns) < max_columns:
             taken = {"record_id", OTHER_FIELDS, *(c.column_name for c in columns.values())}
-            columns[field.field_path] = FieldColumn(
-                field.field_path, _free_name(field.field_path, taken), _common_type(set(field.types))
-            )
+            name = _free_name(field_path, taken)
+            columns[field_path] = FieldColumn(field_path, name, _common_type(set(types)))
     return list(columns.values())
 
 
@@ -105,27 +102,41 @@ def columns_of(table: DataFrame) -> list[FieldColumn]:
     ]
 
 
-def to_wide(rows: DataFrame, columns: Sequence[FieldColumn]) -> DataFrame:
-    """Spread the ``leaves`` of keyed rows over the columns."""
-    leaves, paths = F.col("leaves"), [column.field_path for column in columns]
-    others = F.map_filter(leaves, lambda path, _: ~path.isin(paths))
-    return rows.select(
-        "record_id",
-        F.transform_values(others, lambda _, value: F.to_json(value)).alias(OTHER_FIELDS),
-        *(_labelled(J.as_type(leaves[c.field_path], c.data_type), c) for c in columns),
-    )
+def to_wide(rows: DataFrame, columns: Sequence[FieldColumn], has_others: bool) -> DataFrame:
+    """Spread the payloads of keyed rows over the columns.
+
+    ``has_others`` says that some fields may lack a column; they are kept as JSON by their path.
+    """
+    payload = F.col("payload_json")
+
+    def value(column: FieldColumn) -> Column:
+        top, *nested = J.path_names(column.field_path)
+        found = F.col("fields")[top]
+        for name in nested:
+            found = J.as_object(found)[name]
+        return _labelled(F.when(~J.is_object(found), J.as_type(found, column.data_type)), column)
+
+    others = F.create_map().cast("map<string, string>")
+    if has_others:
+        paths = [column.field_path for column in columns]
+        rest = F.filter(
+            J.nested_fields(payload),
+            lambda field: _holds_value(field["json_type"]) & ~field["field_path"].isin(paths),
+        )
+        texts = F.transform(rest, lambda field: F.to_json(field["value"]))
+        others = F.coalesce(F.map_from_arrays(rest["field_path"], texts), others)
+    parsed = J.with_parsed(rows, "fields", J.all_fields(payload))
+    return parsed.select("record_id", others.alias(OTHER_FIELDS), *map(value, columns))
 
 
 def widen(table: DataFrame, columns: Sequence[FieldColumn]) -> DataFrame:
     """Bring a wide table's rows to evolved columns, without going back to the payloads."""
-    before = {column.column_name: column.data_type for column in columns_of(table)}
+    types_before = {column.column_name: column.data_type for column in columns_of(table)}
 
     def value(column: FieldColumn) -> Column:
-        old, change = F.col(column.column_name), (before.get(column.column_name), column.data_type)
-        if change == (_LIST, _STRING):
-            return F.to_json(old)
-        if change == (_DECIMAL, _STRING):
+        old, old_type = F.col(column.column_name), types_before.get(column.column_name)
+        if old_type in (_LIST, _DECIMAL) and column.data_type == _STRING:
             return F.to_json(old.cast("variant"))
-        return (old if change[0] else F.lit(None)).cast(column.data_type)
+        return (old if old_type else F.lit(None)).cast(column.data_type)
 
     return table.select("record_id", OTHER_FIELDS, *(_labelled(value(c), c) for c in columns))

@@ -31,7 +31,9 @@ CONTACT_DETAILS = (
 )
 
 
-def flatten_contacts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def flatten_contacts(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Write a typed contact table. A missing or mistyped field makes only its own column null."""
     contacts = Inputs(spark, data_dir).stored_details(CONTACTS, CONTACT_DETAILS)
     typed = contacts.select("record_id", "owner_id", *CONTACT_DETAILS)
@@ -56,6 +58,7 @@ def contact_conversion_cohorts(
         )
     )
     deals = inputs.stored_details(DEALS, ["contact_id", "stage"]).select(
+        "record_id",
         "contact_id",
         to_micros(created).alias("deal_created"),
         F.col("stage").eqNullSafe(WON).alias("is_won"),

@@ -75,7 +75,11 @@ def deal_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         Inputs(spark, data_dir)
         .stored_details(DEALS, ["stage", "amount"])
         .groupBy("owner_id", "stage")
-        .agg(F.count("*").alias("deals"), F.count("amount").alias("priced"), F.sum("amount").alias("amount"))
+        .agg(
+            F.count("*").alias("deals"),
+            F.count("amount").alias("priced"),
+            F.sum("amount").alias("amount"),
+        )
     )
     return (
         cells.cube("owner_id", "stage")
@@ -120,7 +124,8 @@ def deal_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often deals move between two stages, and how long they were in the first."""
     versions = (
         _deal_versions(Inputs(spark, data_dir), ["stage"], ["modified_time_utc"])
-        .select("record_id", to_micros(F.col("modified_time_utc")).alias("at"), "stage", "arrival_no")
+        .withColumn("at", to_micros(F.col("modified_time_utc")))
+        .select("record_id", "at", "stage", "arrival_no")
         .dropna(subset=["at", "stage"])
     )
     versions = latest(versions, ["record_id", "at"], F.struct("arrival_no")).drop("arrival_no")
@@ -160,7 +165,8 @@ def deal_stages_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = (
         Sequences.of(states, ["record_id"], F.col("run_id"))
         .look(successor=following("run_id"))
-        .rows.groupBy("stage", F.col("run_id").alias("since"), F.col("successor.run_id").alias("until"))
+        .rows.withColumns({"since": F.col("run_id"), "until": F.col("successor.run_id")})
+        .groupBy("stage", "since", "until")
         .agg(F.count("*").alias("deals"), F.sum("amount").alias("amount"))
     )
 

@@ -34,7 +34,7 @@ def shared_values(holdings: DataFrame, value: str, max_holders: int = MAX_HOLDER
 
 
 def merge_duplicate_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose for contacts that share an email the oldest as survivor, with the freshest details."""
+    """Propose the oldest of the contacts that share an email, with their freshest details."""
     details, times = ["owner_id", "phone", "title"], ["created_time_utc", "modified_time_utc"]
     contacts = Inputs(spark, data_dir).stored_details(CONTACTS, ["match_email", "phone", "title"])
     contacts = contacts.select("record_id", "match_email", *details, *times)
@@ -101,7 +101,8 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one identity to contacts that shared emails or phones connect, over any chain."""
     inputs = Inputs(spark, data_dir)
     links = contact_links(inputs.stored_details(CONTACTS, ["match_email", "match_phone"]))
-    members = connected_components(links, "record_id", "first_holder").toDF("record_id", "cluster_id")
+    components = connected_components(links, "record_id", "first_holder")
+    members = components.toDF("record_id", "cluster_id")
 
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     clustered = stack(

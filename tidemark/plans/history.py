@@ -67,7 +67,8 @@ def snapshot_as_of(
 ) -> DataFrame:
     """Rebuild the contact and deal tables from what had been fetched by a past moment."""
     inputs, columns = Inputs(spark, data_dir), ["entity_name", *RECORD_COLUMNS, "payload_json"]
-    payloads = inputs.feed_payloads(OWNED_ENTITIES).where(F.col("fetched_at") <= utc_literal(moment))
+    is_in_time = F.col("fetched_at") <= utc_literal(moment)
+    payloads = inputs.feed_payloads(OWNED_ENTITIES).where(is_in_time)
     applied = keyed(project(payloads, OWNED_ENTITIES)).select(*columns, "arrival_no")
     stored = inputs.stored(OWNED_ENTITIES).select(
         *columns, F.lit(None).cast("long").alias("arrival_no")
@@ -128,7 +129,8 @@ def user_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     of the next list's. The stored users are the old side of the first.
     """
     inputs, profile = Inputs(spark, data_dir), USER_COLUMNS[1:]
-    listed = stage_if_large(keyed(inputs.feed([USERS])).select("run_id", "arrival_no", *USER_COLUMNS))
+    listed = keyed(inputs.feed([USERS])).select("run_id", "arrival_no", *USER_COLUMNS)
+    listed = stage_if_large(listed)
     runs = sorted(row.run_id for row in collect_control_rows(listed.select("run_id").distinct()))
     successors = control_table(spark, pairwise([None, *runs, None]), "run long, next_run long")
 
@@ -164,4 +166,5 @@ def user_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         change(new.isNull(), "left"),
         *(change(stayed & ~old[c].eqNullSafe(new[c]), c, old[c], new[c]) for c in profile),
     )
-    return compared.select("run_id", "record_id", F.inline(changes)).where("happened").drop("happened")
+    possible = compared.select("run_id", "record_id", F.inline(changes))
+    return possible.where("happened").drop("happened")

@@ -70,9 +70,8 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
         marks, BATCH_KEY, "left"
     )
     # One row per run and entity, so this window does not grow with the records.
-    earlier_runs = (
-        Window.partitionBy("entity_name").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy("entity_name").orderBy("run_id")
+    earlier_runs = in_order.rowsBetween(Window.unboundedPreceding, -1)
     previous = F.coalesce(F.last(mark, ignorenulls=True).over(earlier_runs), "mark_utc")
     return checkpoints.with_mark(batches, inputs.table(SYNC_STATE)).select(
         "run_id",
@@ -118,7 +117,8 @@ def upsert_checkpoint(
 def _dated_feed(inputs: Inputs, *columns: str) -> tuple[DataFrame, RunHistory]:
     """The feed rows with their modified times and other columns, and the runs played over them."""
     typed = [name for name in (*columns, _MODIFIED) if name in ("record_id", _MODIFIED)]
-    rows = stage_if_large(inputs.feed(OWNED_ENTITIES, typed).select(*BATCH_KEY, _MODIFIED, *columns))
+    rows = inputs.feed(OWNED_ENTITIES, typed)
+    rows = stage_if_large(rows.select(*BATCH_KEY, _MODIFIED, *columns))
     summaries = rows.groupBy(*BATCH_KEY).agg(to_micros(F.max(_MODIFIED)).alias("latest_micros"))
     return rows, RunHistory.gather(inputs.runs(), summaries, inputs.table(SYNC_STATE))
 
@@ -164,7 +164,8 @@ def lookback_sizing(
     """
     rows, history = _dated_feed(Inputs(spark, data_dir), "record_id")
     bounds = stack(
-        _bounds(spark, history, minutes).withColumn("minutes", F.lit(minutes)) for minutes in choices
+        _bounds(spark, history, minutes).withColumn("minutes", F.lit(minutes))
+        for minutes in choices
     )
     bound_of = F.map_from_entries(F.collect_list(F.struct("minutes", "bound_utc")))
     per_batch = bounds.groupBy(*BATCH_KEY).agg(bound_of.alias("bound_of"))

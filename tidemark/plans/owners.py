@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.entities import ALL_ENTITIES, OWNED_ENTITIES, RECORD_KEY, USER_COLUMNS, USERS
@@ -11,7 +11,7 @@ from tidemark.functions.times import SECOND, floor_time, to_micros
 from tidemark.operators import owners
 from tidemark.operators.merge import latest, stack
 from tidemark.operators.projection import keyed
-from tidemark.operators.sequences import Sequences, last_before, max_before, previous
+from tidemark.operators.sequences import Sequences, last_before, max_before, previous, sum_before
 from tidemark.operators.skew import lookup
 from tidemark.operators.staging import stage_if_large
 from tidemark.plans.history import record_sequences
@@ -123,16 +123,16 @@ def owner_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     load, holders = F.col("load"), F.col("count")
     loads = stage_if_large(loads.withColumn("load", F.col("contact_count") + F.col("deal_count")))
 
-    # N records allow at most about sqrt(2N) different loads, so this window stays small.
-    heaviest_first = Window.orderBy(load.desc())
-    heavier = F.sum(holders).over(heaviest_first) - holders
-    everyone = heaviest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.try_divide(load, F.sum(load * holders).over(everyone))
+    # Ranks are worked out on the distinct loads, of which N records allow only about sqrt(2N).
     levels = loads.groupBy(load).count()
-    ranked = levels.select(
-        load, F.coalesce(share, F.lit(0.0)).alias("record_share"), (heavier + 1).alias("load_rank")
+    ranked = Sequences.overall(levels, -load).look(heavier=sum_before(holders)).rows
+    share = F.try_divide(load, ranked.agg(F.sum(load * holders)).scalar())
+    standings = ranked.select(
+        load,
+        F.coalesce(share, F.lit(0.0)).alias("record_share"),
+        (F.col("heavier") + 1).alias("load_rank"),
     )
-    return loads.join(F.broadcast(ranked), "load").drop("load")
+    return lookup(loads, standings, "load").drop("load")
 
 
 def owner_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +142,8 @@ def owner_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     handovers = sequences.look(before=previous("owner_id")).rows.where(
         before.isNotNull() & ~before["owner_id"].eqNullSafe(F.col("owner_id"))
     )
-    return handovers.groupBy(
-        "entity_name", before["owner_id"].alias("from_owner_id"), F.col("owner_id").alias("to_owner_id")
-    ).agg(
+    ends = before["owner_id"].alias("from_owner_id"), F.col("owner_id").alias("to_owner_id")
+    return handovers.groupBy("entity_name", *ends).agg(
         F.count("*").alias("handovers"),
         F.count_distinct("record_id").alias("record_count"),
         F.max("seen_at").alias("last_handover_utc"),
@@ -162,8 +161,8 @@ def owner_as_of_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     records = stage_if_large(records.select("entity_name", "arrival_no", "record_id", *moment))
 
     def as_profiles(users: DataFrame, source: str, *columns: str) -> DataFrame:
-        profile = F.struct(F.lit(source).alias("source"), *USER_COLUMNS[1:])
-        return users.select(F.col("record_id").alias("owner_id"), profile.alias("profile"), *columns)
+        profile = F.struct(F.lit(source).alias("source"), *USER_COLUMNS[1:]).alias("profile")
+        return users.select(F.col("record_id").alias("owner_id"), profile, *columns)
 
     events = stack(
         [

@@ -9,27 +9,27 @@ from tidemark.entities import ALL_ENTITIES
 from tidemark.folders import Folder, output_folder
 from tidemark.functions import json_values as J
 from tidemark.operators import wide_tables
-from tidemark.operators.merge import latest, stack, upsert
-from tidemark.operators.projection import keyed, top_level_fields
-from tidemark.operators.staging import cached, control_table
+from tidemark.operators.merge import latest, stack
+from tidemark.operators.projection import derive, keyed
+from tidemark.operators.shapes import distinct_shapes, fields_at_any_depth, top_level_fields
+from tidemark.operators.staging import control_table, stage_if_large
 from tidemark.operators.wide_tables import MAX_COLUMNS, FieldColumn
-from tidemark.session import prepare
 from tidemark.sinks.tables import publish, read_published
 from tidemark.sources.inputs import Inputs, label
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored rows that have each field path, at any depth, with each JSON type."""
-    inputs = Inputs(prepare(spark), data_dir)
-    fields = inputs.stored_payloads(ALL_ENTITIES).select(
-        "entity_name", F.inline(J.nested_fields(F.col("payload_json")))
-    )
-    counts = fields.groupBy("entity_name", "field_path", "json_type").agg(
-        F.count("*").alias("record_count")
+    inputs = Inputs(spark, data_dir)
+    shapes = distinct_shapes(inputs.stored_payloads(ALL_ENTITIES), "entity_name")
+    counts = (
+        fields_at_any_depth(shapes, "entity_name", "rows")
+        .groupBy("entity_name", "field_path", "json_type")
+        .agg(F.sum("rows").alias("record_count"))
     )
-    table_sizes = inputs.stored(ALL_ENTITIES).groupBy("entity_name").count()
+    rows_per_entity = inputs.stored(ALL_ENTITIES).groupBy("entity_name").count()
     return (
-        counts.join(F.broadcast(table_sizes), "entity_name")
+        counts.join(F.broadcast(rows_per_entity), "entity_name")
         .withColumn("record_share", F.col("record_count") / F.col("count"))
         .drop("count")
     )
@@ -58,21 +58,25 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_into_wide_table(
-    rows: DataFrame, folder: Folder, max_columns: int = MAX_COLUMNS
+    rows: DataFrame,
+    folder: Folder,
+    payloads: DataFrame | None = None,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
-    """Upsert rows of ``record_id``, ``arrival_no`` and ``payload_json`` into a wide typed table.
+    """Upsert rows with a distinct ``record_id`` and a ``payload_json`` into a wide typed table.
 
-    The table gains a column for every new field, and a column is widened when a value does not
-    fit it. Schema and rows change in the same write. Returns the table as read back.
+    The table gains a column for every new field of the rows, or of ``payloads``, which must then
+    include them. A column is widened when a value does not fit it. Schema and rows change in the
+    same write. Returns the table as read back.
     """
     table = read_published(folder)
     known = [] if table is None else wide_tables.columns_of(table)
-    with cached(wide_tables.with_leaves(rows.select("record_id", "arrival_no", "payload_json"))) as leaves:
-        columns = wide_tables.evolve_columns(known, leaves, max_columns)
-        wide = wide_tables.to_wide(latest(leaves, ["record_id"], "arrival_no"), columns)
-        if table is not None:
-            wide = upsert(wide_tables.widen(table, columns), wide, ["record_id"])
-        publish(wide, folder)
+    columns = wide_tables.evolve_columns(known, rows if payloads is None else payloads, max_columns)
+    wide = wide_tables.to_wide(rows, columns, has_others=len(columns) >= max_columns)
+    if table is not None:
+        kept = table.join(rows.select("record_id"), "record_id", "left_anti")
+        wide = stack([wide, wide_tables.widen(kept, columns)])
+    publish(wide, folder)
     return read_published(folder)
 
 
@@ -90,9 +94,10 @@ def flatten_all_fields(
         place = folder / f"{entity.name}_wide"
         before = read_published(place)
         if before is None:
-            stored = inputs.to_parse(entity.table).withColumn("arrival_no", F.lit(0))
-            before = merge_into_wide_table(stored, place)
-        after = merge_into_wide_table(keyed(inputs.feed([entity], ["record_id"])), place)
+            before = merge_into_wide_table(inputs.to_parse(entity.table), place)
+        payloads = inputs.to_parse(entity.feed)
+        arrivals = latest(keyed(derive(payloads, ["record_id"])), ["record_id"], "arrival_no")
+        after = merge_into_wide_table(stage_if_large(arrivals), place, payloads)
         catalogues.append(label(_catalogue(wide_tables.columns_of(before), after), entity))
     return stack(catalogues)
 

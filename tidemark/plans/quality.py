@@ -82,7 +82,8 @@ def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def firsts(seen: DataFrame, what: list[str], order: str, name: str) -> DataFrame:
         # A stored row has no run or arrival. Within a struct, that null sorts first.
-        first = seen.groupBy(*what).agg(F.min(F.struct(order, F.col("run_id").alias("run"))).alias("at"))
+        place = F.struct(order, F.col("run_id").alias("run"))
+        first = seen.groupBy(*what).agg(F.min(place).alias("at"))
         batch = first.groupBy("entity_name", F.col("at.run").alias("run_id"))
         return batch.agg(F.count("*").alias(name))
 

@@ -62,7 +62,8 @@ def concat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = released.groupBy(*EXTRACT_KEY).agg(F.sum(count).alias("record_count"))
     extracts = Sequences.of(extracts, ["run_id", "module_api_name"], F.col("extract_id"))
     extract_starts = extracts.look(before_extract=sum_before(count)).rows.drop("record_count")
-    within = Sequences.of(released, EXTRACT_KEY, F.col("page_no")).look(before_page=sum_before(count))
+    in_extract = Sequences.of(released, EXTRACT_KEY, F.col("page_no"))
+    within = in_extract.look(before_page=sum_before(count))
     starts = lookup(within.rows, extract_starts, EXTRACT_KEY).select(
         "reply_id", (F.col("before_extract") + F.col("before_page")).alias("before")
     )

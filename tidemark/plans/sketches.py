@@ -11,7 +11,8 @@ from tidemark.entities import ALL_ENTITIES, BATCH_KEY, OWNED_ENTITIES
 from tidemark.folders import output_folder
 from tidemark.functions import json_values as J
 from tidemark.functions.times import SECOND, to_micros
-from tidemark.operators.projection import keyed, top_level_fields
+from tidemark.operators.projection import keyed
+from tidemark.operators.shapes import top_level_fields
 from tidemark.operators.skew import with_merge_lane
 from tidemark.sinks.tables import publish
 from tidemark.sources.inputs import Inputs
@@ -60,7 +61,9 @@ def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_merge_lane(texts)
         .groupBy(*field, "lane")
-        .agg(F.count("text").alias("filled"), F.hll_sketch_agg(value, HLL_PRECISION).alias("values"))
+        .agg(
+            F.count("text").alias("filled"), F.hll_sketch_agg(value, HLL_PRECISION).alias("values")
+        )
         .groupBy(*field)
         .agg(
             F.sum("filled").alias("filled_count"),

@@ -2,7 +2,8 @@ WITH states AS (
     SELECT entity_name, record_id,
         max(arrival_no) AS full_arrival_no,
         arg_max(payload_json, arrival_no) AS full_payload,
-        max(arrival_no) FILTER (coalesce(modified_time_utc >= bound, true)) AS incremental_arrival_no,
+        max(arrival_no)
+            FILTER (coalesce(modified_time_utc >= bound, true)) AS incremental_arrival_no,
         arg_max(payload_json, arrival_no)
             FILTER (coalesce(modified_time_utc >= bound, true)) AS fetched_payload
     FROM keyed_feed JOIN bounds USING (entity_name, run_id)
@@ -10,8 +11,8 @@ WITH states AS (
     GROUP BY ALL
 )
 SELECT entity_name, record_id,
-    CASE WHEN coalesce(fetched_payload, stored.payload_json) IS NULL THEN 'missing' ELSE 'differs' END
-        AS drift,
+    CASE WHEN coalesce(fetched_payload, stored.payload_json) IS NULL THEN 'missing'
+         ELSE 'differs' END AS drift,
     full_arrival_no, incremental_arrival_no
 FROM states
 LEFT JOIN stored USING (entity_name, record_id)

@@ -9,5 +9,6 @@ SELECT entity_name, lookback_minutes,
     count(arrival_no) FILTER (NOT fetched) AS rows_missed,
     count(DISTINCT version) - count(DISTINCT version) FILTER (fetched) AS versions_lost,
     count(version) FILTER (fetched) - count(DISTINCT version) FILTER (fetched) AS repeat_reads
-FROM offers
+FROM (SELECT DISTINCT entity_name, lookback_minutes FROM marks_before)
+LEFT JOIN offers USING (entity_name, lookback_minutes)
 GROUP BY ALL

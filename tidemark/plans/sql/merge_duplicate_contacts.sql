@@ -4,7 +4,8 @@ SELECT match_email,
     list(record_id ORDER BY record_id) AS member_ids,
     first(owner_id ORDER BY modified_time_utc DESC NULLS LAST, record_id)
         FILTER (owner_id <> '') AS owner_id,
-    first(phone ORDER BY modified_time_utc DESC NULLS LAST, record_id) FILTER (phone <> '') AS phone,
+    first(phone ORDER BY modified_time_utc DESC NULLS LAST, record_id)
+        FILTER (phone <> '') AS phone,
     first(title ORDER BY modified_time_utc DESC NULLS LAST, record_id) FILTER (title <> '') AS title
 FROM contacts
 WHERE match_email IS NOT NULL

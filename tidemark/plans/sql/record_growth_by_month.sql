@@ -1,8 +1,9 @@
 WITH created AS (SELECT *, date_trunc('month', created_time_utc)::DATE AS month_start FROM stored),
 months AS (
     SELECT entity_name,
-        unnest(generate_series(min(created.month_start), max(created.month_start), INTERVAL 1 MONTH))
-            ::DATE AS month_start
+        unnest(generate_series(
+            min(created.month_start), max(created.month_start), INTERVAL 1 MONTH
+        ))::DATE AS month_start
     FROM created
     GROUP BY entity_name
 )

@@ -4,7 +4,8 @@ WITH pairs AS (
         regexp_extract_all(a.match_name, '(?s).') AS left_name,
         regexp_extract_all(b.match_name, '(?s).') AS right_name,
         list_sort(list_distinct(left_name || right_name)) AS alphabet
-    FROM contacts AS a JOIN contacts AS b ON a.account_id = b.account_id AND a.record_id < b.record_id
+    FROM contacts AS a
+    JOIN contacts AS b ON a.account_id = b.account_id AND a.record_id < b.record_id
     WHERE abs(length(a.match_name) - length(b.match_name)) <= 2
 )
 SELECT left_id, right_id, account_id,

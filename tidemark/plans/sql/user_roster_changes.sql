@@ -1,5 +1,6 @@
 WITH lists AS (
-    SELECT dense_rank() OVER (ORDER BY run_id) AS list_no, run_id, record_id, full_name, email, status
+    SELECT dense_rank() OVER (ORDER BY run_id) AS list_no,
+        run_id, record_id, full_name, email, status
     FROM feed
     WHERE entity_name = 'users' AND record_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY run_id, record_id ORDER BY arrival_no DESC) = 1

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The jobs share most of their generated code, which the default of 100 classes cannot hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column slows down the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -24,13 +29,29 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tidemark")
     if master:
         builder = builder.master(master)
-    return prepare(builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate())
+    return prepare(builder.config(map={**DEFAULT_SETTINGS, **(overrides or {})}).getOrCreate())
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

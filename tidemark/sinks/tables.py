@@ -80,7 +80,8 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make the rows the table's new content."""
-        self._own_writes.append(_write(rows.select(*self.columns), self.folder, _FULL, partition_by))
+        written = _write(rows.select(*self.columns), self.folder, _FULL, partition_by)
+        self._own_writes.append(written)
 
     def expire_own_versions(self, keep: int = 2) -> None:
         """Remove what this object wrote, except its last versions and the copy they rest on."""

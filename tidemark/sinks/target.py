@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.entities import CONTACTS, DEALS, USERS, Entity
+from tidemark.entities import OWNED_ENTITIES, USERS, Entity
 
 OWNER_VIEW = "vw_owner_mapping"
 
@@ -56,10 +56,10 @@ def owner_view_query(namespace: str) -> str:
     It states what :func:`tidemark.operators.owners.map_owners` computes.
     """
     owned = " UNION ALL ".join(
-        f"SELECT owner_id, owner_name FROM {namespace}.{entity.table}" for entity in (CONTACTS, DEALS)
+        f"SELECT owner_id, owner_name FROM {namespace}.{entity.table}" for entity in OWNED_ENTITIES
     )
     return f"""
-        SELECT pairs.owner_id, COALESCE(known.full_name, pairs.owner_name) AS owner_name, known.email
+        SELECT pairs.owner_id, COALESCE(full_name, pairs.owner_name) AS owner_name, email
         FROM (SELECT DISTINCT owner_id, owner_name FROM ({owned}) owned) pairs
         LEFT JOIN {namespace}.{USERS.table} known ON pairs.owner_id = known.record_id
         WHERE pairs.owner_id IS NOT NULL

@@ -116,23 +116,29 @@ class Warehouse:
 
     def _register(self, name: str) -> None:
         """Point the catalog at the current version of a table."""
+        catalog = self.spark.catalog
         table, full_name = self.tables[name], f"{self.namespace}.{name}"
-        exists = self.spark.catalog.tableExists(full_name)
-        if table.overlay_share:
-            self.spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {full_name} AS {_layers(table)}")
-            return
-
-        location = table.location()
-        if location is None:
-            location = table.folder / "empty"
-            location.create()
-        if exists:
-            self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_quoted(location)}")
-        else:
+        is_layered = table.overlay_share or table.layers()[1]
+        if not catalog.tableExists(full_name):
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {full_name} ({table.schema}) "
-                f"USING parquet LOCATION {_quoted(location)}"
+                f"CREATE VIEW {full_name} AS {_layers(table)}"
+                if is_layered
+                else f"CREATE TABLE {full_name} ({table.schema}) USING parquet {_location(table)}"
             )
+        elif catalog.getTable(full_name).tableType == "VIEW":
+            self.spark.sql(f"ALTER VIEW {full_name} AS {_layers(table)}")
+        elif is_layered:
+            raise ValueError(f"{full_name} cannot show overlays; use a new namespace for them")
+        else:
+            self.spark.sql(f"ALTER TABLE {full_name} SET {_location(table)}")
+
+
+def _location(table: KeyedTable) -> str:
+    location = table.location()
+    if location is None:
+        location = table.folder / "empty"
+        location.create()
+    return f"LOCATION {_quoted(location)}"
 
 
 def _quoted(folder: Folder) -> str:

@@ -9,8 +9,9 @@ runs AS (
     SELECT run_id, trigger_name, started_at, row_number() OVER (ORDER BY run_id) AS run_no,
         CASE
             WHEN trigger_name = 'adhoc' AND force_param IS NOT NULL
-                THEN lower(regexp_replace(force_param, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))
-                    IN ('1', 'true', 'yes', 'y')
+                THEN lower(regexp_replace(
+                    force_param, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'
+                )) IN ('1', 'true', 'yes', 'y')
             WHEN trigger_name IN ('adhoc', 'http')
                 THEN coalesce(
                     (TRY_CAST(request_body AS JSON) -> '$.force_full')::VARCHAR
@@ -295,7 +296,7 @@ accepted AS (SELECT * FROM typed ANTI JOIN rejected_batches USING (origin, entit
 
 loaded AS (
     SELECT *, TIMESTAMP '2024-03-16' AS last_synced_at_utc FROM accepted WHERE record_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY origin, entity_name, record_id ORDER BY arrival DESC) = 1
+    QUALIFY arrival = max(arrival) OVER (PARTITION BY origin, entity_name, record_id)
 ),
 
 -- Run after run, without validation -------------------------------------------------------------
@@ -331,7 +332,8 @@ agenda AS (
 sync_steps AS (
     SELECT origin, 0::BIGINT AS step_no, 'ok' AS status, NULL::TIMESTAMP AS since,
         NULL::BIGINT AS fetched, NULL::TIMESTAMP AS written,
-        (SELECT last_modified_time_utc FROM sync_state WHERE entity_name = 'contacts') AS contact_mark,
+        (SELECT last_modified_time_utc FROM sync_state WHERE entity_name = 'contacts')
+            AS contact_mark,
         (SELECT last_modified_time_utc FROM sync_state WHERE entity_name = 'deals') AS deal_mark
     FROM unnest(['feed', 'pages']) AS origins(origin)
     UNION ALL
@@ -339,7 +341,8 @@ sync_steps AS (
         CASE WHEN outcome = 'ok' THEN since END,
         CASE WHEN outcome = 'ok' THEN fetched END,
         CASE WHEN outcome = 'ok' AND entity_name <> 'users' THEN latest END,
-        coalesce(CASE WHEN outcome = 'ok' AND entity_name = 'contacts' THEN latest END, contact_mark),
+        coalesce(
+            CASE WHEN outcome = 'ok' AND entity_name = 'contacts' THEN latest END, contact_mark),
         coalesce(CASE WHEN outcome = 'ok' AND entity_name = 'deals' THEN latest END, deal_mark)
     FROM (
         SELECT s.origin, s.step_no, s.entity_name, s.since, s.contact_mark, s.deal_mark,
@@ -378,5 +381,6 @@ synced_tables AS (
         SELECT * FROM stored, unnest(['feed', 'pages']) AS origins(origin)
     )
     QUALIFY row_number() OVER (
-        PARTITION BY origin, entity_name, record_id ORDER BY run_id DESC NULLS LAST, arrival DESC) = 1
+        PARTITION BY origin, entity_name, record_id ORDER BY run_id DESC NULLS LAST, arrival DESC
+    ) = 1
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +25,10 @@ SCHEMAS = {
     **{entity.table: entity.schema for entity in ALL_ENTITIES},
 }
 
-# Compressed bytes of JSON that are worth a task of their own, and that a scan splits by itself.
+# Compressed bytes of JSON that are worth a task of their own.
 _MIN_TASK_BYTES = 256 * 1024
-_SPLIT_TASK_BYTES = 16 * 1024 * 1024
+# A scan does not split files below the first size, and rarely fails to above the second.
+_MIN_SPLIT_BYTES, _MAX_SPLIT_BYTES = 4 * 1024 * 1024, 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,10 @@ class Inputs:
         """Where a table lies."""
         return Folder(self.spark, self.data_dir) / f"{name}.parquet"
 
+    def present(self, names: Iterable[str]) -> dict[str, Folder]:
+        """Where those of the named tables lie that exist."""
+        return {name: self.location(name) for name in names if self.location(name).exists()}
+
     def table(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
@@ -48,15 +53,19 @@ class Inputs:
     def to_parse(self, name: str) -> DataFrame:
         """A table whose JSON is about to be parsed.
 
-        Parsing costs far more than reading, so a table that is too small for its scan to occupy
-        the cores is spread over them first. A large one is never shuffled for this.
+        Parsing costs far more than reading. So if a table has too few files or row groups for its
+        scan to occupy the cores, it is spread over them first. A large one is never shuffled.
         """
         rows, size = self.table(name), self.location(name).size()
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _MIN_TASK_BYTES)
-        if tasks > 1 and size < cores * _SPLIT_TASK_BYTES:
-            return rows.repartition(tasks, F.xxhash64(rows.columns[0]))
-        return rows
+        if tasks < 2 or size > cores * _MAX_SPLIT_BYTES:
+            return rows
+        if size > cores * _MIN_SPLIT_BYTES:
+            busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+            if 4 * busy_tasks >= 3 * cores:
+                return rows
+        return rows.repartition(tasks, rows.columns[0])
 
     def replies(self) -> DataFrame:
         """The stored replies of the API."""

@@ -9,6 +9,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from importlib.resources import files
 
+# These jobs cut payloads out of pages. The two engines agree on their JSON value, not on spelling.
+RESPELT_PAYLOADS = frozenset(
+    {
+        "concat_pages",
+        "full_backfill",
+        "incremental_sync",
+        "scan_record_pages",
+        "scan_user_pages",
+        "stream_page_ingest",
+        "sync_users",
+    }
+)
+
 
 def job_sql(job: Callable) -> str | None:
     """One query over the input tables that gives the job's result; None if there is none."""

@@ -82,7 +82,7 @@ class HourlyChanges(StreamJob):
                 *RECORD_KEY,
                 "arrival_no",
                 floor_time(modified, HOUR).alias("hour_start_utc"),
-                (to_micros(F.col("fetched_at")) - to_micros(modified) > LATE_AFTER).alias("is_late"),
+                (to_micros(F.col("fetched_at")) - to_micros(modified)).alias("lag"),
             )
         )
         # A stream cannot count distinct values, but it can count the first row of each.
@@ -95,7 +95,7 @@ class HourlyChanges(StreamJob):
             .agg(
                 F.count_if(~is_first).alias("row_count"),
                 F.count_if(is_first).alias("record_count"),
-                F.count_if(~is_first & F.col("is_late")).alias("late_rows"),
+                F.count_if(~is_first & (F.col("lag") > LATE_AFTER)).alias("late_rows"),
             )
         )
         return counts.writeStream.outputMode("update").foreachBatch(self._write_hours)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.folders import Folder
+from tidemark.session import is_local, prepare, settings, shuffle_partitions
 from tidemark.sources.inputs import FEED_SCHEMA
 
 # Rows of all feeds arrive in one stream, labelled with their entity.
@@ -19,6 +20,14 @@ MICRO_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 REPLAY_INSTALMENTS = 3
 
+# Exact de-duplication remembers every key, so unless the session says otherwise, state is on disk.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its checkpoint in one folder.
@@ -29,8 +38,9 @@ class StreamJob(ABC):
     input_schema = LABELLED_FEED_SCHEMA
 
     def __init__(self, folder: Folder):
-        self.spark = folder.spark
+        self.spark = prepare(folder.spark)
         self.folder = folder
+        self.checkpoint = folder / "checkpoint"
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -53,14 +63,22 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or without one until all input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = self.folder / "checkpoint"
-        writer = self.writer(stream).option("checkpointLocation", checkpoint.path)
-        return writer.trigger(**trigger).start()
+        writer = self.writer(stream).option("checkpointLocation", self.checkpoint.path)
+        with settings(self.spark, self._settings()):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, inbox: Folder) -> None:
         """Process the files that have not been seen yet, then stop."""
         self.start(self.read_inbox(inbox)).awaitTermination()
 
+    def _settings(self) -> dict[str, str]:
+        chosen = {name: self.spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
+        if is_local(self.spark):
+            # Each partition has a state store to commit, and one machine gains nothing from many.
+            tasks = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+            chosen["spark.sql.shuffle.partitions"] = str(tasks)
+        return chosen
+
 
 class MicroBatchJob(StreamJob):
     """A streaming job that handles each micro-batch as an ordinary DataFrame."""
