@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import NOON, feed_rows, record, rows_of, stored_row, write_tables
+from tests.support import NOON, feed_rows, plan_of, record, rows_of, stored_row, write_tables
 from tidemark.entities import CONTACTS, USERS
 from tidemark.folders import shared_folder
+from tidemark.operators.merge import without_keys
 from tidemark.operators.staging import collect_control_rows, control_table, stage
 from tidemark.plans.quality import quarantine_bad_records
 from tidemark.plans.upserts import export_by_modified_month, upsert_changed_only, upsert_contacts
@@ -46,8 +47,10 @@ def test_a_failed_write_is_never_seen(spark, folder):
     assert rows_of(earlier_reader) == [("a", 1)]
 
 
-def test_overlays_and_rewrites_behave_like_a_dictionary(spark, folder, overlays_at_any_size):
-    random, table = Random(0), KeyedTable(folder, SCHEMA, ["key"], overlay_share=0.6)
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_upserts_behave_like_a_dictionary(spark, folder, overlays_at_any_size, buckets):
+    random = Random(0)
+    table = KeyedTable(folder, SCHEMA, ["key"], overlay_share=0.6, buckets=buckets)
     model = {str(key): 0 for key in range(2000)}
     table.upsert(control_table(spark, model.items(), SCHEMA).coalesce(1))
     layers = []
@@ -61,12 +64,26 @@ def test_overlays_and_rewrites_behave_like_a_dictionary(spark, folder, overlays_
 
         model = {key: v for key, v in (model | changed).items() if key not in removed}
         assert rows_of(KeyedTable(folder, SCHEMA, ["key"]).read()) == sorted(model.items())
-        layers.append(folder.names()[-1].partition("-")[2])
+        layers.append(folder.names()[-1].rpartition("-")[2])
 
     assert layers == ["overlay", "overlay", "overlay", "full", "overlay"]
     assert len(folder.names()) == 2
 
 
+def test_a_bucketed_table_is_not_shuffled_to_merge(spark, folder, as_if_large):
+    def numbers(start, value):
+        key = F.col("id").cast("string").alias("key")
+        return spark.range(start, start + 100).select(key, F.lit(value).cast("long").alias("value"))
+
+    table = KeyedTable(folder, SCHEMA, ["key"], overlay_share=0, buckets=8)
+    for value in range(3):
+        table.upsert(numbers(50 * value, value))
+
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 50), (1, 50), (2, 100)]
+    plan = plan_of(without_keys(table.read(), numbers(0, 0).select("key")))
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
 def test_only_own_versions_expire(spark, folder):
     rows = control_table(spark, [("a", 1)], SCHEMA)
     SnapshotTable(folder, SCHEMA).replace(rows)

@@ -74,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         default=0.1,
         help="rewrite a large table only when this share of it has changed",
     )
+    sync.add_argument("--buckets", type=int, help="bucket the tables by key, to spare shuffles")
     sync.add_argument("--no-create", action="store_true", help="expect the tables to exist")
 
     stream = command("stream", _stream, "run a streaming job over the files in an inbox")
@@ -116,7 +117,7 @@ def _target(spark: SparkSession, inputs: Inputs, arguments: argparse.Namespace)
         return Database(spark, arguments.jdbc_url, properties, arguments.namespace)
     seeds = inputs.present([*(entity.table for entity in ALL_ENTITIES), SYNC_STATE])
     folder = Folder(spark, arguments.warehouse)
-    return Warehouse(folder, arguments.namespace, seeds, arguments.overlay_share)
+    return Warehouse(folder, arguments.namespace, seeds, arguments.overlay_share, arguments.buckets)
 
 
 def _sync(arguments: argparse.Namespace) -> int:

@@ -5,12 +5,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cache, cached_property
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from tidemark.session import is_local
 
 
+@cache
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path that Spark can read and write: local, HDFS or an object store."""
@@ -21,35 +28,41 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _resolve(self):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+    @cached_property
+    def _resolved(self):
+        path_class, configuration = _hadoop(self.spark.sparkContext)
+        location = path_class(self.path)
+        return location.getFileSystem(configuration), location
 
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
-        file_system, location = self._resolve()
+        file_system, location = self._resolved
         return file_system.exists(location)
 
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
-        file_system, location = self._resolve()
+        file_system, location = self._resolved
         file_system.mkdirs(location)
 
     def uri(self) -> str:
         """The absolute path with its scheme, as a catalog needs it."""
-        file_system, location = self._resolve()
+        file_system, location = self._resolved
         return file_system.makeQualified(location).toString()
 
+    def sql_literal(self) -> str:
+        """:meth:`uri` as a quoted string for Spark SQL."""
+        return "'" + self.uri().replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def names(self) -> list[str]:
         """The names of the folder's entries in order; none if it does not exist."""
-        file_system, location = self._resolve()
+        file_system, location = self._resolved
         if not file_system.exists(location):
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
     def size(self) -> int:
         """The bytes of all files at or below this path."""
-        file_system, location = self._resolve()
+        file_system, location = self._resolved
         return file_system.getContentSummary(location).getLength()
 
     def new_child(self, name: str) -> OwnFolder:
@@ -70,18 +83,18 @@ class OwnFolder(Folder):
 
     def move(self, name: str, destination: Folder) -> None:
         """Move one of the folder's entries into another folder."""
-        file_system, source = (self / name)._resolve()
-        if not file_system.rename(source, (destination / name)._resolve()[1]):
+        file_system, source = (self / name)._resolved
+        if not file_system.rename(source, (destination / name)._resolved[1]):
             raise OSError(f"Could not move {name} from {self.path} to {destination.path}")
 
     def remove(self) -> None:
         """Remove the folder with all that it holds."""
-        file_system, location = self._resolve()
+        file_system, location = self._resolved
         file_system.delete(location, True)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends and no plan can read it any more."""
-        file_system, location = self._resolve()
+        file_system, location = self._resolved
         file_system.deleteOnExit(location)
 
 

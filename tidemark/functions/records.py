@@ -7,6 +7,7 @@ payload is unreadable. :func:`with_record` adds that column to a DataFrame.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,14 @@ AMOUNT_LIMIT = 10**12
 MIN_PHONE_DIGITS = 7
 
 
+@cache
+def _parsed_payload(fields: tuple[str, ...]) -> Column:
+    return J.read_fields(F.col("payload_json"), fields)
+
+
 def with_record(rows: DataFrame, fields: Iterable[str]) -> DataFrame:
     """Parse ``payload_json`` once and add the named fields as the column ``record``."""
-    return J.with_parsed(rows, "record", J.read_fields(F.col("payload_json"), fields))
+    return J.with_parsed(rows, "record", _parsed_payload(tuple(fields)))
 
 
 def key(record: Column) -> Column:

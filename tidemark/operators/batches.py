@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from tidemark.entities import BATCH_KEY, Entity
 from tidemark.functions.times import to_micros
 from tidemark.operators.constraints import is_over_wide
 from tidemark.operators.merge import stack
+from tidemark.operators.staging import pinned
+
+log = logging.getLogger(__name__)
 
 # A record without a modified time passes every bound, as if it were modified at the end of time.
 END_OF_TIME = 2**63 - 1
@@ -57,6 +61,21 @@ def summarise_batches(records: DataFrame, faults: DataFrame | None = None) -> Da
     )
 
 
-def rejection_cause() -> Column:
-    """Why a summarised batch cannot be written as it is; null if it can."""
-    return F.coalesce("fault", F.when(F.col("over_wide_rows") > 0, OVER_WIDE))
+def vet_batches(records: DataFrame, faults: DataFrame | None = None) -> DataFrame:
+    """A control table of batch summaries, with the ``cause`` for each that must be rejected."""
+    cause = F.coalesce("fault", F.when(F.col("over_wide_rows") > 0, OVER_WIDE))
+    summaries = summarise_batches(records, faults).withColumn("cause", cause)
+    batches = pinned(summaries.drop("fault", "over_wide_micros"))
+    for batch in batches.collect():
+        name = f"{batch.entity_name} of run {batch.run_id}"
+        if batch.cause:
+            log.warning("Rejected the %s: %s", name, batch.cause)
+        elif batch.unreadable_rows:
+            log.info("Skipped %d unreadable rows among the %s", batch.unreadable_rows, name)
+    return batches
+
+
+def accepted_records(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """Keep the records of the batches that :func:`vet_batches` did not reject."""
+    accepted = batches.where(F.col("cause").isNull()).select(*BATCH_KEY)
+    return records.join(F.broadcast(accepted), BATCH_KEY, "left_semi")

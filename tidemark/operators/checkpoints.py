@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.entities import BATCH_KEY, OWNED_ENTITIES, Entity
-from tidemark.functions.times import MINUTE, SECOND, floor_time, from_micros, to_micros, utc_literal
+from tidemark.functions.times import MINUTE, SECOND, floor_time, from_micros, to_micros
 from tidemark.operators.batches import OVER_WIDE, modified_or_null
 from tidemark.operators.staging import collect_control_rows, control_table
 
@@ -24,17 +24,18 @@ LOOKBACK_MINUTES = 5
 OK, ERROR, SKIPPED = "ok", "error", "skipped"
 
 _STEP_SCHEMA = (
-    "run_id bigint, entity_name string, status string, cause string, mark_used bigint, "
-    "mark_written bigint, trigger_name string, started_at timestamp_ntz, force_full boolean"
+    "run_id bigint, trigger_name string, started_at timestamp_ntz, force_full boolean, "
+    "entity_name string, module_api_name string, status string, cause string, "
+    "mark_used bigint, mark_written bigint"
 )
 
 
-def overlap_start(mark: Column, lookback_minutes: int | Column) -> Column:
+def overlap_start(mark: Column, lookback_minutes: int) -> Column:
     """The mark less the lookback; null without a mark."""
-    return from_micros(to_micros(mark) - F.lit(lookback_minutes).cast("long") * MINUTE)
+    return from_micros(to_micros(mark) - lookback_minutes * MINUTE)
 
 
-def fetch_bound(mark: Column, lookback_minutes: int | Column) -> Column:
+def fetch_bound(mark: Column, lookback_minutes: int) -> Column:
     """:func:`overlap_start` as the API applies it, which is in whole seconds."""
     return floor_time(overlap_start(mark, lookback_minutes), SECOND)
 
@@ -70,23 +71,29 @@ def batch_marks(records: DataFrame) -> DataFrame:
     )
 
 
-def checkpoint_rows(rows: DataFrame, mark: Column, audit_time: datetime | Column) -> DataFrame:
-    """Rows with ``entity_name`` in the shape of the checkpoint table. A null mark gives none."""
-    stamp = audit_time if isinstance(audit_time, Column) else utc_literal(audit_time)
-    return rows.where(mark.isNotNull()).select(
-        "entity_name", mark.alias("last_modified_time_utc"), stamp.alias("updated_at_utc")
+def checkpoint_table(spark: SparkSession, marks: Iterable[tuple[str, int, datetime]]) -> DataFrame:
+    """Rows for the checkpoint table, from entity name, mark in microseconds and audit time."""
+    rows = control_table(spark, marks, "entity_name string, micros bigint, written timestamp_ntz")
+    return rows.select(
+        "entity_name",
+        from_micros(F.col("micros")).alias("last_modified_time_utc"),
+        F.col("written").alias("updated_at_utc"),
     )
 
 
 class Step(NamedTuple):
-    """What one run does with one entity. Times are microseconds since 1970.
+    """What one run does with one entity. Marks are microseconds since 1970.
 
     ``mark_used`` is the mark from which the bound follows; None if the entity is read in full.
     """
 
     run_id: int
+    trigger_name: str
+    started_at: datetime
+    force_full: bool
     entity_name: str
-    status: str
+    module_api_name: str
+    status: str = OK
     cause: str | None = None
     mark_used: int | None = None
     mark_written: int | None = None
@@ -120,40 +127,39 @@ class RunHistory(NamedTuple):
         for run in self.runs:
             failed = None
             for entity in entities:
+                step = Step(**run.asDict(), entity_name=entity.name, module_api_name=entity.module)
                 if failed:
-                    yield Step(run.run_id, entity.name, SKIPPED, f"{failed} failed")
+                    yield step._replace(status=SKIPPED, cause=f"{failed} failed")
                     continue
                 mark = None if run.force_full else marks.get(entity.name)
-                step = self._step(run.run_id, entity, mark, lookback_minutes)
+                step = self._decide(step, mark, lookback_minutes)
                 if step.status == ERROR:
                     failed = entity.name
                 if step.mark_written is not None:
                     marks[entity.name] = step.mark_written
                 yield step
 
-    def step_table(
-        self, spark: SparkSession, steps: Iterable[Step], lookback_minutes: int
-    ) -> DataFrame:
-        """Steps as a control table, with their runs' columns, their bounds and proper times."""
-        runs = {r.run_id: (r.trigger_name, r.started_at, r.force_full) for r in self.runs}
-        rows = control_table(spark, [(*step, *runs[step.run_id]) for step in steps], _STEP_SCHEMA)
-        mark_used = from_micros(F.col("mark_used"))
-        times = {
-            "mark_used_utc": mark_used,
-            "bound_utc": fetch_bound(mark_used, lookback_minutes),
-            "mark_written_utc": from_micros(F.col("mark_written")),
-        }
-        return rows.withColumns(times).drop("mark_used", "mark_written")
-
-    def _step(self, run_id: int, entity: Entity, mark: int | None, lookback_minutes: int) -> Step:
-        batch = self.batches.get((entity.name, run_id), {})
+    def _decide(self, step: Step, mark: int | None, lookback_minutes: int) -> Step:
+        batch = self.batches.get((step.entity_name, step.run_id), {})
         bound = None if mark is None else (mark - lookback_minutes * MINUTE) // SECOND * SECOND
 
         def if_fetched(micros: int | None) -> int | None:
             return None if micros is None or (bound is not None and micros < bound) else micros
 
         if batch.get("fault"):
-            return Step(run_id, entity.name, ERROR, batch["fault"])
+            return step._replace(status=ERROR, cause=batch["fault"])
         if if_fetched(batch.get("over_wide_micros")) is not None:
-            return Step(run_id, entity.name, ERROR, OVER_WIDE)
-        return Step(run_id, entity.name, OK, None, mark, if_fetched(batch.get("latest_micros")))
+            return step._replace(status=ERROR, cause=OVER_WIDE)
+        return step._replace(mark_used=mark, mark_written=if_fetched(batch.get("latest_micros")))
+
+
+def step_table(spark: SparkSession, steps: Iterable[Step], lookback_minutes: int) -> DataFrame:
+    """Steps as a control table, with ``mark_used_utc``, ``bound_utc`` and ``mark_written_utc``."""
+    mark_used = from_micros(F.col("mark_used"))
+    times = {
+        "mark_used_utc": mark_used,
+        "bound_utc": fetch_bound(mark_used, lookback_minutes),
+        "mark_written_utc": from_micros(F.col("mark_written")),
+    }
+    rows = control_table(spark, steps, _STEP_SCHEMA)
+    return rows.withColumns(times).drop("mark_used", "mark_written")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +18,14 @@ QUARANTINE_SCHEMA = (
 )
 
 
+@cache
+def _is_too_wide(column: str) -> Column:
+    return longer_than(F.col(column), WIDTHS[column])
+
+
 def width_violations(columns: Iterable[str]) -> dict[str, Column]:
     """For each of the columns that has a width, whether a row's value exceeds it."""
-    return {name: longer_than(F.col(name), WIDTHS[name]) for name in columns if name in WIDTHS}
+    return {name: _is_too_wide(name) for name in columns if name in WIDTHS}
 
 
 def is_over_wide(columns: Iterable[str]) -> Column:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.staging import is_small, stage_if_large
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null."""
@@ -25,14 +27,20 @@ def latest(rows: DataFrame, keys: Sequence[str], order: str | Column, *totals: C
     return winners.select(*keys, "_row.*", *winners.columns[len(keys) + 1 :])
 
 
-def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target with every changed key replaced in all columns and every new key added.
+def without_keys(target: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of the target that match no row of ``keys``.
 
-    Only the keys of the changes meet the target. While Spark finds them small enough to
-    broadcast, the target is not shuffled at all.
+    Keys that are few enough to broadcast spare the target its shuffle. Spark has to know that
+    before it starts, so keys of doubtful size are staged when there is much to be saved.
     """
-    kept = target.join(changes.select(*keys), list(keys), "left_anti")
-    return kept.select(*target.columns).unionByName(changes.select(*target.columns))
+    if not is_small(target):
+        keys = stage_if_large(keys)
+    return target.join(keys, keys.columns, "left_anti")
+
+
+def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target with every changed key replaced in all columns and every new key added."""
+    return stack([changes.select(*target.columns), without_keys(target, changes.select(*keys))])
 
 
 def with_stored(

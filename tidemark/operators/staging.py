@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -58,9 +59,15 @@ def collect_control_rows(rows: DataFrame, limit: int = MAX_CONTROL_ROWS) -> list
     return fetched
 
 
+@cache
+def struct_of(schema: str) -> StructType:
+    """A schema given as text, parsed."""
+    return StructType.fromDDL(schema)
+
+
 def control_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few local rows as a DataFrame of known size, which needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema)
+    struct = struct_of(schema)
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tidemark.entities import ALL_ENTITIES, BATCH_KEY, OWNED_ENTITIES, RECORD_KEY, SYNC_STATE
 from tidemark.folders import output_folder
 from tidemark.functions.json_values import equal_payloads
-from tidemark.functions.times import request_time, to_micros
+from tidemark.functions.times import request_time, to_micros, utc_literal
 from tidemark.operators import checkpoints
 from tidemark.operators.batches import expected_batches
 from tidemark.operators.checkpoints import LOOKBACK_MINUTES, RunHistory, is_fetched
 from tidemark.operators.merge import latest, stack, with_stored
 from tidemark.operators.projection import keyed
-from tidemark.operators.staging import control_table, stage_if_large
+from tidemark.operators.staging import control_table, pinned, stage_if_large
 from tidemark.plans import AUDIT_TIME
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.inputs import Inputs, label
@@ -110,7 +110,9 @@ def upsert_checkpoint(
     marks = checkpoints.batch_marks(inputs.feed(OWNED_ENTITIES, [_MODIFIED]))
     last = latest(marks.where(mark.isNotNull()), ["entity_name"], "run_id")
     warehouse = Warehouse.starting_from(inputs, [SYNC_STATE], output_folder(spark, out_dir))
-    warehouse.write_marks(checkpoints.checkpoint_rows(last, mark, audit_time))
+    stamp = utc_literal(audit_time).alias("updated_at_utc")
+    checkpoint = last.select("entity_name", mark.alias("last_modified_time_utc"), stamp)
+    warehouse.write_marks(pinned(checkpoint))
     return warehouse.marks()
 
 
@@ -125,7 +127,7 @@ def _dated_feed(inputs: Inputs, *columns: str) -> tuple[DataFrame, RunHistory]:
 
 def _bounds(spark: SparkSession, history: RunHistory, lookback_minutes: int) -> DataFrame:
     steps = history.play(OWNED_ENTITIES, lookback_minutes)
-    table = history.step_table(spark, steps, lookback_minutes)
+    table = checkpoints.step_table(spark, steps, lookback_minutes)
     return table.select(*BATCH_KEY, "mark_used_utc", "bound_utc")
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.entities import ALL_ENTITIES
+from tidemark.entities import ALL_ENTITIES, Entity
 from tidemark.folders import Folder, output_folder
 from tidemark.functions import json_values as J
 from tidemark.operators import wide_tables
@@ -14,6 +16,7 @@ from tidemark.operators.projection import derive, keyed
 from tidemark.operators.shapes import distinct_shapes, fields_at_any_depth, top_level_fields
 from tidemark.operators.staging import control_table, stage_if_large
 from tidemark.operators.wide_tables import MAX_COLUMNS, FieldColumn
+from tidemark.session import concurrently
 from tidemark.sinks.tables import publish, read_published
 from tidemark.sources.inputs import Inputs, label
 
@@ -89,17 +92,18 @@ def flatten_all_fields(
     feed added a column, widened it or kept it, and ``filled_rows`` how many rows have a value.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    catalogues = []
-    for entity in ALL_ENTITIES:
-        place = folder / f"{entity.name}_wide"
-        before = read_published(place)
-        if before is None:
-            before = merge_into_wide_table(inputs.to_parse(entity.table), place)
-        payloads = inputs.to_parse(entity.feed)
-        arrivals = latest(keyed(derive(payloads, ["record_id"])), ["record_id"], "arrival_no")
-        after = merge_into_wide_table(stage_if_large(arrivals), place, payloads)
-        catalogues.append(label(_catalogue(wide_tables.columns_of(before), after), entity))
-    return stack(catalogues)
+    tasks = [partial(_flatten, inputs, e, folder / f"{e.name}_wide") for e in ALL_ENTITIES]
+    return stack(concurrently(spark, tasks))
+
+
+def _flatten(inputs: Inputs, entity: Entity, folder: Folder) -> DataFrame:
+    before = read_published(folder)
+    if before is None:
+        before = merge_into_wide_table(inputs.to_parse(entity.table), folder)
+    payloads = inputs.to_parse(entity.feed)
+    arrivals = latest(keyed(derive(payloads, ["record_id"])), ["record_id"], "arrival_no")
+    after = merge_into_wide_table(stage_if_large(arrivals), folder, payloads)
+    return label(_catalogue(wide_tables.columns_of(before), after), entity)
 
 
 def _catalogue(before: list[FieldColumn], table: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Session settings: the one the library needs, and a builder for the command line and tests."""
+"""Building a session, the one setting that the library needs, and running jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -62,3 +64,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def concurrently[T](
+    spark: SparkSession, tasks: Sequence[Callable[[], T]], at_most: int | None = None
+) -> list[T]:
+    """Run independent Spark jobs side by side, so that one's last tasks leave no cores idle.
+
+    All of them have ended when this returns, or when it raises the first failure.
+    """
+    with ThreadPoolExecutor(at_most) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [task.result() for task in started]

@@ -7,15 +7,17 @@ passed over. Each table is assumed to have one writer at a time.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.folders import Folder, OwnFolder
-from tidemark.operators.merge import stack
-from tidemark.operators.staging import control_table
+from tidemark.operators.merge import stack, without_keys
+from tidemark.operators.staging import control_table, struct_of
 
 # Below this size, rewriting a table takes no longer than a single task does.
 MIN_OVERLAID_BYTES = 128 * 1024 * 1024
@@ -38,17 +40,13 @@ def _complete(folder: Folder, label: str = "") -> Iterator[str]:
     return (name for name in named if (folder / name / "_SUCCESS").exists())
 
 
-def _write(
-    rows: DataFrame, folder: Folder, label: str, partition_by: Sequence[str] = ()
-) -> OwnFolder:
-    target = folder.new_child(f"{max(map(_number, _writes(folder)), default=0) + 1:08d}-{label}")
-    (
-        rows.write.mode("append")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .partitionBy(*partition_by)
-        .parquet(target.path)
-    )
-    return target
+def _next_folder(folder: Folder, label: str) -> OwnFolder:
+    return folder.new_child(f"{max(map(_number, _writes(folder)), default=0) + 1:08d}-{label}")
+
+
+def _writer(rows: DataFrame, target: OwnFolder) -> DataFrameWriter:
+    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.format("parquet").mode("append").options(path=target.uri(), **marked)
 
 
 def _read(spark: SparkSession, schema: str, *folders: Folder | None) -> DataFrame:
@@ -56,13 +54,29 @@ def _read(spark: SparkSession, schema: str, *folders: Folder | None) -> DataFram
     return spark.read.schema(schema).parquet(*paths) if paths else control_table(spark, [], schema)
 
 
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """A catalog name for one step. Spark knows of buckets only through an external table."""
+    name = f"buckets_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _bucket_count(copy: Folder | None) -> int | None:
+    found = copy and re.search(rf"-(\d+)buckets-{_FULL}$", copy.path)
+    return int(found[1]) if found else None
+
+
 class SnapshotTable:
     """A table that is replaced whole. Until its first write it shows ``seed``, or is empty."""
 
     def __init__(self, folder: Folder, schema: str, seed: Folder | None = None):
+        self.spark = folder.spark
         self.folder = folder
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self.columns = struct_of(schema).names
         self.seed = seed
         self._own_writes: list[OwnFolder] = []
 
@@ -76,12 +90,13 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change what this returns."""
-        return _read(self.folder.spark, self.schema, self.location()).select(*self.columns)
+        return _read(self.spark, self.schema, self.location()).select(*self.columns)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make the rows the table's new content."""
-        written = _write(rows.select(*self.columns), self.folder, _FULL, partition_by)
-        self._own_writes.append(written)
+        target = _next_folder(self.folder, _FULL)
+        _writer(rows.select(*self.columns), target).partitionBy(*partition_by).save()
+        self._own_writes.append(target)
 
     def expire_own_versions(self, keep: int = 2) -> None:
         """Remove what this object wrote, except its last versions and the copy they rest on."""
@@ -95,11 +110,12 @@ class SnapshotTable:
 
 
 class KeyedTable(SnapshotTable):
-    """A table that takes upserts.
+    """A table that takes upserts, with two ways to keep their cost down when it is large.
 
-    Rewriting a large table for a small batch is wasteful, so changed rows can be gathered in an
-    overlay, which readers see on top of the last full copy. The table is rewritten once the
-    overlay has grown to ``overlay_share`` of that copy; 0 rewrites it every time.
+    Changed rows can be gathered in an overlay, which readers see on top of the last full copy. The
+    table is only rewritten once the overlay has grown to ``overlay_share`` of that copy; 0 rewrites
+    it every time. With ``buckets``, full copies are bucketed by key, so that neither a merge nor a
+    read shuffles the table, however many keys change.
     """
 
     def __init__(
@@ -109,10 +125,12 @@ class KeyedTable(SnapshotTable):
         keys: Sequence[str],
         seed: Folder | None = None,
         overlay_share: float = 0.1,
+        buckets: int | None = None,
     ):
         super().__init__(folder, schema, seed)
         self.keys = list(keys)
         self.overlay_share = overlay_share
+        self.buckets = buckets
 
     def layers(self) -> tuple[Folder | None, Folder | None]:
         """The folders of the latest full copy and of all changes since, where there are any."""
@@ -126,38 +144,64 @@ class KeyedTable(SnapshotTable):
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change what this returns."""
         base, overlay = self.layers()
-        rows = _read(self.folder.spark, self.schema, base)
+        rows = self._read_copy(base)
         if overlay is None:
             return rows
         changes = self._read_overlay(overlay)
-        live = changes.where(~F.col("_removed")).drop("_removed")
-        return stack([self._without(rows, changes), live])
+        kept = rows.join(changes, self.keys, "left_anti").select(*self.columns)
+        return stack([kept, self._live(changes)])
 
     def upsert(self, rows: DataFrame, replaced_keys: DataFrame | None = None) -> None:
         """In one step, take out all rows with the keys of ``rows``, and put ``rows`` in.
 
         ``replaced_keys`` widens what is taken out; it must include the keys of ``rows``.
         """
-        rows = rows.select(*self.columns)
-        outgoing = rows if replaced_keys is None else replaced_keys
-        base, overlay = self.layers()
-        if not self._has_room(base, overlay):
-            self.replace(stack([self._without(self.read(), outgoing), rows]))
-            return
-
-        parts = [
-            self._without(self._read_overlay(overlay), outgoing),
-            rows.withColumn("_removed", F.lit(False)),
-        ]
+        changes = rows.select(*self.columns, F.lit(False).alias("_removed"))
+        outgoing = (rows if replaced_keys is None else replaced_keys).select(*self.keys)
         if replaced_keys is not None:
-            parts.append(replaced_keys.select(*self.keys, F.lit(True).alias("_removed")))
-        self._own_writes.append(_write(stack(parts), self.folder, _OVERLAY))
+            changes = stack([changes, outgoing.withColumn("_removed", F.lit(True))])
 
-    def _read_overlay(self, overlay: Folder | None) -> DataFrame:
-        return _read(self.folder.spark, f"{self.schema}, _removed boolean", overlay)
-
-    def _without(self, rows: DataFrame, outgoing: DataFrame) -> DataFrame:
-        return rows.join(outgoing.select(*self.keys), self.keys, "left_anti").select(*rows.columns)
+        base, overlay = self.layers()
+        if overlay is not None:
+            earlier = self._read_overlay(overlay)
+            changes = stack([changes, without_keys(earlier, outgoing)])
+            outgoing = stack([outgoing, earlier.select(*self.keys)])
+
+        if self._has_room(base, overlay):
+            target = _next_folder(self.folder, _OVERLAY)
+            _writer(changes, target).save()
+            self._own_writes.append(target)
+        elif self.buckets:
+            self._rewrite_in_buckets(base, outgoing, self._live(changes))
+        else:
+            kept = without_keys(self._read_copy(base), outgoing)
+            self.replace(stack([kept, self._live(changes)]))
+
+    def _rewrite_in_buckets(self, base: Folder | None, outgoing: DataFrame, new: DataFrame) -> None:
+        old = self._read_copy(base)
+        if _bucket_count(base) != self.buckets:
+            old = old.repartition(self.buckets, *self.keys)
+        rows = stack([new.repartition(self.buckets, *self.keys), without_keys(old, outgoing)])
+        target = _next_folder(self.folder, f"{self.buckets}buckets-{_FULL}")
+        with _passing_name(self.spark) as name:
+            _writer(rows, target).bucketBy(self.buckets, *self.keys).saveAsTable(name)
+        self._own_writes.append(target)
+
+    def _read_copy(self, copy: Folder | None) -> DataFrame:
+        if not _bucket_count(copy):
+            return _read(self.spark, self.schema, copy)
+        with _passing_name(self.spark) as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema}) USING parquet LOCATION {copy.sql_literal()} "
+                f"CLUSTERED BY ({', '.join(self.keys)}) INTO {_bucket_count(copy)} BUCKETS"
+            )
+            return self.spark.table(name)
+
+    def _read_overlay(self, overlay: Folder) -> DataFrame:
+        return _read(self.spark, f"{self.schema}, _removed boolean", overlay)
+
+    def _live(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("_removed")).drop("_removed")
 
     def _has_room(self, base: Folder | None, overlay: Folder | None) -> bool:
         # The seed belongs to someone else and may change, so the first write is a full copy.
@@ -178,7 +222,8 @@ class BatchLog:
         """Add a batch, unless it is there already."""
         label = f"batch-{batch_id}"
         if not any(_complete(self.folder, label)):
-            _write(rows.select(*StructType.fromDDL(self.schema).names), self.folder, label)
+            columns = struct_of(self.schema).names
+            _writer(rows.select(*columns), _next_folder(self.folder, label)).save()
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
@@ -188,9 +233,10 @@ class BatchLog:
 
 def publish(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table in a folder with the rows, and return it as read back."""
-    table = SnapshotTable(folder, rows.schema.toNullable().toDDL())
-    table.replace(rows, partition_by)
-    return table.read()
+    target = _next_folder(folder, _FULL)
+    _writer(rows, target).partitionBy(*partition_by).save()
+    written = folder.spark.read.schema(rows.schema).parquet(target.path)
+    return written.select(*rows.columns) if partition_by else written
 
 
 def read_published(folder: Folder) -> DataFrame | None:

@@ -28,16 +28,19 @@ class Warehouse:
     catalog is moved to each new version only once that is complete, and the owner view follows.
 
     ``seeds`` maps table names to existing Parquet data that the tables start from; it is only ever
-    read. With an ``overlay_share``, small batches no longer rewrite a large table (see
-    :class:`KeyedTable`), and the catalog shows the entity tables as views over their two layers.
+    read. ``overlay_share`` and ``buckets`` apply to the entity tables; see :class:`KeyedTable`.
+    With overlays, the catalog shows those tables as views over their two layers.
     """
 
+    concurrent_upserts = len(ALL_ENTITIES)
+
     def __init__(
         self,
         folder: Folder,
         namespace: str | None = None,
         seeds: Mapping[str, Folder] | None = None,
         overlay_share: float = 0.0,
+        buckets: int | None = None,
     ):
         self.spark = folder.spark
         self.folder = folder
@@ -46,14 +49,21 @@ class Warehouse:
             if namespace is None
             else namespace
         )
-
-        def table(name: str, schema: str, key: str, share: float) -> KeyedTable:
-            return KeyedTable(folder / name, schema, [key], (seeds or {}).get(name), share)
-
+        seeds = seeds or {}
         self.tables = {
-            **{e.table: table(e.table, e.schema, "record_id", overlay_share) for e in ALL_ENTITIES},
-            SYNC_STATE: table(SYNC_STATE, SYNC_STATE_SCHEMA, "entity_name", 0.0),
+            entity.table: KeyedTable(
+                folder / entity.table,
+                entity.schema,
+                ["record_id"],
+                seeds.get(entity.table),
+                overlay_share,
+                buckets,
+            )
+            for entity in ALL_ENTITIES
         }
+        self.tables[SYNC_STATE] = KeyedTable(
+            folder / SYNC_STATE, SYNC_STATE_SCHEMA, ["entity_name"], seeds.get(SYNC_STATE), 0.0
+        )
         self._log = KeyedTable(
             folder / RUN_LOG, f"{RUN_LOG_SCHEMA}, marks_version bigint", ["run_id", "entity_name"]
         )
@@ -68,7 +78,7 @@ class Warehouse:
     def create(self) -> None:
         """Create the namespace and the four tables where absent, and define the owner view."""
         self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.folder)}"
+            f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {self.folder.sql_literal()}"
         )
         for name in self.tables:
             self._register(name)
@@ -97,7 +107,7 @@ class Warehouse:
         """
         if runs is not None:
             version = F.lit(self.tables[SYNC_STATE].version()).cast("long")
-            self._log.upsert(runs.withColumn("marks_version", version))
+            self._log.upsert(runs.withColumn("marks_version", version).coalesce(1))
         self._upsert(SYNC_STATE, marks)
 
     def run_log(self) -> DataFrame:
@@ -138,11 +148,7 @@ def _location(table: KeyedTable) -> str:
     if location is None:
         location = table.folder / "empty"
         location.create()
-    return f"LOCATION {_quoted(location)}"
-
-
-def _quoted(folder: Folder) -> str:
-    return "'" + folder.uri().replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"LOCATION {location.sql_literal()}"
 
 
 def _layers(table: KeyedTable) -> str:

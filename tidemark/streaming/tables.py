@@ -7,6 +7,7 @@ the order of micro-batches nor a repeated micro-batch affects the result.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +18,24 @@ from tidemark.operators.constraints import QUARANTINE_SCHEMA, with_reject_reason
 from tidemark.operators.merge import latest, newer_than_stored, stack
 from tidemark.operators.owners import OWNER_MAPPING_SCHEMA, map_owners
 from tidemark.operators.projection import keyed, of_entity, project
-from tidemark.operators.staging import cached
+from tidemark.operators.staging import cached, is_small
+from tidemark.session import concurrently
 from tidemark.sinks.tables import BatchLog, KeyedTable, SnapshotTable
 from tidemark.sources.inputs import Inputs, label
 from tidemark.streaming.runner import MicroBatchJob, replay
 
 
 def _keep_last_arrivals(table: KeyedTable, rows: DataFrame) -> None:
-    arrivals = latest(rows.select(*table.columns), table.keys, "arrival_no")
-    with cached(newer_than_stored(arrivals, table.read(), table.keys, "arrival_no")) as changes:
-        if changes.count():
-            table.upsert(changes)
-            table.expire_own_versions()
+    """Merge rows into a table. One aggregation is the quickest way while the table is small."""
+    stored, rows = table.read(), rows.select(*table.columns)
+    if is_small(stored):
+        table.replace(latest(stack([stored, rows]), table.keys, F.struct("arrival_no")))
+    else:
+        arrivals = latest(rows, table.keys, "arrival_no")
+        with cached(newer_than_stored(arrivals, stored, table.keys, "arrival_no")) as changes:
+            if changes.count():
+                table.upsert(changes)
+    table.expire_own_versions()
 
 
 class TableSync(MicroBatchJob):
@@ -55,8 +62,11 @@ class TableSync(MicroBatchJob):
         is_rejected = F.col("reason").isNotNull()
         with cached(with_reject_reason(project(rows, OWNED_ENTITIES))) as records:
             self.quarantine.append(batch_id, records.where(is_rejected))
-            for entity, table in self.tables.items():
-                _keep_last_arrivals(table, of_entity(records, entity).where(~is_rejected))
+            merges = [
+                partial(_keep_last_arrivals, table, of_entity(records, entity).where(~is_rejected))
+                for entity, table in self.tables.items()
+            ]
+            concurrently(self.spark, merges)
 
     def result(self) -> DataFrame:
         tables = (label(table.read(), entity) for entity, table in self.tables.items())
