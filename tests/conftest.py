@@ -10,6 +10,14 @@ from tests.support import NOTHING_IS_SMALL, write_tables
 from tidemark.folders import Folder
 from tidemark.session import build_session, settings
 
+# The first option puts the machine in yet another zone. The others suit many very short jobs.
+JAVA_OPTIONS = [
+    "-Duser.timezone=America/Los_Angeles",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +27,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -108,3 +108,11 @@ def test_raw_page_files_are_a_source(spark, tmp_path):
 
     assert [row.record_id for row in records.orderBy("arrival").collect()] == ["a", "b"]
     assert rows_of(faults) == [("contacts", 2, "extract 1: missing_page at page 2")]
+
+
+def test_a_full_page_of_the_longest_records_is_read_whole(spark, tmp_path):
+    records = [record(number, Description="é" + "x" * 135_000) for number in range(200)]
+    data_dir = write_tables(tmp_path, api_pages=[reply(1, page(records))])
+
+    assert rows_of(scan_page_files(spark, data_dir), "record_count") == [(200,)]
+    assert scan_record_pages(spark, data_dir).where("length(payload_json) > 135000").count() == 200

@@ -134,7 +134,7 @@ def test_the_owner_view_has_a_row_for_each_name_on_the_records(spark, tmp_path):
     assert rows_of(mapped) == expected
 
 
-@pytest.mark.parametrize("modules", [{"leads": "Leads"}, {"contacts": "Deals"}])
+@pytest.mark.parametrize("modules", [{"leads": "Leads"}, {"users": "Staff"}, {"deals": "Contacts"}])
 def test_module_names_are_checked(modules):
     with pytest.raises(ValueError):
         with_modules([CONTACTS, DEALS], modules)

@@ -72,9 +72,9 @@ def with_modules(entities: Iterable[Entity], modules: Mapping[str, str]) -> tupl
     Tables and checkpoints go by the entity's name, so they carry over when a module is renamed.
     """
     renamed = tuple(replace(e, module=modules.get(e.name, e.module)) for e in entities)
-    unknown = set(modules) - {entity.name for entity in renamed}
+    unknown = set(modules) - {entity.name for entity in OWNED_ENTITIES}
     if unknown:
-        raise ValueError(f"Unknown entities: {sorted(unknown)}")
+        raise ValueError(f"Only contacts and deals have a choice of module, not {sorted(unknown)}")
     if len({entity.module for entity in renamed}) < len(renamed):
         raise ValueError("Each entity needs a module of its own")
     return renamed

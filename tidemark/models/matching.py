@@ -108,7 +108,7 @@ def _comparable_contacts(inputs: Inputs) -> DataFrame:
 
 
 def _candidate_pairs(contacts: DataFrame) -> DataFrame:
-    """Pairs that share an email or phone, or have alike names in the same account or city.
+    """Pairs that share an email or phone, a name and a city, or an account and alike names.
 
     Contacts with the same value are each paired with the first of them, not with each other.
     """
@@ -118,7 +118,7 @@ def _candidate_pairs(contacts: DataFrame) -> DataFrame:
     ).dropna()
     names = stage(named.groupBy("group", "text").agg(F.min("record_id").alias("first_holder")))
     alike = (
-        near_texts(names, MAX_NAME_EDITS)
+        near_texts(names.where(F.col("group").startswith("account_id")), MAX_NAME_EDITS)
         .join(names, ["group", "text"])
         .join(names.toDF("group", "other_text", "record_id"), ["group", "other_text"])
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tidemark.entities import ALL_ENTITIES, BATCH_KEY, USERS
 from tidemark.folders import output_folder
 from tidemark.functions.times import HOUR, MINUTE, floor_time, to_micros
-from tidemark.operators.batches import expected_batches
 from tidemark.operators.constraints import with_reject_reason
 from tidemark.operators.staging import pinned
 from tidemark.sinks.tables import publish
@@ -34,6 +33,15 @@ PEAK_LENGTH = 10 * MINUTE
 _KINDS = ["outage", "mass_edit", "bad_records"]
 
 
+def _batch_periods(inputs: Inputs) -> DataFrame:
+    """Every run and entity with ``since``: the start of the last run that had rows for it."""
+    in_order = Window.partitionBy("entity_name").orderBy("run_id")
+    earlier_runs = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    delivered_at = F.when(F.col("row_count") > 0, F.col("started_at"))
+    since = F.last(delivered_at, ignorenulls=True).over(earlier_runs)
+    return pinned(inputs.batch_sizes(ALL_ENTITIES).withColumn("since", since).drop("row_count"))
+
+
 def _batch_totals(inputs: Inputs, batches: DataFrame) -> DataFrame:
     modified = F.col("modified_time_utc")
     rows = with_reject_reason(inputs.feed(ALL_ENTITIES)).join(F.broadcast(batches), BATCH_KEY)
@@ -57,15 +65,13 @@ def _batch_totals(inputs: Inputs, batches: DataFrame) -> DataFrame:
 def batch_measures(inputs: Inputs) -> DataFrame:
     """One row per run and entity with its ``row_count`` and the measures that apply to it.
 
-    A row is stale if it was modified before the previous run. ``log_volume`` counts the other rows
+    A row is stale if it is older than the last run with rows. ``log_volume`` counts the other rows
     per hour since that run, or for users the length of the list. ``log_peak`` counts the records
     edited in the busiest ten minutes. ``bad_share`` is that of rows which cannot be stored or are
     dated in the future. ``stale_share`` does not apply to a forced run, which is meant to be old.
     """
     started, since = F.col("started_at"), F.col("since")
-    in_order = Window.partitionBy("entity_name").orderBy("run_id")
-    batches = expected_batches(inputs.runs(), ALL_ENTITIES)
-    batches = pinned(batches.withColumn("since", F.lag(started).over(in_order)))
+    batches = _batch_periods(inputs)
     totals = batches.join(_batch_totals(inputs, batches), BATCH_KEY, "left").fillna(0)
 
     is_list, rows = F.col("entity_name") == USERS.name, F.col("rows")

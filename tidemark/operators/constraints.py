@@ -41,3 +41,13 @@ def with_reject_reason(rows: DataFrame) -> DataFrame:
         .when(is_over_wide(rows.columns), "over_wide")
     )
     return rows.withColumn("reason", reason)
+
+
+def failing_if_over_wide(rows: DataFrame) -> DataFrame:
+    """The rows, made to fail their job on a value that a database might cut short."""
+    return rows.withColumns(
+        {
+            name: F.when(too_wide, F.raise_error(f"{name} is too wide")).otherwise(F.col(name))
+            for name, too_wide in width_violations(rows.columns).items()
+        }
+    )

@@ -20,8 +20,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     copies, below = F.col("count"), F.col("below")
     histogram = stage_if_large(rows.groupBy(*keys, value).count())
     sizes = histogram.groupBy(*keys).agg(F.sum(copies).alias("size"))
-    ranked = Sequences.of(lookup(histogram, sizes, keys), keys, F.col(value))
-    middle = ranked.look(below=sum_before(copies)).rows.where(
-        F.col("size").between(2 * below, 2 * (below + copies))
-    )
+    sized = stage_if_large(lookup(histogram, sizes, keys))
+    ranked = Sequences.of(sized, keys, F.col(value)).look(below=sum_before(copies)).rows
+    middle = ranked.where(F.col("size").between(2 * below, 2 * (below + copies)))
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

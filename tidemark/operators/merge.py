@@ -20,7 +20,8 @@ def latest(rows: DataFrame, keys: Sequence[str], order: str | Column, *totals: C
     """For each key, the whole row with the greatest ``order``, and any further aggregates.
 
     This is an aggregation and not a window: every task first reduces its own rows to one per key,
-    so a key with a third of all rows costs no more in the shuffle than any other.
+    so a key with a third of all rows costs no more in the shuffle than any other. A null order
+    never wins; within a struct, null is the lowest value.
     """
     others = [name for name in rows.columns if name not in keys]
     winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_row"), *totals)

@@ -87,14 +87,14 @@ class Sequences:
     def of(cls, rows: DataFrame, keys: Sequence[str], position: Column) -> Sequences:
         """Order rows by an integer that is unique within the key; null comes first.
 
-        The key columns must not be null.
+        The key columns must not be null. Large rows are read more than once, so stage them if they
+        are expensive to compute.
         """
         keys = list(keys)
         rows = rows.withColumn("_position", F.coalesce(position.cast("long"), F.lit(-(2**63))))
         if is_small(rows):
             return cls(rows, keys, False)
 
-        rows = stage(rows)
         sample = load_sample(rows)
         is_hot = hot_key_condition(sample, keys)
         if is_hot is None:

@@ -130,7 +130,7 @@ def deal_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     versions = latest(versions, ["record_id", "at"], F.struct("arrival_no")).drop("arrival_no")
     stays = (
-        Sequences.of(versions, ["record_id"], F.col("at"))
+        Sequences.of(stage_if_large(versions), ["record_id"], F.col("at"))
         .look(before=previous("stage"))
         .where(~F.col("stage").eqNullSafe(F.col("before.stage")))
         .look(last_stay=previous("stage", "at"))
@@ -163,7 +163,7 @@ def deal_stages_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = _deal_versions(inputs, ["stage", "amount"], [])
     states = latest(versions, ["record_id", "run_id"], F.struct("arrival_no")).drop("arrival_no")
     spans = (
-        Sequences.of(states, ["record_id"], F.col("run_id"))
+        Sequences.of(stage_if_large(states), ["record_id"], F.col("run_id"))
         .look(successor=following("run_id"))
         .rows.withColumns({"since": F.col("run_id"), "until": F.col("successor.run_id")})
         .groupBy("stage", "since", "until")

@@ -16,25 +16,31 @@ from tidemark.functions.times import utc_literal
 from tidemark.operators.merge import latest, stack, upsert
 from tidemark.operators.projection import keyed, project
 from tidemark.operators.sequences import Sequences, following, max_before, previous, sum_before
-from tidemark.operators.staging import collect_control_rows, control_table, stage_if_large
+from tidemark.operators.staging import collect_control_rows, control_table, is_small, stage_if_large
 from tidemark.sinks.tables import publish
 from tidemark.sources.inputs import Inputs
 
 SNAPSHOT_MOMENT = datetime(2024, 3, 8, 12)
 
 
-def record_sequences(inputs: Inputs, columns: Sequence[str]) -> Sequences:
+def record_sequences(inputs: Inputs, columns: Sequence[str], all_stored: bool = False) -> Sequences:
     """Each contact's and deal's stored row, if any, and then its feed rows in arrival order.
 
     Rows have the key, ``arrival_no`` (null for the stored row), ``seen_at`` and the named columns.
+    Unless ``all_stored`` is set, keys without feed rows may be left out where that saves work.
     """
     typed = ["record_id", *(name for name in columns if name in RECORD_COLUMNS)]
+    delivered = stage_if_large(
+        keyed(inputs.feed(OWNED_ENTITIES, typed)).select(
+            *RECORD_KEY, F.col("fetched_at").alias("seen_at"), *columns, "arrival_no"
+        )
+    )
     stored = inputs.stored(OWNED_ENTITIES).select(
         *RECORD_KEY, F.col("last_synced_at_utc").alias("seen_at"), *columns
     )
-    delivered = keyed(inputs.feed(OWNED_ENTITIES, typed)).select(
-        *RECORD_KEY, F.col("fetched_at").alias("seen_at"), *columns, "arrival_no"
-    )
+    keys = delivered.select(*RECORD_KEY)
+    if not all_stored and not is_small(stored) and is_small(keys):
+        stored = stored.join(F.broadcast(keys.distinct()), RECORD_KEY, "left_semi")
     return Sequences.of(stack([stored, delivered]), RECORD_KEY, F.col("arrival_no"))
 
 
@@ -43,11 +49,15 @@ def record_history(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
     A delivery opens a version only if its content differs from the row before it.
     """
-    carried = ["owner_id", "modified_time_utc", "payload_json"]
+    carried, before = ["owner_id", "modified_time_utc", "payload_json"], F.col("before")
+    # Two delivered payloads with different times differ, without being parsed again.
+    is_retimed = before["arrival_no"].isNotNull() & ~before["modified_time_utc"].eqNullSafe(
+        F.col("modified_time_utc")
+    )
     versions = (
-        record_sequences(Inputs(spark, data_dir), carried)
-        .look(before=previous("payload_json"))
-        .where(~J.equal_payloads(F.col("payload_json"), F.col("before.payload_json")))
+        record_sequences(Inputs(spark, data_dir), carried, all_stored=True)
+        .look(before=previous("arrival_no", "modified_time_utc", "payload_json"))
+        .where(is_retimed | ~J.equal_payloads(F.col("payload_json"), before["payload_json"]))
         .look(earlier_versions=sum_before(F.lit(1)), successor=following("seen_at"))
     )
     history = versions.rows.select(

@@ -20,7 +20,7 @@ from tidemark.operators.projection import keyed
 from tidemark.operators.staging import control_table, pinned, stage_if_large
 from tidemark.plans import AUDIT_TIME
 from tidemark.sinks.warehouse import Warehouse
-from tidemark.sources.inputs import Inputs, label
+from tidemark.sources.inputs import Inputs
 
 LOOKBACK_CHOICES = (0, 5, 15, 60, 1440)
 
@@ -55,11 +55,7 @@ def read_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows delivered to every run for every entity; an empty batch counts 0."""
-    inputs = Inputs(spark, data_dir)
-    rows = stack(label(inputs.table(entity.feed), entity) for entity in ALL_ENTITIES)
-    counts = rows.groupBy(*BATCH_KEY).agg(F.count("*").alias("row_count"))
-    batches = expected_batches(inputs.table("sync_runs"), ALL_ENTITIES).select(*BATCH_KEY)
-    return batches.join(counts, BATCH_KEY, "left").fillna({"row_count": 0})
+    return Inputs(spark, data_dir).batch_sizes(ALL_ENTITIES).select(*BATCH_KEY, "row_count")
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:

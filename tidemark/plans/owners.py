@@ -171,9 +171,8 @@ def owner_as_of_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
             records.select(*moment),
         ]
     )
-    timeline = Sequences.of(
-        latest(events, moment, F.struct("arrival_no")), ["owner_id"], to_micros(F.col("fetched_at"))
-    )
+    moments = stage_if_large(latest(events, moment, F.struct("arrival_no")).drop("arrival_no"))
+    timeline = Sequences.of(moments, ["owner_id"], to_micros(F.col("fetched_at")))
     known = timeline.look(earlier=last_before(F.col("profile"))).rows.select(
         *moment, F.coalesce("profile", "earlier").alias("profile")
     )
@@ -205,7 +204,7 @@ def owner_edit_bursts(
     continues = to_micros(F.col("first")) - to_micros(F.col("before.last")) <= gap
     opening = F.when(continues, None).otherwise(F.col("first"))
     bursts = (
-        Sequences.of(slots, ["owner_id"], F.col("slot"))
+        Sequences.of(stage_if_large(slots), ["owner_id"], F.col("slot"))
         .look(before=previous("last"))
         .look(opened=max_before(opening))
         .rows.select(*slot, F.coalesce(opening, "opened").alias("burst_start_utc"))

@@ -1,4 +1,4 @@
-"""Building a session, the one setting that the library needs, and running jobs side by side."""
+"""Building a session, the settings that the library needs, and running jobs side by side."""
 
 from __future__ import annotations
 
@@ -22,11 +22,14 @@ DEFAULT_SETTINGS = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Let the last of a repeated JSON field name count, instead of rejecting the record.
+    """Apply the two settings that reading JSON needs.
 
-    The library calls this wherever it parses JSON, so any session can be passed to it.
+    The last of a repeated field name must count, instead of the record being rejected. And code
+    generated for many fields must stay within the size that the JVM is willing to compile, or it
+    runs three times slower. The library calls this itself, so any session can be passed to it.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     return spark
 
 

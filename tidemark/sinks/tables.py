@@ -220,15 +220,14 @@ class BatchLog:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch, unless it is there already."""
-        label = f"batch-{batch_id}"
-        if not any(_complete(self.folder, label)):
-            columns = struct_of(self.schema).names
-            _writer(rows.select(*columns), _next_folder(self.folder, label)).save()
+        batch = SnapshotTable(self.folder / f"batch-{batch_id:08d}", self.schema)
+        if not batch.version():
+            batch.replace(rows)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        batches = (self.folder / name for name in _complete(self.folder))
-        return _read(self.folder.spark, self.schema, *batches)
+        batches = (SnapshotTable(self.folder / name, self.schema) for name in self.folder.names())
+        return _read(self.folder.spark, self.schema, *(batch.location() for batch in batches))
 
 
 def publish(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:

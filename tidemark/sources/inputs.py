@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.entities import ALL_ENTITIES, SYNC_STATE, SYNC_STATE_SCHEMA, Entity
+from tidemark.entities import ALL_ENTITIES, BATCH_KEY, SYNC_STATE, SYNC_STATE_SCHEMA, Entity
 from tidemark.folders import Folder
+from tidemark.operators.batches import expected_batches
 from tidemark.operators.merge import stack
 from tidemark.operators.projection import derive, project
 from tidemark.sources.pages import REPLY_SCHEMA
@@ -75,6 +76,13 @@ class Inputs:
         """The requests to sync, each resolved to a full or an incremental run."""
         return resolve_requests(self.table("sync_runs"))
 
+    def batch_sizes(self, entities: Sequence[Entity]) -> DataFrame:
+        """Every run once per entity, with the ``row_count`` of its feed rows; 0 without any."""
+        rows = stack(label(self.table(entity.feed), entity) for entity in entities)
+        counts = rows.groupBy(*BATCH_KEY).agg(F.count("*").alias("row_count"))
+        batches = expected_batches(self.runs(), entities)
+        return batches.join(counts, BATCH_KEY, "left").fillna({"row_count": 0})
+
     def stored(self, entities: Sequence[Entity]) -> DataFrame:
         """The stored rows of the entities, with ``entity_name``."""
         return stack(label(self.table(entity.table), entity) for entity in entities)

@@ -36,7 +36,8 @@ def land_pages(replies: DataFrame, folder: Folder) -> None:
 
 def read_landed_pages(folder: Folder) -> DataFrame:
     """The replies that :func:`land_pages` wrote. A damaged line fails the read."""
-    lines = folder.spark.read.schema(_LINE_SCHEMA).option("mode", "FAILFAST").json(folder.path)
+    reader = folder.spark.read.options(mode="FAILFAST", maxStringLen=2**31 - 1)
+    lines = reader.schema(_LINE_SCHEMA).json(folder.path)
     return lines.select("reply_id", *PAGE_KEY, F.lit(OK).alias("http_status"), "body_text")
 
 
