@@ -44,6 +44,7 @@ def test_text_is_a_string_or_an_integer(spark):
         "0": "0",
         "-12": "-12",
         "9999999999999999999": "9999999999999999999",
+        "7318020000000003780.0": None,
         "1" + "0" * 37: "1" + "0" * 37,
         **dict.fromkeys(["1.0", "1.5", "1e2", "true", "null", "[1]", "{}"]),
     }

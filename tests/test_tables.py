@@ -12,7 +12,12 @@ from tests.support import NOON, feed_rows, plan_of, record, rows_of, stored_row,
 from tidemark.entities import CONTACTS, USERS
 from tidemark.folders import shared_folder
 from tidemark.operators.merge import without_keys
-from tidemark.operators.staging import collect_control_rows, control_table, stage
+from tidemark.operators.staging import (
+    collect_control_rows,
+    control_table,
+    short_lived_staging,
+    stage,
+)
 from tidemark.plans.quality import quarantine_bad_records
 from tidemark.plans.upserts import export_by_modified_month, upsert_changed_only, upsert_contacts
 from tidemark.sinks import tables
@@ -144,6 +149,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(root in file for file in stage(spark.range(3)).inputFiles())
 
 
+def test_short_lived_staging_removes_only_what_it_staged(spark):
+    lasting = stage(spark.range(3))
+    with short_lived_staging():
+        files = [Path(file.removeprefix("file://")) for file in stage(lasting).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_control_table_of_unexpected_size_is_refused(spark):
     with pytest.raises(ValueError, match="at most 2 rows"):
         collect_control_rows(spark.range(3), limit=2)

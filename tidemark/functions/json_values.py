@@ -21,8 +21,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# How a variant reports strings and integers. Integers beyond 64 bits are decimals without scale.
-_TEXT_TYPE = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))"
+# How a variant reports an integer beyond 64 bits, and equally one that was written with ".0".
+_WHOLE_DECIMAL = r"\ADECIMAL\(\d+,0\)"
 
 _PATH_ESCAPES = (("~", "~0"), ("/", "~1"))
 
@@ -168,7 +168,9 @@ def string(value: Column) -> Column:
 
 def text(value: Column) -> Column:
     """A string's content or an integer's digits; null for anything else."""
-    return F.when(F.schema_of_variant(value).rlike(_TEXT_TYPE), as_type(value, "string"))
+    kind = F.schema_of_variant(value)
+    is_long_integer = kind.rlike(_WHOLE_DECIMAL) & as_type(value, "bigint").isNull()
+    return F.when(kind.isin("STRING", "BIGINT") | is_long_integer, as_type(value, "string"))
 
 
 def boolean(value: Column) -> Column:

@@ -64,22 +64,22 @@ _RULES = {
 
 @cache
 def _derived(name: str) -> Column:
-    return _RULES[name].derive(F.col("record"))
+    return _RULES[name].derive(F.col("record")).alias(name)
 
 
 def derive(rows: DataFrame, columns: Sequence[str], parsed: str | None = None) -> DataFrame:
     """Add the named columns and ``is_readable`` to rows with a ``payload_json``; none is dropped.
 
-    Each payload is parsed once, and only for the fields that the columns need. ``parsed`` names a
-    variant column that holds the payload already.
+    Each payload is parsed once, only for the fields that the columns need, and each column is
+    computed once. ``parsed`` names a variant column that holds the payload already.
     """
     fields = [field for name in columns for field in _RULES[name].fields]
     if parsed:
-        rows = J.with_parsed(rows, "record", J.as_type(F.col(parsed), J.fields_type(fields)))
+        records = J.with_parsed(rows, "record", J.as_type(F.col(parsed), J.fields_type(fields)))
     else:
-        rows = R.with_record(rows, fields)
-    derived = {name: _derived(name) for name in columns}
-    return rows.withColumns({"is_readable": F.col("record").isNotNull(), **derived}).drop("record")
+        records = R.with_record(rows, fields)
+    values = F.struct(F.col("record").isNotNull().alias("is_readable"), *map(_derived, columns))
+    return J.with_parsed(records, "record", values).select(*rows.columns, "record.*")
 
 
 def typed_columns(entities: Sequence[Entity]) -> list[str]:
@@ -87,13 +87,18 @@ def typed_columns(entities: Sequence[Entity]) -> list[str]:
     return list(dict.fromkeys(name for entity in entities for name in entity.typed_columns))
 
 
-def project(rows: DataFrame, entities: Sequence[Entity], parsed: str | None = None) -> DataFrame:
-    """Derive the typed columns of the entities' tables.
+def project(
+    rows: DataFrame,
+    entities: Sequence[Entity],
+    columns: Sequence[str] | None = None,
+    parsed: str | None = None,
+) -> DataFrame:
+    """Derive the typed columns of the entities' tables, or the named ones among them.
 
     Where entities with different columns are mixed, ``entity_name`` tells them apart, and a row is
     null in the columns that its entity lacks.
     """
-    columns = typed_columns(entities)
+    columns = columns or typed_columns(entities)
     holders = {name: [e.name for e in entities if name in e.typed_columns] for name in columns}
     masked = {
         name: F.when(F.col("entity_name").isin(names), F.col(name))

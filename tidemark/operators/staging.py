@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 import pyarrow as pa
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidemark.folders import shared_folder
+from tidemark.folders import OwnFolder, shared_folder
 
 # Control tables have a row per run or batch. This allows for decades of hourly runs.
 MAX_CONTROL_ROWS = 1_000_000
 
+_staged_in_block: ContextVar[list[OwnFolder] | None] = ContextVar("staged_in_block", default=None)
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark estimates the rows to be within the session's broadcast threshold."""
@@ -27,15 +30,32 @@ def stage(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage and survives the loss of any executor. Later steps read only the
-    columns they need, and plan their joins with the true size.
+    columns they need, and plan their joins with the true size. The files last until the
+    application or the enclosing :func:`short_lived_staging` ends.
     """
     spark = rows.sparkSession
     folder = shared_folder(spark).unique_child("staged")
-    folder.remove_at_exit()
+    if (staged := _staged_in_block.get()) is None:
+        folder.remove_at_exit()
+    else:
+        staged.append(folder)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def short_lived_staging() -> Iterator[None]:
+    """Remove what this thread stages within the block when it ends, for jobs that run for long."""
+    staged: list[OwnFolder] = []
+    outer = _staged_in_block.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(outer)
+        for folder in staged:
+            folder.remove()
+
+
 def stage_if_large(rows: DataFrame) -> DataFrame:
     """Prepare rows for being read several times. Small ones are cheaper to compute again."""
     return rows if is_small(rows) else stage(rows)

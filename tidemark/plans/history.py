@@ -16,7 +16,13 @@ from tidemark.functions.times import utc_literal
 from tidemark.operators.merge import latest, stack, upsert
 from tidemark.operators.projection import keyed, project
 from tidemark.operators.sequences import Sequences, following, max_before, previous, sum_before
-from tidemark.operators.staging import collect_control_rows, control_table, is_small, stage_if_large
+from tidemark.operators.staging import (
+    collect_control_rows,
+    control_table,
+    is_small,
+    short_lived_staging,
+    stage_if_large,
+)
 from tidemark.sinks.tables import publish
 from tidemark.sources.inputs import Inputs
 
@@ -44,6 +50,7 @@ def record_sequences(inputs: Inputs, columns: Sequence[str], all_stored: bool =
     return Sequences.of(stack([stored, delivered]), RECORD_KEY, F.col("arrival_no"))
 
 
+@short_lived_staging()
 def record_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write every version of every contact and deal, with the period in which it was current.
 

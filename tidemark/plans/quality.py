@@ -19,9 +19,9 @@ from tidemark.sources.inputs import Inputs
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per batch the rows that break each key or width rule. Width rules block the write."""
-    rows = Inputs(spark, data_dir).feed(ALL_ENTITIES)
-    has_key, is_readable = F.col("record_id").isNotNull(), F.col("is_readable")
     widths = width_violations(typed_columns(ALL_ENTITIES))
+    rows = project(Inputs(spark, data_dir).feed_payloads(ALL_ENTITIES), ALL_ENTITIES, list(widths))
+    has_key, is_readable = F.col("record_id").isNotNull(), F.col("is_readable")
     rules = {
         "unreadable": ~is_readable,
         "key_missing": is_readable & ~has_key,

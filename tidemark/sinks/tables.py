@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.folders import Folder, OwnFolder
 from tidemark.operators.merge import stack, without_keys
-from tidemark.operators.staging import control_table, struct_of
+from tidemark.operators.staging import control_table, short_lived_staging, struct_of
 
 # Below this size, rewriting a table takes no longer than a single task does.
 MIN_OVERLAID_BYTES = 128 * 1024 * 1024
@@ -151,6 +151,7 @@ class KeyedTable(SnapshotTable):
         kept = rows.join(changes, self.keys, "left_anti").select(*self.columns)
         return stack([kept, self._live(changes)])
 
+    @short_lived_staging()
     def upsert(self, rows: DataFrame, replaced_keys: DataFrame | None = None) -> None:
         """In one step, take out all rows with the keys of ``rows``, and put ``rows`` in.
 

@@ -141,8 +141,8 @@ def released_pages(index: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def replies_for(replies: DataFrame, pages: DataFrame) -> DataFrame:
     """One copy of the reply that counts for each of the pages, with its body."""
-    wanted = replies.join(pages.select("reply_id"), "reply_id", "left_semi")
-    return wanted.dropDuplicates(["reply_id"])
+    distinct = replies.dropDuplicates(["reply_id"])
+    return distinct.join(pages.select("reply_id"), "reply_id", "left_semi")
 
 
 def unpack(replies: DataFrame, *carried: str) -> DataFrame:

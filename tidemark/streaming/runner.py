@@ -100,7 +100,7 @@ def replay(
     the job's inbox one at a time; the job stops after each and resumes from its checkpoint.
     """
     inbox, waiting = job.folder / "inbox", job.folder.unique_child("waiting")
-    dealt = rows.withColumn("instalment", F.pmod(F.hash(row_id), F.lit(instalments)))
+    dealt = rows.withColumn("instalment", F.pmod(F.xxhash64(row_id), F.lit(instalments)))
     dealt.write.mode("append").partitionBy("instalment").parquet(waiting.path)
 
     arrived = inbox.unique_child("replay")

@@ -87,7 +87,9 @@ class OwnerMappingSync(MicroBatchJob):
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(keyed(project(rows, ALL_ENTITIES)).select(*self.states.columns)) as records:
+        typed = ["record_id", "owner_id", "owner_name", "full_name", "email"]
+        records = keyed(project(rows, ALL_ENTITIES, typed)).select(*self.states.columns)
+        with cached(records):
             _keep_last_arrivals(self.states, records)
         states = self.states.read()
         self.mapping.replace(map_owners(states, of_entity(states, USERS)))
