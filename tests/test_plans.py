@@ -6,9 +6,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 from tidemark.entities import CONTACTS
-from tidemark.operators.merge import upsert
+from tidemark.operators.merge import upsert, without_keys
 from tidemark.plans.deals import top_deals_per_owner
 from tidemark.plans.history import snapshot_as_of
 from tidemark.plans.owners import owner_mapping
@@ -18,10 +18,14 @@ from tidemark.sources.deliveries import FeedSource
 from tidemark.sources.inputs import Inputs
 
 
-def read_columns(frame) -> set[str]:
+def formatted_plan(frame) -> str:
     execution = frame._jdf.queryExecution()
-    formatted = frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
-    return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", formatted))))
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+
+
+def read_columns(frame) -> set[str]:
+    schemas = re.findall(r"ReadSchema: (.*)", formatted_plan(frame))
+    return set(re.findall(r"(\w+):", " ".join(schemas)))
 
 
 def test_projection_parses_each_feed_once_in_the_jvm_and_does_not_shuffle(spark, awkward_dir):
@@ -56,3 +60,15 @@ def test_conditions_on_run_and_fetch_time_reach_the_scan(spark, awkward_dir):
 def test_a_small_upsert_does_not_shuffle_a_large_table(spark):
     plan = plan_of(upsert(spark.range(10**10), spark.range(10), ["id"]))
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_keys_too_many_to_broadcast_still_spare_most_of_the_table_its_shuffle(spark, as_if_large):
+    target = spark.range(20_000).select(F.nullif("id", F.lit(1)).alias("key"), "id")
+    keys = spark.range(0, 30_000, 20).select(F.col("id").cast("int").alias("key"))
+
+    kept = without_keys(target, keys)
+    assert rows_of(kept, "key", "id") == rows_of(target.join(keys, "key", "left_anti"), "key", "id")
+
+    kept.collect()
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", formatted_plan(kept))
+    assert 0 < max(map(float, shuffled)) < 3_000

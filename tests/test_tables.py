@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tests.support import NOON, feed_rows, plan_of, record, rows_of, stored_row, write_tables
 from tidemark.entities import CONTACTS, USERS
 from tidemark.folders import shared_folder
-from tidemark.operators.merge import without_keys
 from tidemark.operators.staging import (
     collect_control_rows,
     control_table,
@@ -85,7 +84,7 @@ def test_a_bucketed_table_is_not_shuffled_to_merge(spark, folder, as_if_large):
         table.upsert(numbers(50 * value, value))
 
     assert rows_of(table.read().groupBy("value").count()) == [(0, 50), (1, 50), (2, 100)]
-    plan = plan_of(without_keys(table.read(), numbers(0, 0).select("key")))
+    plan = plan_of(table.read().join(numbers(0, 0), "key", "left_anti"))
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.staging import is_small, stage_if_large
 
+# The largest bitmap of keys that is broadcast, in 64-bit words (32 MB), and the number of keys up
+# to which it still clears three rows in four.
+MAX_SIEVE_WORDS = 2**22
+MAX_SIEVED_KEYS = 16 * MAX_SIEVE_WORDS
+
+# Sieving reads the target twice, which only pays while most of it is untouched.
+MAX_SIEVED_SHARE = 0.2
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null."""
@@ -29,14 +37,34 @@ def latest(rows: DataFrame, keys: Sequence[str], order: str | Column, *totals: C
 
 
 def without_keys(target: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of the target that match no row of ``keys``.
+    """The rows of the target that match no row of ``keys``, shuffling as few of them as possible.
 
-    Keys that are few enough to broadcast spare the target its shuffle. Spark has to know that
-    before it starts, so keys of doubtful size are staged when there is much to be saved.
+    Keys that are small enough are broadcast. Spark has to know that before it starts, so keys of
+    doubtful size are staged. If they are too many, yet few beside the target, a bitmap of bounded
+    size lets most rows pass, and only the rest is shuffled.
     """
-    if not is_small(target):
-        keys = stage_if_large(keys)
-    return target.join(keys, keys.columns, "left_anti")
+    names = keys.columns
+    if is_small(target) or is_small(keys := stage_if_large(keys)):
+        return target.join(keys, names, "left_anti")
+    count = keys.count()
+    if count > min(MAX_SIEVED_KEYS, MAX_SIEVED_SHARE * target.count()):
+        return target.join(keys, names, "left_anti")
+
+    cleared, suspects = _sieve(target, keys, words=min(count // 4 + 1, MAX_SIEVE_WORDS))
+    return stack([suspects.join(keys, names, "left_anti"), cleared])
+
+
+def _sieve(target: DataFrame, keys: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
+    """Split the target into rows that certainly match no key, and rows that may."""
+    key_hash = F.xxhash64(*(F.col(n).cast(target.schema[n].dataType) for n in keys.columns))
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(words)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+
+    bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = target.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    cleared, suspects = marked.where(~may_match), marked.where(may_match)
+    return cleared.select(*target.columns), suspects.select(*target.columns)
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -182,7 +182,8 @@ class KeyedTable(SnapshotTable):
         old = self._read_copy(base)
         if _bucket_count(base) != self.buckets:
             old = old.repartition(self.buckets, *self.keys)
-        rows = stack([new.repartition(self.buckets, *self.keys), without_keys(old, outgoing)])
+        kept = old.join(outgoing, self.keys, "left_anti")
+        rows = stack([new.repartition(self.buckets, *self.keys), kept])
         target = _next_folder(self.folder, f"{self.buckets}buckets-{_FULL}")
         with _passing_name(self.spark) as name:
             _writer(rows, target).bucketBy(self.buckets, *self.keys).saveAsTable(name)

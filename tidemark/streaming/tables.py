@@ -41,10 +41,13 @@ def _keep_last_arrivals(table: KeyedTable, rows: DataFrame) -> None:
 class TableSync(MicroBatchJob):
     """Upserts contacts and deals as they arrive, and quarantines rows that cannot be stored.
 
-    ``seeds`` maps table names to the Parquet data that the tables start from.
+    ``seeds`` maps table names to the Parquet data that the tables start from. Large tables take
+    micro-batches into an overlay, and can be given ``buckets``; see :class:`KeyedTable`.
     """
 
-    def __init__(self, folder: Folder, seeds: Mapping[str, Folder] | None = None):
+    def __init__(
+        self, folder: Folder, seeds: Mapping[str, Folder] | None = None, buckets: int | None = None
+    ):
         super().__init__(folder)
         self.quarantine = BatchLog(folder / "quarantine", QUARANTINE_SCHEMA)
         self.tables = {
@@ -53,6 +56,7 @@ class TableSync(MicroBatchJob):
                 f"{entity.schema}, arrival_no bigint",
                 ["record_id"],
                 (seeds or {}).get(entity.table),
+                buckets=buckets,
             )
             for entity in OWNED_ENTITIES
         }
