@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -81,6 +82,13 @@ class Folder:
 class OwnFolder(Folder):
     """A folder that this process made, and may therefore remove."""
 
+    def write(self, name: str, content: bytes) -> Folder:
+        """Put a new, small file into the folder, and return its location."""
+        file_system, location = (self / name)._resolved
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(content)
+        return self / name
+
     def move(self, name: str, destination: Folder) -> None:
         """Move one of the folder's entries into another folder."""
         file_system, source = (self / name)._resolved

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.names import named, unused_name
 from tidemark.operators.staging import is_small
 from tidemark.session import shuffle_partitions
 
@@ -58,9 +60,15 @@ def lookup(
         return rows.join(table, keys, how)
 
     salts = F.when(is_hot, PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name("_salt", rows, table)
+    salted = rows.withColumn(salt, F.pmod(F.hash(*_hashable_columns(rows)), salts))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
+
+
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    """All columns but those with maps or variants, which Spark does not hash."""
+    return [named(name) for name, kind in rows.dtypes if not re.search(r"map<|\bvariant\b", kind)]
 
 
 def with_merge_lane(rows: DataFrame) -> DataFrame:

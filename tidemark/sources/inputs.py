@@ -26,7 +26,7 @@ SCHEMAS = {
     **{entity.table: entity.schema for entity in ALL_ENTITIES},
 }
 
-# Compressed bytes of JSON that are worth a task of their own.
+# Compressed bytes of text that are worth a task of their own.
 _MIN_TASK_BYTES = 256 * 1024
 # A scan does not split files below the first size, and rarely fails to above the second.
 _MIN_SPLIT_BYTES, _MAX_SPLIT_BYTES = 4 * 1024 * 1024, 128 * 1024 * 1024
@@ -52,21 +52,8 @@ class Inputs:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
 
     def to_parse(self, name: str) -> DataFrame:
-        """A table whose JSON is about to be parsed.
-
-        Parsing costs far more than reading. So if a table has too few files or row groups for its
-        scan to occupy the cores, it is spread over them first. A large one is never shuffled.
-        """
-        rows, size = self.table(name), self.location(name).size()
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _MIN_TASK_BYTES)
-        if tasks < 2 or size > cores * _MAX_SPLIT_BYTES:
-            return rows
-        if size > cores * _MIN_SPLIT_BYTES:
-            busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
-            if 4 * busy_tasks >= 3 * cores:
-                return rows
-        return rows.repartition(tasks, rows.columns[0])
+        """A table whose JSON is about to be parsed."""
+        return spread_over_cores(self.table(name), self.location(name))
 
     def replies(self) -> DataFrame:
         """The stored replies of the API."""
@@ -105,6 +92,23 @@ class Inputs:
         return derive(payloads, columns) if columns else project(payloads, entities)
 
 
+def spread_over_cores(rows: DataFrame, location: Folder) -> DataFrame:
+    """Prepare a stored table for work that costs far more than reading it.
+
+    If it has too few files or row groups for its scan to occupy the cores, it is spread over them
+    by its first column. A large one is never shuffled.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, location.size()
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    if tasks < 2 or size > cores * _MAX_SPLIT_BYTES:
+        return rows
+    if size > cores * _MIN_SPLIT_BYTES:
+        busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+        if 4 * busy_tasks >= 3 * cores:
+            return rows
+    return rows.repartition(tasks, rows.columns[0])
+
+
 def label(rows: DataFrame, entity: Entity) -> DataFrame:
     """Put the entity's name in front of each row."""
     return rows.select(F.lit(entity.name).alias("entity_name"), "*")
