@@ -1,0 +1,12 @@
+"""The results of some corpus jobs, stated a second time in DuckDB SQL for the tests."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def corpus_sql(job: Callable) -> str | None:
+    """The statement in the ``sql`` folder beside the job's code; None if there is none."""
+    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return statement.read_text("utf-8") if statement.is_file() else None
