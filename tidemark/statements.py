@@ -6,8 +6,10 @@ share no logic with the jobs and pay no heed to scale, so the tests use them as
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 # These jobs cut payloads out of pages. The two engines agree on their JSON value, not on spelling.
 RESPELT_PAYLOADS = frozenset(
@@ -23,10 +25,16 @@ RESPELT_PAYLOADS = frozenset(
 )
 
 
+def own_sql(job: Callable) -> str | None:
+    """The statement beside the job's code, as it is written; None if there is none."""
+    statement = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+    return statement.read_text("utf-8") if statement.is_file() else None
+
+
 def job_sql(job: Callable) -> str | None:
-    """One query over the input tables that gives the job's result; None if there is none."""
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return with_definitions(statement.read_text("utf-8")) if statement.is_file() else None
+    """One query over the CRM tables that gives the job's result; None if there is none."""
+    statement = own_sql(job)
+    return statement and with_definitions(statement)
 
 
 def with_definitions(query: str) -> str:
