@@ -44,12 +44,11 @@ def test_ids_equal_those_of_the_tokenizers_library(encoder, tokenizer, texts):
     assert encoded == [ids_of(tokenizer, text) for text in texts]
 
 
-def test_every_character_is_classed_as_the_tokenizers_library_does(tokenizer):
-    codes = [*range(0xD800), *range(0xE000, 0x34000)]
-    for start in range(0, len(codes), 1000):
-        text = "".join(f"a{chr(code)}1{chr(code)}!" for code in codes[start : start + 1000])
-        expected = [span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        assert [match.span() for match in bpe.WORD.finditer(text)] == expected, hex(codes[start])
+def test_every_character_is_classed_as_the_tokenizers_library_does(encoder, tokenizer):
+    texts = [f"a{chr(code)}1{chr(code)}!" for code in (*range(0xD800), *range(0xE000, 0x34000))]
+    for text, words in zip(texts, encoder.split(pa.array(texts))):
+        spans = (span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        assert words == [text[start:end] for start, end in spans]
 
 
 def test_odd_documents_make_the_round_trip(spark, vocabulary, tokenizer):

@@ -131,13 +131,17 @@ class TrieEncoder:
         self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
         self._known = dict(self._added)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
+    def split(self, texts: pa.Array) -> list[list[str]]:
+        """The words and added tokens of each text."""
         unsettled = pc.match_substring_regex(texts, _UNSETTLED).to_pylist()
-        split = [
+        return [
             self._words(text, _split_unsettled if is_unsettled else WORD.findall)
             for text, is_unsettled in zip(texts.to_pylist(), unsettled)
         ]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text."""
+        split = self.split(texts)
         if len(self._known) > _REMEMBERED_WORDS:
             self._known = dict(self._added)
         known = self._known
