@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.statements import corpus_sql
 from tidemark.operators.staging import control_table
+from tidemark.statements import own_sql
 
 TABLES = ("documents", "benchmark", "labels", "pages", "embeddings", "conversations")
 
@@ -70,4 +70,4 @@ def expected_by_sql(data_dir: str, job: Callable) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.sql(corpus_sql(job)).to_arrow_table()
+        return connection.sql(own_sql(job)).to_arrow_table()

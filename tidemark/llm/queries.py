@@ -7,9 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe
-from tidemark.llm.corpus import read_documents, read_table
+from tidemark.folders import output_folder
+from tidemark.llm import bpe, pii, toxicity, warc
+from tidemark.llm.corpus import held_out, read_documents, read_table
 from tidemark.llm.decontamination import find_contamination
+from tidemark.llm.language import fit_languages, identify_languages
+from tidemark.llm.pii_examples import example_table
+from tidemark.llm.search import quantised, top_matches
 from tidemark.llm.sharding import assign_shards
 from tidemark.llm.simhash import near_duplicates
 from tidemark.operators.staging import stage
@@ -78,3 +82,63 @@ def token_round_trip(
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that has not seen the held-out ones."""
+    docs = read_documents(spark, data_dir)
+    predicted = identify_languages(docs, fit_languages(docs.where(~held_out())))
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, by a model that has not seen the held-out labels."""
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~held_out())))
+    predicted = (scored.score >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and digest of pattern matches, and its ``spans``, tagged ones too."""
+    tagger = pii.fit_tagger(example_table(spark))
+    found = pii.find_personal_data(read_documents(spark, data_dir), tagger)
+    kinds = F.lit(list(dict.fromkeys([*pii.PATTERNS, *tagger.kinds])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("matched", lambda span: span.kind == kind)).cast("long")
+
+    def entry(span: Column) -> Column:
+        text = F.concat_ws(":", span.kind, span.start, span.end)
+        return F.struct(F.array_position(kinds, span.kind), span.start, text.alias("text"))
+
+    def listed(spans: Column) -> Column:
+        return F.sort_array(F.transform(spans, entry)).text
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.PATTERNS),
+        _list_digest(listed(found.matched)).alias("base_sha256"),
+        F.array_join(listed(F.concat("matched", "tagged")), ",").alias("spans"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the pages as WARC files, and report each page as it is read back from them."""
+    folder = output_folder(spark, out_dir)
+    warc.write_warc(warc.page_records(read_table(spark, data_dir, "pages")), folder)
+    pages = warc.read_pages(
+        spark,
+        folder.uri(),
+        payload_bytes=F.length("payload").cast("long"),
+        payload_digest=F.sha2("payload", 256),
+    )
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 5, query_step: int = 50
+) -> DataFrame:
+    """The best matches among all embeddings for those whose id is a multiple of ``query_step``."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", quantised("embedding"))
+    return top_matches(vectors.where(vectors.vec_id % query_step == 0), vectors, k)

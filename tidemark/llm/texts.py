@@ -50,6 +50,13 @@ def struct_array(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts, without a copy, and the offsets of the texts."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def code_points(texts: pa.Array, before: str, after: str) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the texts, each between two paddings, and the offsets of the texts."""
     padded = [f"{before}{text}{after}" for text in texts.to_pylist()]
