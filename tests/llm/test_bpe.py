@@ -15,7 +15,7 @@ from tidemark.llm import bpe
 from tidemark.llm.queries import TOKENIZER_FILE, default_vocabulary, token_round_trip
 from tidemark.operators.staging import control_table
 
-PIECES = ["a", "aa", "the", " ", "\n", "'s", "'", "0", "=", "-", "é", "😀", "<|endoftext|>", "<|"]
+PIECES = [*"aZ \n\xa0\x1c'0=-é😀", "aa", "the", "'s", "'ll", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,11 @@ def test_every_character_is_classed_as_the_tokenizers_library_does(encoder, toke
         assert words == [text[start:end] for start, end in spans]
 
 
+def test_shared_prefixes_are_in_the_trie_once():
+    trie = bpe.Trie.of(pa.array(["then", "a", "the", "they", "the"]))
+    assert list(zip(trie.forks, trie.branches)) == [(0, b"a"), (0, b"the"), (3, b"n"), (3, b"y")]
+
+
 def test_odd_documents_make_the_round_trip(spark, vocabulary, tokenizer):
     docs = documents(spark, odd_documents())
     result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)

@@ -11,11 +11,9 @@ from __future__ import annotations
 
 import json
 import math
-from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
-from itertools import chain
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tidemark.llm.texts import offsets_of
+from tidemark.llm.texts import offsets_of, ranges, utf8_bytes
 from tidemark.llm.workers import prepare_workers, text_udf
 
 # How byte-level tokenizers split a text into words.
@@ -33,10 +31,11 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # Characters so new that engines disagree on whether they are letters, by their Unicode version.
 _UNSETTLED = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
 
-_TRIE_BYTES = 2 << 20
-_REMEMBERED_WORDS = 1 << 18
-_REMEMBERED_STEPS = 1 << 17
-_WORD_END = -1
+_TRIE_BYTES = 8 << 20
+_REMEMBERED_PIECES = 400_000
+_REMEMBERED_VERDICTS = 1_000_000
+_START = -1
+_IDS = pa.list_(pa.int32())
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -121,110 +120,181 @@ def _require_plain_byte_level(spec: dict) -> None:
         raise ValueError("Only byte-level BPE without normalisation or affixes is supported")
 
 
+class _Memo(dict):
+    """A table that works out what it lacks."""
+
+    __slots__ = ("compute",)
+
+    def __init__(self, compute: Callable) -> None:
+        self.compute = compute
+
+    def __missing__(self, key):
+        value = self[key] = self.compute(key)
+        return value
+
+
+@dataclass(frozen=True)
+class Trie:
+    """Distinct words as a trie, stored in depth-first order.
+
+    Words are inserted in sorted order. Each leaves the path of the word before at depth ``forks``,
+    and adds a node for every byte of its ``branches``.
+    """
+
+    words: pa.Array
+    forks: list[int]
+    branches: list[bytes]
+
+    @classmethod
+    def of(cls, words: pa.Array) -> Trie:
+        """Insert non-empty words."""
+        words = words.unique().sort()
+        data, offsets = utf8_bytes(words)
+        lengths = np.diff(offsets)
+        depths = ranges(np.zeros_like(lengths), lengths)
+        previous = np.repeat(np.append(0, lengths)[:-1], lengths)
+        is_new = (depths >= previous) | (data != data[np.arange(len(data)) - previous])
+        forks = np.minimum.reduceat(np.where(is_new, depths, len(data)), offsets[:-1]).tolist()
+        spellings = words.cast(pa.binary()).to_pylist()
+        return cls(words, forks, [word[fork:] for word, fork in zip(spellings, forks)])
+
+
 class TrieEncoder:
     """Encodes texts. What it remembers between calls is bounded and never changes a result."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        self._added = {text: array("i", [n]).tobytes() for text, n in vocabulary.added.items()}
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
-        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
-        self._known = dict(self._added)
+        self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._verdicts = 0
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text."""
+        pieces = self._cut(texts)
+        coded = pa.concat_arrays([pieces.values, self._pieces]).dictionary_encode()
+        used, remembered = np.split(coded.indices.to_numpy(), [len(pieces.values)])
+        places = np.full(len(coded.dictionary), -1)
+        places[remembered] = np.arange(len(remembered))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(remembered) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_pieces(coded.dictionary.take(new))])
+        ids = ids.take(places)
+        self._pieces, self._ids = coded.dictionary[:_REMEMBERED_PIECES], ids[:_REMEMBERED_PIECES]
+        return _joined(ids.take(used), pieces.offsets)
 
     def split(self, texts: pa.Array) -> list[list[str]]:
         """The words and added tokens of each text."""
-        unsettled = pc.match_substring_regex(texts, _UNSETTLED).to_pylist()
+        careful = pc.or_(pc.match_substring_regex(texts, _UNSETTLED), self._has_added(texts))
         return [
-            self._words(text, _split_unsettled if is_unsettled else WORD.findall)
-            for text, is_unsettled in zip(texts.to_pylist(), unsettled)
+            self._split_carefully(text) if needs_care else WORD.findall(text)
+            for text, needs_care in zip(texts.to_pylist(), careful.to_pylist())
         ]
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
-        split = self.split(texts)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known = dict(self._added)
-        known = self._known
-        known.update(self._walk(_trie(set(chain.from_iterable(split)).difference(known))))
-        packed = [b"".join(map(known.__getitem__, words)) for words in split]
-        offsets = pa.array(offsets_of(list(map(len, packed))) // 4, pa.int32())
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-
-    def _words(self, text: str, split: Callable[[str], list[str]]) -> list[str]:
-        if not any(token in text for token in self._added):
-            return split(text)
-        parts = self._added_pattern.split(text)
-        return [word for part in parts for word in ([part] if part in self._added else split(part))]
-
-    def _walk(self, trie: dict) -> Iterator[tuple[str, bytes]]:
-        """Each word of the trie with its packed ids.
-
-        ``path`` holds the state of every prefix down to the current node: its last token, the
-        state in which that token began, and its longest ending that can still grow into a token.
+    def _split_carefully(self, text: str) -> list[str]:
+        """Split around added tokens, and by the Unicode tables of the tokenizer's own library."""
+        splitter, words = ByteLevel(add_prefix_space=False), []
+        for part in self._added.split(text):
+            if part in self._vocabulary.added:
+                words.append(part)
+            else:
+                words += (part[start:end] for _, (start, end) in splitter.pre_tokenize_str(part))
+        return words
+
+    def _has_added(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for token in self._vocabulary.added:
+            found |= np.asarray(pc.match_substring(texts, token))
+        return found
+
+    def _cut(self, texts: pa.Array) -> pa.ListArray:
+        """Cut texts where two ASCII bytes prove that a word ends, so that most pieces repeat."""
+        data, offsets = utf8_bytes(texts)
+        is_letter, is_visible = (data | 0x20) - ord("a") < 26, data - ord("!") < 94
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+        cuts[:-2] |= (data[:-1] == ord(" ")) & is_visible[1:]
+        cuts[:-1] &= np.repeat(~self._has_added(texts), np.diff(offsets))
+        cuts[offsets] = True
+        starts = np.flatnonzero(cuts).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
+        return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), pieces)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        words = pa.array(self.split(pieces), pa.list_(pa.string()))
+        added = pa.array(self._vocabulary.added, pa.string())
+        added_ids = pa.array([[token] for token in self._vocabulary.added.values()], _IDS)
+        trie = Trie.of(words.values.filter(pc.invert(pc.is_in(words.values, added))))
+        places = pc.index_in(words.values, pa.concat_arrays([trie.words, added]))
+        return _joined(pa.concat_arrays([self._walk(trie), added_ids]).take(places), words.offsets)
+
+    def _walk(self, trie: Trie) -> pa.ListArray:
+        """The ids of each word of the trie.
+
+        For every depth down to the current node, ``last`` holds the last token of that prefix, and
+        ``steps`` what each next byte leads to: the further steps, and the tokens that end there.
         """
-        extend, stay_apart = self._extend, self._stay_apart
-        path = [(None, None, b"")]
-        pending = [(1, byte, child) for byte, child in trie.items()]
-        while pending:
-            depth, byte, node = pending.pop()
-            del path[depth:]
-            ending, candidates = extend(path[-1][2], byte)
-            for token, length in candidates:
-                before = path[-length]
-                if length == depth or stay_apart(before[0], token):
-                    break
-            path.append((token, before, ending))
-            for byte, child in node.items():
-                if byte == _WORD_END:
-                    yield child, _ids_up_to(path[-1])
-                else:
-                    pending.append((depth + 1, byte, child))
+        height = 1 + max(trie.forks, default=0) + max(map(len, trie.branches), default=0)
+        last, steps = [_START] * height, [self._first_steps] * height
+        sizes, backwards, ends = self._sizes, [], []
+        for depth, branch in zip(trie.forks, trie.branches):
+            step = steps[depth]
+            for byte in branch:
+                depth += 1
+                step, candidates = step[byte]
+                for token, size, may_follow in candidates:
+                    if may_follow[last[depth - size]]:
+                        break
+                last[depth], steps[depth] = token, step
+            while depth:
+                backwards.append(token := last[depth])
+                depth -= sizes[token]
+            ends.append(len(backwards))
+        offsets = len(backwards) - np.array([0, *ends])[::-1]
+        return pa.ListArray.from_arrays(offsets, np.array(backwards, np.int32)[::-1])[::-1]
 
     @cached_property
-    def _stay_apart(self) -> Callable[[int, int], bool]:
-        return lru_cache(_REMEMBERED_STEPS)(self._vocabulary.stay_apart)
+    def _sizes(self) -> list[int]:
+        spellings = self._vocabulary.spellings
+        return [len(spellings.get(token, b"")) for token in range(max(spellings) + 1)]
 
     @cached_property
-    def _extend(self) -> Callable[[bytes, int], tuple]:
-        """Maps an ending and a byte to the next ending and the tokens that end there."""
-        spellings = self._vocabulary.spellings
-        tokens = {spellings[n]: (n, len(spellings[n])) for n in self._vocabulary.origins}
+    def _may_follow(self) -> _Memo:
+        """For a token and the one before it, whether they stay apart."""
+
+        def verdict(token: int, before: int) -> bool:
+            self._verdicts += 1
+            if self._verdicts % _REMEMBERED_VERDICTS == 0:
+                for table in self._may_follow.values():
+                    table.clear()
+            return before == _START or self._vocabulary.stay_apart(before, token)
+
+        return _Memo(lambda token: _Memo(partial(verdict, token)))
+
+    @cached_property
+    def _first_steps(self) -> _Memo:
+        """The root of an automaton whose state is the longest ending that can grow into a token."""
+        tokens = {self._vocabulary.spellings[token]: token for token in self._vocabulary.origins}
         beginnings = {text[: n + 1] for text in tokens for n in range(len(text))}
 
-        @lru_cache(_REMEMBERED_STEPS)
-        def extend(ending: bytes, byte: int) -> tuple:
+        def advance(ending: bytes, byte: int) -> tuple:
             ending += bytes([byte])
             while ending not in beginnings:
                 ending = ending[1:]
-            suffixes = (ending[n:] for n in range(len(ending)))
-            return ending, tuple(tokens[suffix] for suffix in suffixes if suffix in tokens)
-
-        return extend
-
-
-def _split_unsettled(text: str) -> list[str]:
-    """Split by the Unicode tables that the tokenizer's own users get, which is slower."""
-    words = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
-    return [text[start:end] for _, (start, end) in words]
+            return states[ending]
 
+        def state(ending: bytes) -> tuple:
+            found = [tokens[ending[n:]] for n in range(len(ending)) if ending[n:] in tokens]
+            candidates = tuple((n, self._sizes[n], self._may_follow[n]) for n in found)
+            return _Memo(partial(advance, ending)), candidates
 
-def _trie(words: Iterable[str]) -> dict:
-    root: dict = {}
-    for word in words:
-        node = root
-        for byte in word.encode():
-            node = node.get(byte) or node.setdefault(byte, {})
-        node[_WORD_END] = word
-    return root
+        states = _Memo(state)
+        return states[b""][0]
 
 
-def _ids_up_to(state: tuple) -> bytes:
-    ids = array("i")
-    while state[1]:
-        ids.append(state[0])
-        state = state[1]
-    ids.reverse()
-    return ids.tobytes()
+def _joined(lists: pa.ListArray, offsets: pa.Array) -> pa.ListArray:
+    """The lists between consecutive offsets, each made one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -237,7 +307,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ids = text_udf(
         docs.sparkSession, lambda texts: encoder.value.encode(texts), "array<int>", _TRIE_BYTES
     )
-    return docs.withColumn("token_ids", ids("text"))
+    # Otherwise Spark encodes once more for every further Python function that reads the ids.
+    return docs.withColumn("token_ids", ids.asNondeterministic()("text"))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
