@@ -36,8 +36,10 @@ MAX_EXAMPLES = 40_000
 MAX_TERMS = 10_000
 LEARNED_LEXICONS = 6
 LEXICON_PASSES = 3
-# The share of toxic documents among those with a word, from which it joins a lexicon.
-LEXICON_PRECISION = 0.9
+# The shares of toxic documents among those with a term, from which it is a feature or in a lexicon.
+FEATURE_PRECISION, LEXICON_PRECISION = 0.5, 0.9
+# No soft label is lower. Certainty about silent texts would let the bias outweigh a single insult.
+LEAST_LABEL = 0.01
 # The log-likelihood ratio from which a term counts as telling. Chance gives it once in 160,000.
 MIN_EVIDENCE = 12.0
 OPTIMISER = Ftrl(
@@ -97,7 +99,7 @@ def fit_toxicity(
         chosen = votes.drop("doc_id").distinct().orderBy("order").limit(max_examples)
         chosen = chosen.select("order", posterior("votes").alias("toxic"))
         examples = _examples(docs.select("text", _text_hash()).join(F.broadcast(chosen), "order"))
-        terms = panel.terms | set(_telling_terms(examples, max_terms))
+        terms = panel.terms | set(_telling_terms(examples, max_terms, FEATURE_PRECISION))
         vocabulary = pa.array(sorted(terms), pa.string())
         weights = _fit_classifier(examples, vocabulary)
     return ToxicityModel(panel, label_model, accuracies, vocabulary, weights)
@@ -155,7 +157,7 @@ def _examples(sample: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(firsts), "order", "left_semi").drop("signatures")
 
 
-def _telling_terms(examples: DataFrame, limit: int, min_share: float = 0.0) -> list[str]:
+def _telling_terms(examples: DataFrame, limit: int, min_share: float) -> list[str]:
     """The terms whose share of toxic texts is least explained by chance, strongest first."""
     size = F.size("terms")
     usual = examples.agg(F.try_divide(F.sum(size * examples.toxic), F.sum(size))).first()[0]
@@ -200,6 +202,7 @@ def _fit_classifier(examples: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     def features(lists: pa.Array) -> pa.Array:
         return presence_in_lists(lists, vocabulary).to_arrow()
 
-    target = F.array(1 - examples.toxic, examples.toxic).alias("target")
+    label = F.greatest("toxic", F.lit(LEAST_LABEL))
+    target = F.array(1 - label, label).alias("target")
     rows = stage(examples.select("order", features("terms").alias("features"), target))
     return OPTIMISER.fit(rows, len(vocabulary), classes=2)
