@@ -19,6 +19,8 @@ UNREADABLE = [
     *(None, "", " ", "null", "7", '"x"', '[{"id": 1}]', '{"id": 1', '{"id": 1,}', "{'id': 1}"),
     *('{"id": NaN}', '{"id": 01}', '{"id": 1, "x": "\\q"}', '{"id": "a\tb"}'),
     *('{"id": 1} x', '{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', '{"id": 1}]}'),
+    *('{"id":"a"},null]} junk', '{"id":"a"}],"items":[{"id":"b"}', '{-0: 1}', '{"id": -01}'),
+    '{"id":"a"}],"items":[null,{"id":"b"}',
 ]
 
 NAMES = st.text('ab~/.`" :,<é', max_size=3)
@@ -45,7 +47,9 @@ def test_text_is_a_string_or_an_integer(spark):
         "-12": "-12",
         "9999999999999999999": "9999999999999999999",
         "7318020000000003780.0": None,
-        "1" + "0" * 37: "1" + "0" * 37,
+        "12345678901234567890.0": None,
+        '":-0,"': ":-0,",
+        **{digits: digits for digits in ("-0", "1" + "0" * 37, "7" * 39, "-" + "7" * 2000)},
         **dict.fromkeys(["1.0", "1.5", "1e2", "true", "null", "[1]", "{}"]),
     }
     texts = evaluate(spark, list(cases), lambda text: J.text(J.read_value(text)))
@@ -66,12 +70,15 @@ def test_equality_ignores_spelling_and_nothing_else(spark):
         ('{"a": [100, 0.00001, 0]}', '{"a": [1e2, 1E-5, -0e0]}'),
         ('{"a": 100000000000000000000}', '{"a": 1e20}'),
         ('{"a": 2}', '{"a": 1, "a": 2}'),
+        ('{"a": -0}', '{"a": 0}'),
     ]
     different = [
         ('{"a": [1, 2]}', '{"a": [2, 1]}'),
         ('{"a": null}', "{}"),
         ('{"a": 1}', '{"a": "1"}'),
         ('{"a": 1}', '{"a": true}'),
+        (f'{{"a": {10**50}}}', f'{{"a": {10**50 + 1}}}'),
+        (f'{{"a": {10**50}}}', f'{{"a": "{10**50}"}}'),
         ('{"a": "1.0,"}', '{"a": "1,"}'),
         ('{"a": 7318020000000003780}', '{"a": 7318020000000003781}'),
         ('{"a": 0.12345678901234567891}', '{"a": 0.12345678901234567892}'),

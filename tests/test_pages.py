@@ -91,6 +91,19 @@ def test_elements_keep_their_exact_value(spark, tmp_path):
     assert [row.source_id for row in rows] == ["7318020000000003780", None, None, None, None]
 
 
+def test_numbers_keep_their_spelling_whatever_else_is_on_the_page(spark, tmp_path):
+    elements = [
+        '{"id":' + "7" * 40 + "}",
+        '{"lat":0.123456789,"tags":["1.5","a\\",","",-0],"text":"[\\"x\\", 1.50]"}',
+        '{"a":1234567890123456789e1,"b":1e-400,"c":1E+400,"d":2.50}',
+        *("1.10", "-0", '"1.10"', '""', "true"),
+    ]
+    body = '{"data": [\n  ' + " ,\n  ".join(elements) + "\n]}"
+    scanned = scan_record_pages(spark, write_tables(tmp_path, api_pages=[reply(1, body)]))
+    assert rows_of(scanned, "pos", "payload_json") == list(enumerate(elements))
+    assert rows_of(scanned.dropna(subset="source_id"), "source_id") == [("7" * 40,)]
+
+
 def test_raw_page_files_are_a_source(spark, tmp_path):
     bodies = {
         "run=1/extract=1/page-1.json": page([record("a")], more=True).replace(", ", ",\n"),

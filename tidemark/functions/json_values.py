@@ -1,13 +1,16 @@
 """Strict access to schemaless JSON.
 
 Fields are read as variants, which remember their JSON type. That keeps ``1.5`` apart from
-``"1.5"``, ``{}`` from ``{"x": 1}``, and an object from a string that holds one. Numbers are exact
-up to 38 digits; longer ones and those with an exponent are read as doubles.
+``"1.5"``, ``{}`` from ``{"x": 1}``, and an object from a string that holds one.
+
+A variant cannot give ``-0`` or a very long integer back as it was written. Such integers are read
+as tagged strings, which the functions here take for the numbers that they are. Other numbers are
+exact up to 38 digits; longer ones and those with an exponent compare as doubles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +24,13 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# How a variant reports an integer beyond 64 bits, and equally one that was written with ".0".
-_WHOLE_DECIMAL = r"\ADECIMAL\(\d+,0\)"
+# Starts the strings that stand in for other tokens while Spark's parser has a text.
+_TAG = "tidemark_token_5f0c9b7e41d2_"
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_VALUE_ENDS = r"(?=\s*+(?:[,\]}]|\z))"
+_FRAGILE_INTEGER = rf"(?:-0|-?[1-9]\d{{18,}}+){_VALUE_ENDS}"
+_FRAGILE_NUMBER = rf"(?:{_FRAGILE_INTEGER}|-?\d++[.eE][-+\deE]++)"
 
 _PATH_ESCAPES = (("~", "~0"), ("/", "~1"))
 
@@ -45,18 +53,40 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.array(parsed)).withColumn(name, F.explode_outer(name))
 
 
-def _parse(text: Column, data_type: str) -> Column:
-    """The one JSON value that makes up a whole text, or null.
+def _next_token(wanted: str) -> str:
+    """A pattern for all up to the next such token outside of strings, and for that token."""
+    other = rf'[^-"\d]++|"{_STRING_CONTENT}"|(?!{wanted})[-+.\deE]++'
+    return rf"\G((?:{other})*+)({wanted})"
+
+
+def _with_tagged_integers(text: Column) -> Column:
+    tagged = F.regexp_replace(text, _next_token(_FRAGILE_INTEGER), f'$1"{_TAG}$2"')
+    # The quick search only spares most texts the slower pass, which would leave them as they are.
+    return F.when(text.rlike(rf"[:,\[]\s*+{_FRAGILE_INTEGER}"), tagged).otherwise(text)
+
+
+def _parse(text: Column, names: Sequence[str] | None, exact: bool = True) -> Column:
+    """The one JSON value that makes up a whole text, or null. With names, only those fields.
 
-    Spark's parser stops after the first value and ignores the rest. Embedding the text in an
-    array, ahead of a second element, makes it read to the end.
+    Spark's parser stops after the first value and ignores the rest. So the text is put into an
+    array, between two markers. They hold the text's own hash, so it cannot forge them.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(framed, f"items array<{data_type}>, corrupt string", _STRICT_JSON)
-    return bind(
-        parsed,
-        lambda p: F.when(p["corrupt"].isNull() & (F.size(p["items"]) == 2), F.get(p["items"], 0)),
-    )
+    data_type, name = (fields_type(names), names[0]) if names else ("variant", "marker")
+    marker = F.concat(F.lit(f'{{"{name}":"'), F.xxhash64(text), F.lit('"}'))
+    items = F.concat(marker, F.lit(","), text, F.lit(","), marker)
+    framed = F.concat(F.lit('{"items":['), items, F.lit("]}"))
+
+    def checked(parsed: Column) -> Column:
+        first, value, last = (F.get(parsed["items"], place) for place in range(3))
+        is_whole = parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 3)
+        for found in (first, last):
+            mark = as_type(found[name] if names else member(found, name), "bigint")
+            is_whole &= mark == F.xxhash64(text)
+        return F.when(is_whole, value)
+
+    schema = f"items array<{data_type}>, corrupt string"
+    framed = bind(framed, _with_tagged_integers) if exact else framed
+    return bind(F.from_json(framed, schema, _STRICT_JSON), checked)
 
 
 def fields_type(names: Iterable[str]) -> str:
@@ -66,12 +96,38 @@ def fields_type(names: Iterable[str]) -> str:
 
 def read_fields(text: Column, names: Iterable[str]) -> Column:
     """The named fields of a JSON object as a struct of variants; null unless it is an object."""
-    return _parse(text, fields_type(names))
+    return _parse(text, list(names))
 
 
 def read_value(text: Column) -> Column:
     """Any JSON text as a variant; null if it is invalid."""
-    return _parse(text, "variant")
+    return _parse(text, None)
+
+
+def shape(text: Column) -> Column:
+    """A text that is equal for payloads with the same fields and types at every depth."""
+    return F.schema_of_variant(_parse(text, None, exact=False))
+
+
+def element_texts(valid_object: Column, name: str) -> Column:
+    """The elements of an object's array field as compact JSON texts; null if it has no such array.
+
+    Fields keep their order and numbers their spelling. Spark's parser would round the numbers and
+    drop the quotes of string elements, so both are tagged on their way through it.
+    """
+    numbers = F.regexp_replace(valid_object, _next_token(_FRAGILE_NUMBER), f'$1"{_TAG}$2"')
+    element = rf'\s*+"{_STRING_CONTENT}"\s*+[,\]]'
+    other = rf'[^",\[]++|"{_STRING_CONTENT}"|[,\[](?!{element})'
+    next_element = rf'\G((?:{other})*+[,\[]\s*+")({_STRING_CONTENT}")'
+    tagged = F.regexp_replace(numbers, next_element, f"$1{_TAG}:$2")
+
+    def restored(copied: Column) -> Column:
+        is_scalar = copied.startswith(_TAG)
+        quoted = F.when(is_scalar, F.to_json(copied.cast("variant"))).otherwise(copied)
+        strings = F.replace(quoted, F.lit(f"{_TAG}:"))
+        return F.coalesce(F.regexp_replace(strings, f'"{_TAG}([^"]+)"', "$1"), F.lit("null"))
+
+    return F.transform(F.from_json(tagged, f"`{name}` array<string>")[name], restored)
 
 
 def as_type(value: Column, data_type: str) -> Column:
@@ -117,7 +173,8 @@ def json_type(value: Column) -> Column:
     }
     by_prefix = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
     scalar_or_array = by_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
-    return F.when(is_object(value), "object").otherwise(scalar_or_array)
+    known = F.when(is_object(value), "object").when(_is_tagged(value), "number")
+    return known.otherwise(scalar_or_array)
 
 
 def nested_fields(text: Column) -> Column:
@@ -161,16 +218,27 @@ def path_names(field_path: str) -> list[str]:
     return names
 
 
+def _is_tagged(value: Column) -> Column:
+    return (F.schema_of_variant(value) == "STRING") & as_type(value, "string").startswith(_TAG)
+
+
 def string(value: Column) -> Column:
     """A string's content; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", as_type(value, "string"))
+    content = as_type(value, "string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~content.startswith(_TAG), content)
 
 
 def text(value: Column) -> Column:
-    """A string's content or an integer's digits; null for anything else."""
-    kind = F.schema_of_variant(value)
-    is_long_integer = kind.rlike(_WHOLE_DECIMAL) & as_type(value, "bigint").isNull()
-    return F.when(kind.isin("STRING", "BIGINT") | is_long_integer, as_type(value, "string"))
+    """A string's content or an integer as it was written; null for anything else."""
+    content = F.replace(as_type(value, "string"), F.lit(_TAG))
+    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), content)
+
+
+def number(value: Column, data_type: str) -> Column:
+    """A number converted to a Spark type; null if it does not fit, and for anything else."""
+    is_plain = F.substring(F.schema_of_variant(value), 1, 3).isin("BIG", "DEC", "DOU")
+    plain = F.when(is_plain, as_type(value, data_type))
+    return plain.when(_is_tagged(value), text(value).try_cast(data_type))
 
 
 def boolean(value: Column) -> Column:
@@ -209,7 +277,8 @@ def canonical(value: Column) -> Column:
         respelt = F.array_join(F.transform(tokens, spell_out), "")
         return F.when(rendered.rlike(_RENDERED_DOUBLE), respelt).otherwise(rendered)
 
-    return bind(F.to_json(value), without_exponents)
+    untagged = F.regexp_replace(F.to_json(value), rf'"{_TAG}(?:-(?=0))?([-\d]+)"', "$1")
+    return bind(untagged, without_exponents)
 
 
 def equal_values(left: Column, right: Column) -> Column:

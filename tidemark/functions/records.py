@@ -99,8 +99,8 @@ def is_won(deal_stage: Column) -> Column:
 def amount(record: Column) -> Column:
     """A deal's amount in whole cents; null unless it is a JSON number of plausible size."""
     value = record["Amount"]
-    plausible = F.abs(J.as_type(value, "decimal(38,25)")) < F.lit(AMOUNT_LIMIT).cast("decimal(13)")
-    return F.when((J.json_type(value) == "number") & plausible, J.as_type(value, "decimal(18,2)"))
+    plausible = F.abs(J.number(value, "decimal(38,25)")) < F.lit(AMOUNT_LIMIT).cast("decimal(13)")
+    return F.when(plausible, J.number(value, "decimal(18,2)"))
 
 
 def seats(record: Column) -> Column:

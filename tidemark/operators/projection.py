@@ -67,17 +67,14 @@ def _derived(name: str) -> Column:
     return _RULES[name].derive(F.col("record")).alias(name)
 
 
-def derive(rows: DataFrame, columns: Sequence[str], parsed: str | None = None) -> DataFrame:
+def derive(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the named columns and ``is_readable`` to rows with a ``payload_json``; none is dropped.
 
     Each payload is parsed once, only for the fields that the columns need, and each column is
-    computed once. ``parsed`` names a variant column that holds the payload already.
+    computed once.
     """
     fields = [field for name in columns for field in _RULES[name].fields]
-    if parsed:
-        records = J.with_parsed(rows, "record", J.as_type(F.col(parsed), J.fields_type(fields)))
-    else:
-        records = R.with_record(rows, fields)
+    records = R.with_record(rows, fields)
     values = F.struct(F.col("record").isNotNull().alias("is_readable"), *map(_derived, columns))
     return J.with_parsed(records, "record", values).select(*rows.columns, "record.*")
 
@@ -88,10 +85,7 @@ def typed_columns(entities: Sequence[Entity]) -> list[str]:
 
 
 def project(
-    rows: DataFrame,
-    entities: Sequence[Entity],
-    columns: Sequence[str] | None = None,
-    parsed: str | None = None,
+    rows: DataFrame, entities: Sequence[Entity], columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Derive the typed columns of the entities' tables, or the named ones among them.
 
@@ -105,7 +99,7 @@ def project(
         for name, names in holders.items()
         if len(names) < len(entities)
     }
-    return derive(rows, columns, parsed).withColumns(masked)
+    return derive(rows, columns).withColumns(masked)
 
 
 def keyed(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def distinct_shapes(rows: DataFrame, *keys: str) -> DataFrame:
     Payloads have the same shape if they have the same fields with the same types at every depth.
     There are few shapes, so whatever depends only on them is worked out on very few rows.
     """
-    shape = F.schema_of_variant(J.read_value(F.col("payload_json")))
+    shape = J.shape(F.col("payload_json"))
     # Shapes differ late in a long text. Leading with their hash makes sorting them cheap.
     return (
         J.with_parsed(rows, "shape", shape)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.entities import ALL_ENTITIES, BATCH_KEY, USERS
 from tidemark.folders import Folder, output_folder
 from tidemark.functions import json_values as J
+from tidemark.functions.records import with_record
 from tidemark.operators.projection import project
 from tidemark.operators.sequences import Sequences, sum_before
 from tidemark.operators.skew import lookup
@@ -36,14 +37,14 @@ def scan_record_pages(
 ) -> DataFrame:
     """Unpack the complete extracts of every module into one row per record, in page order."""
     records = _scan(Inputs(spark, data_dir).replies(), output_folder(spark, out_dir))
-    source_id = J.text(J.member(F.col("element"), "id"))
-    return records.select(*PAGE_KEY, "pos", source_id.alias("source_id"), "payload_json")
+    source_id = J.text(F.col("record.id")).alias("source_id")
+    return with_record(records, ["id"]).select(*PAGE_KEY, "pos", source_id, "payload_json")
 
 
 def scan_user_pages(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Unpack the complete user lists into typed rows, with no filter on time, status or key."""
     replies = pages.replies_of(Inputs(spark, data_dir).replies(), [USERS])
-    users = project(_scan(replies, output_folder(spark, out_dir)), [USERS], parsed="element")
+    users = project(_scan(replies, output_folder(spark, out_dir)), [USERS])
     return users.select(
         "run_id", "extract_id", "page_no", "pos", *USERS.typed_columns, "payload_json"
     )

@@ -4,8 +4,8 @@ An *extract* is one paged scan of a module. A page may have been asked for sever
 its latest reply counts. Reading goes from page 1 upward until a page ends the extract, which is
 then *complete*, or until a page is missing or unusable, which leaves it *broken*.
 
-Where an extract ends is worked out on a few facts per page, by aggregation alone. The bodies are
-shuffled once, by reply, so no task ever holds a whole extract.
+Where an extract ends is worked out on a few facts per page, by aggregation alone, so no task ever
+holds a whole extract. A body is parsed once for those facts and once for its elements.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tidemark.entities import USERS, Entity
 from tidemark.functions import json_values as J
-from tidemark.operators.merge import latest
+from tidemark.operators.merge import latest, split_by_keys, stack
 from tidemark.operators.skew import lookup
+from tidemark.operators.staging import is_small
 
 REPLY_SCHEMA = (
     "reply_id bigint, run_id bigint, module_api_name string, extract_id bigint, page_no int, "
@@ -28,16 +29,9 @@ REPLY_SCHEMA = (
 EXTRACT_KEY = ["run_id", "module_api_name", "extract_id"]
 PAGE_KEY = [*EXTRACT_KEY, "page_no"]
 
-# The envelopes of record pages and of user pages, with each record as JSON text.
-RECORD_ENVELOPE = "data array<string>, info variant"
-USER_ENVELOPE = "users array<string>, info variant"
-
 OK, NO_CONTENT, NOT_MODIFIED = 200, 204, 304
 COMPLETE = "complete"
 
-# Any decimal number with more digits than a double holds has eight on one side of its point.
-_LONG_DECIMAL = r"\.(?:\d{8}|(?<=\d{8}\.)\d)"
-
 
 def _is_user_page() -> Column:
     return F.col("module_api_name") == USERS.module
@@ -87,9 +81,9 @@ def stop_reason() -> Column:
 
 
 def page_index(replies: DataFrame, count_records: bool = False) -> DataFrame:
-    """One narrow row per page: the reply that counts, its status and the facts of its body."""
+    """One narrow row per page: its ``reply_count``, and the facts of the reply that counts."""
     facts = with_page_facts(replies, count_records).drop("body_text", "fetched_at")
-    return latest(facts, PAGE_KEY, "reply_id")
+    return latest(facts, PAGE_KEY, "reply_id", F.count("*").alias("reply_count"))
 
 
 def extract_verdicts(index: DataFrame) -> DataFrame:
@@ -141,37 +135,32 @@ def released_pages(index: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def replies_for(replies: DataFrame, pages: DataFrame) -> DataFrame:
     """One copy of the reply that counts for each of the pages, with its body."""
-    distinct = replies.dropDuplicates(["reply_id"])
-    return distinct.join(pages.select("reply_id"), "reply_id", "left_semi")
+    wanted = replies.join(pages.select("reply_id"), "reply_id", "left_semi")
+    return wanted.dropDuplicates(["reply_id"])
 
 
 def unpack(replies: DataFrame, *carried: str) -> DataFrame:
-    """One row per array element: ``pos``, ``payload_json`` and the variant ``element``.
-
-    Records keep the field order of the page. Copying them that way passes decimals through
-    doubles, so pages with longer numbers are rendered from the exact variant instead.
-    """
-    body = F.col("body_text")
-    elements = J.bind(J.read_fields(body, ["data", "users"]), _elements)
-    texts = (
-        F.when(body.rlike(_LONG_DECIMAL), None)
-        .when(_is_user_page(), F.from_json(body, USER_ENVELOPE)["users"])
-        .otherwise(F.from_json(body, RECORD_ENVELOPE)["data"])
-    )
-    items = F.arrays_zip(elements.alias("element"), F.coalesce(texts, F.array()).alias("copied"))
-    element, copied = F.col("item.element"), F.col("item.copied")
-    payload = F.coalesce(F.when(J.is_object(element), copied), F.to_json(element))
-    return (
-        J.with_parsed(replies, "items", items)
-        .select(*PAGE_KEY, *carried, F.posexplode("items").alias("pos", "item"))
-        .withColumns({"payload_json": payload, "element": element})
-        .drop("item")
+    """One row per array element of readable pages, with its ``pos`` and ``payload_json``."""
+    users, records = (J.element_texts(F.col("body_text"), name) for name in ("users", "data"))
+    texts = F.when(_is_user_page(), users).otherwise(records)
+    return J.with_parsed(replies, "texts", texts).select(
+        *PAGE_KEY, *carried, F.posexplode("texts").alias("pos", "payload_json")
     )
 
 
 def page_records(replies: DataFrame, index: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """All records of all complete extracts, located by page and ``pos``."""
-    return unpack(replies_for(replies, released_pages(index, verdicts)))
+    """All records of all complete extracts, located by page and ``pos``.
+
+    Nearly every page has one reply and is read. In a large table, only the others are sorted out
+    by a shuffle.
+    """
+    released = released_pages(index, verdicts)
+    if is_small(replies):
+        return unpack(replies_for(replies, released))
+    is_single = F.col("reply_count") == 1
+    others = index.select(*PAGE_KEY).join(released.where(is_single), PAGE_KEY, "left_anti")
+    irregular, regular = split_by_keys(replies.dropna(subset=PAGE_KEY), others)
+    return unpack(stack([regular, replies_for(irregular, released.where(~is_single))]))
 
 
 def arrival_order() -> Column:
