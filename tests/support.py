@@ -64,6 +64,16 @@ def stored_row(key: str, owner_id: str | None = None, created=None, **fields) ->
     return (key, owner_id, None, created, None, json.dumps({"id": key, **fields}), NOON)
 
 
+def timer_runs(count: int) -> list[tuple]:
+    """Rows of ``sync_runs`` for scheduled runs 1, 2 and so on, all started at ``NOON``."""
+    return [(run_id, "timer", NOON, None, None) for run_id in range(1, count + 1)]
+
+
+def at(time_of_day: str) -> datetime:
+    """A time like ``"10:15"`` on the day of ``NOON``."""
+    return datetime.fromisoformat(f"{NOON:%Y-%m-%d}T{time_of_day}")
+
+
 def page(records: Iterable, more: bool = False, array: str = "data") -> str:
     """The body of a reply."""
     return json.dumps({array: list(records), "info": {"more_records": more}})

@@ -202,4 +202,5 @@ def test_exporting_again_replaces_the_export(spark, tmp_path, folder):
 
     assert export("first", datetime(2024, 1, 1), None) == [("2024-01", 1), ("unknown", 1)]
     assert export("second", NOON) == [("2024-03", 1)]
-    assert list(Path(folder.path).glob("export/*/entity_name=deals/modified_month=2024-03"))
+    assert Path(folder.path, "export/entity_name=deals/modified_month=2024-03").is_dir()
+    assert rows_of(spark.read.parquet((folder / "export").path), "modified_time_utc") == [(NOON,)]

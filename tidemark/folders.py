@@ -40,6 +40,11 @@ class Folder:
         file_system, location = self._resolved
         return file_system.exists(location)
 
+    def is_file(self) -> bool:
+        """Whether there is a single file at this path."""
+        file_system, location = self._resolved
+        return file_system.isFile(location)
+
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         file_system, location = self._resolved
@@ -66,6 +71,12 @@ class Folder:
         file_system, location = self._resolved
         return file_system.getContentSummary(location).getLength()
 
+    def rename_to(self, destination: Folder) -> None:
+        """Give the file or folder a path that is not in use."""
+        file_system, source = self._resolved
+        if destination.exists() or not file_system.rename(source, destination._resolved[1]):
+            raise OSError(f"Could not move {self.path} to {destination.path}")
+
     def new_child(self, name: str) -> OwnFolder:
         """Make a folder that did not exist. Only folders made this way can be removed."""
         child = OwnFolder(self.spark, (self / name).path)
@@ -91,9 +102,7 @@ class OwnFolder(Folder):
 
     def move(self, name: str, destination: Folder) -> None:
         """Move one of the folder's entries into another folder."""
-        file_system, source = (self / name)._resolved
-        if not file_system.rename(source, (destination / name)._resolved[1]):
-            raise OSError(f"Could not move {name} from {self.path} to {destination.path}")
+        (self / name).rename_to(destination / name)
 
     def remove(self) -> None:
         """Remove the folder with all that it holds."""

@@ -36,22 +36,35 @@ def latest(rows: DataFrame, keys: Sequence[str], order: str | Column, *totals: C
     return winners.select(*keys, "_row.*", *winners.columns[len(keys) + 1 :])
 
 
-def without_keys(target: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of the target that match no row of ``keys``, shuffling as few of them as possible.
+def split_by_keys(target: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The target's rows that match a row of ``keys`` and the others, shuffling as few as possible.
 
     Keys that are small enough are broadcast. Spark has to know that before it starts, so keys of
     doubtful size are staged. If they are too many, yet few beside the target, a bitmap of bounded
     size lets most rows pass, and only the rest is shuffled.
     """
-    names = keys.columns
-    if is_small(target) or is_small(keys := stage_if_large(keys)):
-        return target.join(keys, names, "left_anti")
-    count = keys.count()
-    if count > min(MAX_SIEVED_KEYS, MAX_SIEVED_SHARE * target.count()):
-        return target.join(keys, names, "left_anti")
+    names, suspects, cleared = keys.columns, target, []
+    if not is_small(target) and not is_small(keys := stage_if_large(keys)):
+        count = keys.count()
+        if count <= min(MAX_SIEVED_KEYS, MAX_SIEVED_SHARE * target.count()):
+            *cleared, suspects = _sieve(target, keys, words=min(count + 1, MAX_SIEVE_WORDS))
+    others = stack([suspects.join(keys, names, "left_anti"), *cleared])
+    return suspects.join(keys, names, "left_semi"), others
+
+
+def with_keys(target: DataFrame, keys: DataFrame) -> DataFrame:
+    """The first part of :func:`split_by_keys`."""
+    return split_by_keys(target, keys)[0]
+
+
+def without_keys(target: DataFrame, keys: DataFrame) -> DataFrame:
+    """The second part of :func:`split_by_keys`."""
+    return split_by_keys(target, keys)[1]
+
 
-    cleared, suspects = _sieve(target, keys, words=min(count // 4 + 1, MAX_SIEVE_WORDS))
-    return stack([suspects.join(keys, names, "left_anti"), cleared])
+def narrowed(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Enough of the target to join the changes with: all if it is small, or else their keys."""
+    return target if is_small(target) else with_keys(target, changes.select(*keys))
 
 
 def _sieve(target: DataFrame, keys: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
@@ -77,10 +90,11 @@ def with_stored(
 ) -> DataFrame:
     """Add ``stored``: the named columns of the target's row for the key, or null without one.
 
-    Both sides have one row per key.
+    Both sides have one row per key. The target's other rows stay out of the shuffle.
     """
     stored = target.select(*keys, F.struct(*columns).alias("stored"))
-    return changes.join(stored, list(keys), "left")
+    changes = changes if is_small(stored) else stage_if_large(changes)
+    return changes.join(narrowed(stored, changes, keys), list(keys), "left")
 
 
 def newer_than_stored(

@@ -13,7 +13,7 @@ from tidemark.entities import OWNED_ENTITIES, RECORD_COLUMNS, RECORD_KEY, USER_C
 from tidemark.folders import output_folder
 from tidemark.functions import json_values as J
 from tidemark.functions.times import utc_literal
-from tidemark.operators.merge import latest, stack, upsert
+from tidemark.operators.merge import latest, split_by_keys, stack, upsert
 from tidemark.operators.projection import keyed, project
 from tidemark.operators.sequences import Sequences, following, max_before, previous, sum_before
 from tidemark.operators.staging import (
@@ -29,12 +29,17 @@ from tidemark.sources.inputs import Inputs
 SNAPSHOT_MOMENT = datetime(2024, 3, 8, 12)
 
 
-def record_sequences(inputs: Inputs, columns: Sequence[str], all_stored: bool = False) -> Sequences:
+def record_sequences(inputs: Inputs, columns: Sequence[str]) -> Sequences:
     """Each contact's and deal's stored row, if any, and then its feed rows in arrival order.
 
     Rows have the key, ``arrival_no`` (null for the stored row), ``seen_at`` and the named columns.
-    Unless ``all_stored`` is set, keys without feed rows may be left out where that saves work.
+    Keys without feed rows may be left out where that saves work.
     """
+    return _sequences_and_rest(inputs, columns)[0]
+
+
+def _sequences_and_rest(inputs: Inputs, columns: Sequence[str]) -> tuple[Sequences, DataFrame]:
+    """:func:`record_sequences`, and the stored rows that it leaves out."""
     typed = ["record_id", *(name for name in columns if name in RECORD_COLUMNS)]
     delivered = stage_if_large(
         keyed(inputs.feed(OWNED_ENTITIES, typed)).select(
@@ -44,10 +49,11 @@ def record_sequences(inputs: Inputs, columns: Sequence[str], all_stored: bool =
     stored = inputs.stored(OWNED_ENTITIES).select(
         *RECORD_KEY, F.col("last_synced_at_utc").alias("seen_at"), *columns
     )
-    keys = delivered.select(*RECORD_KEY)
-    if not all_stored and not is_small(stored) and is_small(keys):
-        stored = stored.join(F.broadcast(keys.distinct()), RECORD_KEY, "left_semi")
-    return Sequences.of(stack([stored, delivered]), RECORD_KEY, F.col("arrival_no"))
+    rest = stored.limit(0)
+    if not is_small(stored):
+        touched, rest = split_by_keys(stored, delivered.select(*RECORD_KEY))
+        stored = stage_if_large(touched)
+    return Sequences.of(stack([stored, delivered]), RECORD_KEY, F.col("arrival_no")), rest
 
 
 @short_lived_staging()
@@ -61,13 +67,13 @@ def record_history(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     is_retimed = before["arrival_no"].isNotNull() & ~before["modified_time_utc"].eqNullSafe(
         F.col("modified_time_utc")
     )
+    sequences, untouched = _sequences_and_rest(Inputs(spark, data_dir), carried)
     versions = (
-        record_sequences(Inputs(spark, data_dir), carried, all_stored=True)
-        .look(before=previous("arrival_no", "modified_time_utc", "payload_json"))
+        sequences.look(before=previous("arrival_no", "modified_time_utc", "payload_json"))
         .where(is_retimed | ~J.equal_payloads(F.col("payload_json"), before["payload_json"]))
         .look(earlier_versions=sum_before(F.lit(1)), successor=following("seen_at"))
     )
-    history = versions.rows.select(
+    history = stack([versions.rows, untouched.withColumn("earlier_versions", F.lit(0))]).select(
         *RECORD_KEY,
         (F.col("earlier_versions") + 1).alias("version_no"),
         "arrival_no",

@@ -20,12 +20,12 @@ from tidemark.entities import (
 from tidemark.folders import output_folder
 from tidemark.functions.json_values import equal_payloads
 from tidemark.functions.times import utc_literal
-from tidemark.operators.merge import latest, stack, upsert, with_stored
+from tidemark.operators.merge import latest, split_by_keys, stack, upsert, with_stored
 from tidemark.operators.projection import keyed
-from tidemark.operators.staging import cached
+from tidemark.operators.staging import cached, stage_if_large
 from tidemark.plans import AUDIT_TIME
 from tidemark.plans.syncs import load_in_full
-from tidemark.sinks.tables import publish
+from tidemark.sinks.tables import publish, publish_in_place
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.deliveries import FeedSource
 from tidemark.sources.inputs import Inputs, label
@@ -124,15 +124,15 @@ def upsert_changed_only(
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     values = F.struct(*(name for name in _TABLE_COLUMNS if name not in RECORD_KEY))
-    arrivals = latest(_stamped_feed(inputs, audit_time), RECORD_KEY, "arrival_no")
+    arrivals = stage_if_large(latest(_stamped_feed(inputs, audit_time), RECORD_KEY, "arrival_no"))
+    touched, untouched = split_by_keys(inputs.stored(OWNED_ENTITIES), arrivals.select(*RECORD_KEY))
     paired = arrivals.select(*RECORD_KEY, values.alias("new")).join(
-        inputs.stored(OWNED_ENTITIES).select(*RECORD_KEY, values.alias("old")), RECORD_KEY, "full"
+        touched.select(*RECORD_KEY, values.alias("old")), RECORD_KEY, "left"
     )
 
     new, old = F.col("new"), F.col("old")
     outcome = (
-        F.when(new.isNull(), "untouched")
-        .when(old.isNull(), "inserted")
+        F.when(old.isNull(), "inserted")
         .when(equal_payloads(new["payload_json"], old["payload_json"]), "unchanged")
         .otherwise("updated")
     )
@@ -142,6 +142,7 @@ def upsert_changed_only(
         .withColumn("row", F.when(is_change, new).otherwise(old))
         .select(*RECORD_KEY, "row.*", "outcome")
     )
+    merged = stack([merged, untouched.withColumn("outcome", F.lit("untouched"))])
     merged = publish(merged, folder / "merged", ["entity_name"])
     publish(merged.where(is_change), folder / "change_set")
     return merged
@@ -210,13 +211,14 @@ def export_by_modified_month(
 ) -> DataFrame:
     """Export the stored records to folders by entity and modified month; returns the manifest.
 
-    Readers of recent changes then open only a few folders. Exporting again replaces the export.
+    Readers of recent changes then open only a few folders. The folder ``export`` always holds just
+    the latest export, so any Parquet reader can use it.
     """
     layout, modified = ["entity_name", "modified_month"], F.col("modified_time_utc")
     month = F.coalesce(F.substring_index(modified.cast("string"), "-", 2), F.lit("unknown"))
     rows = Inputs(spark, data_dir).stored(OWNED_ENTITIES).withColumn("modified_month", month)
     # Rebalancing gives a small month one file, and splits a large month over many tasks.
-    exported = publish(
+    exported = publish_in_place(
         rows.hint("rebalance", *layout), output_folder(spark, out_dir) / "export", layout
     )
     return exported.groupBy(*layout).agg(

@@ -7,6 +7,7 @@ passed over. Each table is assumed to have one writer at a time.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from tidemark.folders import Folder, OwnFolder
 from tidemark.operators.merge import stack, without_keys
 from tidemark.operators.staging import control_table, short_lived_staging, struct_of
+from tidemark.session import concurrently
+
+# By default, a large table is rewritten once this share of it has changed.
+OVERLAY_SHARE = 0.1
 
 # Below this size, rewriting a table takes no longer than a single task does.
 MIN_OVERLAID_BYTES = 128 * 1024 * 1024
@@ -124,7 +129,7 @@ class KeyedTable(SnapshotTable):
         schema: str,
         keys: Sequence[str],
         seed: Folder | None = None,
-        overlay_share: float = 0.1,
+        overlay_share: float = OVERLAY_SHARE,
         buckets: int | None = None,
     ):
         super().__init__(folder, schema, seed)
@@ -219,17 +224,29 @@ class BatchLog:
     def __init__(self, folder: Folder, schema: str):
         self.folder = folder
         self.schema = schema
+        self._finished: dict[int, Folder] = {}
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch, unless it is there already."""
-        batch = SnapshotTable(self.folder / f"batch-{batch_id:08d}", self.schema)
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Add a batch, unless it is there already, and return it as it is stored."""
+        batch = self._batch(batch_id)
         if not batch.version():
             batch.replace(rows)
+        return batch.read()
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        batches = (SnapshotTable(self.folder / name, self.schema) for name in self.folder.names())
-        return _read(self.folder.spark, self.schema, *(batch.location() for batch in batches))
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The rows of all complete batches, or of those with a smaller number than ``before``.
+
+        A complete batch never changes, so its folder is looked into only once.
+        """
+        numbers = (int(name.removeprefix("batch-")) for name in self.folder.names())
+        wanted = [number for number in numbers if number < before]
+        if unknown := [number for number in wanted if number not in self._finished]:
+            found = concurrently(self.folder.spark, [self._batch(n).location for n in unknown])
+            self._finished |= {n: location for n, location in zip(unknown, found) if location}
+        return _read(self.folder.spark, self.schema, *map(self._finished.get, wanted))
+
+    def _batch(self, batch_id: int) -> SnapshotTable:
+        return SnapshotTable(self.folder / f"batch-{batch_id:08d}", self.schema)
 
 
 def publish(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -240,6 +257,21 @@ def publish(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -
     return written.select(*rows.columns) if partition_by else written
 
 
+def publish_in_place(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> DataFrame:
+    """Like :func:`publish`, for readers who know nothing of versions and take the folder as it is.
+
+    The rows are written beside it and then take its place. What it held before is kept in
+    ``<folder>_versions``.
+    """
+    versions = Folder(folder.spark, f"{folder.path.rstrip('/')}_versions")
+    target = _next_folder(versions, "new")
+    _writer(rows, target).partitionBy(*partition_by).save()
+    if folder.exists():
+        folder.rename_to(Folder(folder.spark, target.path.removesuffix("new") + "superseded"))
+    target.rename_to(folder)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+
+
 def read_published(folder: Folder) -> DataFrame | None:
     """The table last published to a folder, with the schema of its files; None if there is none."""
     name = next(_complete(folder, _FULL), None)
