@@ -7,11 +7,13 @@ from shutil import copytree
 
 import pytest
 
-from tests.support import feed_rows, page, record, reply, rows_of, run_sql
+from tests.support import feed_rows, page, record, reply, rows_of, run_sql, write_tables
 from tidemark.entities import USERS
 from tidemark.folders import Folder
+from tidemark.jobs import all_jobs
 from tidemark.operators.staging import control_table
 from tidemark.sinks import tables
+from tidemark.sources.inputs import FEED_SCHEMA
 from tidemark.statements import with_definitions
 from tidemark.streaming.changes import (
     HourlyChanges,
@@ -20,6 +22,7 @@ from tidemark.streaming.changes import (
     stream_dedupe_versions,
 )
 from tidemark.streaming.pages import PageIngest
+from tidemark.streaming.runner import StreamJob
 from tidemark.streaming.tables import OwnerMappingSync, TableSync
 
 ROWS = [
@@ -113,3 +116,44 @@ def test_each_version_is_logged_once_from_one_of_its_rows(spark, request, tables
     rows, versions = rows_of(logged), {row[:3] for row in delivered}
     assert set(rows) <= delivered
     assert {row[:3] for row in rows} == versions and len(rows) == len(versions)
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_a_replay_that_is_stopped_or_repeated_doubles_nothing(spark, tmp_path, monkeypatch, name):
+    replies = [reply(n, page([record(n)]), extract_id=n) for n in range(6)]
+    data_dir = write_tables(tmp_path, contact_feed=[row[1:] for row in ROWS], api_pages=replies)
+    start, starts = StreamJob.start, []
+    columns, expected = {
+        "stream_sync": EXPECTED["tables"],
+        "stream_owner_mapping": EXPECTED["owner_mapping"],
+        "stream_dedupe_versions": EXPECTED["versions"],
+        "stream_hourly_changes": EXPECTED["hourly"],
+        "stream_owner_alerts": EXPECTED["alerts"],
+        "stream_page_ingest": (["record_id"], [(str(n),) for n in range(6)]),
+    }[name]
+
+    def start_only_once(job, stream):
+        if starts:
+            raise OSError("made-up crash")
+        starts.append(job)
+        return start(job, stream)
+
+    def run():
+        return rows_of(all_jobs()[name](spark, data_dir, out_dir=str(tmp_path / "out")), *columns)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(StreamJob, "start", start_only_once)
+        run()
+    assert run() == expected == run()
+    if name == "stream_sync":
+        assert starts[0].quarantine.read().count() == 1
+
+
+def test_a_folder_of_files_is_streamed_where_it_lies(spark, tmp_path, folder):
+    for count, row in enumerate((ROWS[0], ROWS[4]), start=1):
+        for feed in ("contact_feed", "deal_feed"):
+            rows = control_table(spark, [row[1:]], FEED_SCHEMA)
+            rows.write.parquet(str(tmp_path / f"{feed}.parquet"), "append")
+        logged = stream_dedupe_versions(spark, str(tmp_path), out_dir=folder.path)
+        assert logged.count() == 2 * count
+    assert (folder / "inbox").names() == []

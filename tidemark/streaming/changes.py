@@ -6,59 +6,44 @@ would drop the first kind as soon as it had seen the second.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.entities import OWNED_ENTITIES, RECORD_KEY, USERS
 from tidemark.folders import Folder, output_folder
 from tidemark.functions.times import DAY, HOUR, floor_time, to_micros
 from tidemark.operators import owners
+from tidemark.operators.merge import latest, stack
 from tidemark.operators.projection import derive, keyed
 from tidemark.operators.staging import cached
-from tidemark.sinks.tables import BatchLog, KeyedTable
+from tidemark.sinks.tables import BatchLog
 from tidemark.sources.inputs import Inputs
-from tidemark.streaming.runner import MicroBatchJob, StreamJob, replay
-
-# The copies of one value are spread over this many tasks. It is part of the saved state.
-DEDUPE_SALTS = 256
+from tidemark.streaming.runner import StreamJob, replay_feeds
+from tidemark.streaming.state import Counters, log_unseen
 
 LATE_AFTER = DAY
 
 _VERSION = [*RECORD_KEY, "modified_time_utc"]
 
 
-def first_of_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row to arrive for each key, remembered across micro-batches and restarts.
-
-    Streaming de-duplication sends all copies to one task, so they are first thinned out within
-    salts. No more than one row per salt ever reaches the second step.
-    """
-    salted = stream.withColumn("salt", F.pmod(F.xxhash64("arrival_no"), F.lit(DEDUPE_SALTS)))
-    return salted.dropDuplicates([*keys, "salt"]).dropDuplicates(list(keys)).drop("salt")
-
-
 class VersionLog(StreamJob):
     """Appends each version of a record, its key and modified time, to a change log exactly once."""
 
-    _SCHEMA = (
-        "entity_name string, record_id string, modified_time_utc timestamp_ntz, "
-        "arrival_no bigint, payload_json string"
-    )
-
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.change_log = folder / "change_log"
+        self.change_log = BatchLog(
+            folder / "change_log",
+            "entity_name string, record_id string, modified_time_utc timestamp_ntz, "
+            "arrival_no bigint, payload_json string",
+        )
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = keyed(derive(stream, _VERSION[1:])).select(*_VERSION, "arrival_no", "payload_json")
-        versions = first_of_each(rows, _VERSION)
-        return versions.writeStream.format("parquet").option("path", self.change_log.path)
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        rows = keyed(derive(rows, _VERSION[1:])).select(*_VERSION, "arrival_no", "payload_json")
+        with cached(latest(rows, _VERSION, F.struct("arrival_no"))) as versions:
+            log_unseen(self.change_log, versions, _VERSION, batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(self.change_log.path)
+        return self.change_log.read()
 
 
 class HourlyChanges(StreamJob):
@@ -66,51 +51,33 @@ class HourlyChanges(StreamJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.counts = KeyedTable(
+        hour = "entity_name string, hour_start_utc timestamp_ntz"
+        self.seen = BatchLog(folder / "seen_records", f"{hour}, record_id string")
+        self.counts = Counters(
             folder / "hourly_changes",
-            "entity_name string, hour_start_utc timestamp_ntz, "
-            "row_count bigint, record_count bigint, late_rows bigint",
+            f"{hour}, row_count bigint, record_count bigint, late_rows bigint",
             ["entity_name", "hour_start_utc"],
         )
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
         modified = F.col("modified_time_utc")
-        rows = (
-            keyed(derive(stream, _VERSION[1:]))
+        is_late = to_micros(F.col("fetched_at")) - to_micros(modified) > LATE_AFTER
+        per_record = (
+            keyed(derive(rows, _VERSION[1:]))
             .where(modified.isNotNull())
-            .select(
-                *RECORD_KEY,
-                "arrival_no",
-                floor_time(modified, HOUR).alias("hour_start_utc"),
-                (to_micros(F.col("fetched_at")) - to_micros(modified)).alias("lag"),
-            )
+            .groupBy(*RECORD_KEY, floor_time(modified, HOUR).alias("hour_start_utc"))
+            .agg(F.count("*").alias("row_count"), F.count_if(is_late).alias("late_rows"))
         )
-        # A stream cannot count distinct values, but it can count the first row of each.
-        firsts = first_of_each(rows, [*RECORD_KEY, "hour_start_utc"])
-        is_first = F.col("is_first")
-        counts = (
-            rows.withColumn("is_first", F.lit(False))
-            .unionByName(firsts.withColumn("is_first", F.lit(True)))
-            .groupBy(*self.counts.keys)
-            .agg(
-                F.count_if(~is_first).alias("row_count"),
-                F.count_if(is_first).alias("record_count"),
-                F.count_if(~is_first & (F.col("lag") > LATE_AFTER)).alias("late_rows"),
-            )
-        )
-        return counts.writeStream.outputMode("update").foreachBatch(self._write_hours)
-
-    def _write_hours(self, hours: DataFrame, batch_id: int) -> None:
-        with cached(hours):
-            if hours.count():
-                self.counts.upsert(hours)
-                self.counts.expire_own_versions()
+        with cached(per_record):
+            firsts = log_unseen(self.seen, per_record, [*RECORD_KEY, "hour_start_utc"], batch_id)
+            amounts = stack([per_record, firsts.withColumn("record_count", F.lit(1))])
+            self.counts.add(amounts, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-class OwnerAlerts(MicroBatchJob):
+class OwnerAlerts(StreamJob):
     """Appends an alert for each arriving record that no active user owns, exactly once."""
 
     def __init__(self, folder: Folder, users: DataFrame):
@@ -137,7 +104,7 @@ def stream_dedupe_versions(
 ) -> DataFrame:
     """Stream the feeds into a change log that holds each version once, and return the log."""
     job = VersionLog(output_folder(spark, out_dir))
-    return replay(Inputs(spark, data_dir).feed_payloads(OWNED_ENTITIES), job, "arrival_no")
+    return replay_feeds(job, Inputs(spark, data_dir), OWNED_ENTITIES)
 
 
 def stream_hourly_changes(
@@ -145,7 +112,7 @@ def stream_hourly_changes(
 ) -> DataFrame:
     """Stream the feeds into hourly counts, which late rows correct, and return the final counts."""
     job = HourlyChanges(output_folder(spark, out_dir))
-    return replay(Inputs(spark, data_dir).feed_payloads(OWNED_ENTITIES), job, "arrival_no")
+    return replay_feeds(job, Inputs(spark, data_dir), OWNED_ENTITIES)
 
 
 def stream_owner_alerts(
@@ -154,4 +121,4 @@ def stream_owner_alerts(
     """Stream the feeds against the stored users, and return all alerts that were raised."""
     inputs = Inputs(spark, data_dir)
     job = OwnerAlerts(output_folder(spark, out_dir), inputs.table(USERS.table))
-    return replay(inputs.feed_payloads(OWNED_ENTITIES), job, "arrival_no")
+    return replay_feeds(job, inputs, OWNED_ENTITIES)

@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tidemark.entities import ALL_ENTITIES
 from tidemark.folders import Folder, output_folder
 from tidemark.operators.merge import latest, newer_than_stored
 from tidemark.operators.projection import derive
 from tidemark.operators.skew import lookup
-from tidemark.operators.staging import cached
+from tidemark.operators.staging import cached, collect_control_rows
 from tidemark.sinks.tables import KeyedTable
 from tidemark.sources import pages
 from tidemark.sources.inputs import Inputs
 from tidemark.sources.pages import EXTRACT_KEY, PAGE_KEY, REPLY_SCHEMA
-from tidemark.streaming.runner import MicroBatchJob, replay
+from tidemark.streaming.runner import Archive, StreamJob, replay
+
+_BODY_FOLDERS = ["run_id", "module_api_name"]
 
 
-class PageIngest(MicroBatchJob):
+class PageIngest(StreamJob):
     """Releases an extract's records while it is complete by the replies seen so far.
 
     Pages wait in a table and not in operator state, where an extract would have to fit one task.
     Each micro-batch judges the extracts that it touches afresh from that table, so a late retry
     corrects or withdraws records, and handling a micro-batch twice gives the same tables.
+    The bodies are appended to a folder per run and module, and only the touched ones are read.
     """
 
     input_schema = REPLY_SCHEMA
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
+        self.bodies = folder / "bodies"
         self.pages = KeyedTable(
-            folder / "pages", f"{REPLY_SCHEMA}, is_corrupt boolean, more_records boolean", PAGE_KEY
+            folder / "pages",
+            "run_id bigint, module_api_name string, extract_id bigint, page_no int, "
+            "reply_id bigint, http_status int, is_corrupt boolean, more_records boolean",
+            PAGE_KEY,
         )
         self.released = KeyedTable(
             folder / "released_records",
@@ -40,22 +49,26 @@ class PageIngest(MicroBatchJob):
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        replies = pages.with_page_facts(pages.replies_of(rows, ALL_ENTITIES))
-        with cached(latest(replies, PAGE_KEY, "reply_id")) as arrivals:
+        replies = pages.replies_of(rows, ALL_ENTITIES).dropna(subset=EXTRACT_KEY)
+        with cached(latest(pages.with_page_facts(replies), PAGE_KEY, "reply_id")) as arrivals:
+            if not (batches := collect_control_rows(arrivals.select(*_BODY_FOLDERS).distinct())):
+                return
+            arrivals.write.partitionBy(*_BODY_FOLDERS).parquet(self.bodies.path, "append")
             self.pages.upsert(newer_than_stored(arrivals, self.pages.read(), PAGE_KEY, "reply_id"))
-            self._release(arrivals.select(*EXTRACT_KEY).distinct())
+            self._release(arrivals.select(*EXTRACT_KEY).distinct(), self._read_bodies(batches))
         self.pages.expire_own_versions()
         self.released.expire_own_versions()
 
-    def _release(self, extracts: DataFrame) -> None:
-        held = self.pages.read()
-        with cached(lookup(held.drop("body_text"), extracts, EXTRACT_KEY, "left_semi")) as index:
-            if not index.count():
-                return
-            with cached(pages.released_pages(index, pages.extract_verdicts(index))) as ready:
-                bodies = held.join(ready.select("reply_id"), "reply_id", "left_semi")
-                records = derive(pages.unpack(bodies), ["record_id"], parsed="element")
-                self.released.upsert(records, replaced_keys=index)
+    def _read_bodies(self, batches: Sequence[Row]) -> DataFrame:
+        folders = (self.bodies / f"run_id={run}/module_api_name={name}" for run, name in batches)
+        reader = self.spark.read.schema(REPLY_SCHEMA).option("basePath", self.bodies.path)
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _release(self, extracts: DataFrame, bodies: DataFrame) -> None:
+        with cached(lookup(self.pages.read(), extracts, EXTRACT_KEY, "left_semi")) as index:
+            ready = pages.released_pages(index, pages.extract_verdicts(index))
+            records = pages.unpack(pages.replies_for(bodies, ready))
+            self.released.upsert(derive(records, ["record_id"]), replaced_keys=index)
 
     def result(self) -> DataFrame:
         records = self.released.read()
@@ -67,4 +80,4 @@ def stream_page_ingest(
 ) -> DataFrame:
     """Stream the API replies in any order, and return the records of the complete extracts."""
     job = PageIngest(output_folder(spark, out_dir))
-    return replay(Inputs(spark, data_dir).replies(), job, "reply_id")
+    return replay(job, [Archive(Inputs(spark, data_dir), "api_pages")], ["reply_id"])

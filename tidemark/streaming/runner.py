@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.entities import Entity
 from tidemark.folders import Folder
-from tidemark.session import is_local, prepare, settings, shuffle_partitions
-from tidemark.sources.inputs import FEED_SCHEMA
+from tidemark.operators.merge import stack
+from tidemark.operators.staging import short_lived_staging
+from tidemark.session import prepare
+from tidemark.sources.inputs import FEED_SCHEMA, Inputs, label
 
 # Rows of all feeds arrive in one stream, labelled with their entity.
 LABELLED_FEED_SCHEMA = f"entity_name string, {FEED_SCHEMA}"
@@ -20,14 +25,6 @@ MICRO_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 REPLAY_INSTALMENTS = 3
 
-# Exact de-duplication remembers every key, so unless the session says otherwise, state is on disk.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its checkpoint in one folder.
@@ -43,8 +40,8 @@ class StreamJob(ABC):
         self.checkpoint = folder / "checkpoint"
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's transformations and sink."""
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Handle a micro-batch. After a failure it comes again, which must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -63,52 +60,78 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or without one until all input is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", self.checkpoint.path)
-        with settings(self.spark, self._settings()):
-            return writer.trigger(**trigger).start()
+        writer = stream.writeStream.foreachBatch(short_lived_staging()(self.apply))
+        return writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger).start()
 
     def catch_up(self, inbox: Folder) -> None:
         """Process the files that have not been seen yet, then stop."""
         self.start(self.read_inbox(inbox)).awaitTermination()
 
-    def _settings(self) -> dict[str, str]:
-        chosen = {name: self.spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
-        if is_local(self.spark):
-            # Each partition has a state store to commit, and one machine gains nothing from many.
-            tasks = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
-            chosen["spark.sql.shuffle.partitions"] = str(tasks)
-        return chosen
 
+class Archive(NamedTuple):
+    """A stored table to be streamed. The rows of a feed are labelled with its ``entity``."""
 
-class MicroBatchJob(StreamJob):
-    """A streaming job that handles each micro-batch as an ordinary DataFrame."""
+    inputs: Inputs
+    name: str
+    entity: Entity | None = None
 
-    @abstractmethod
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Handle a micro-batch. After a failure it comes again, which must change nothing."""
+    @property
+    def location(self) -> Folder:
+        """Where the table lies."""
+        return self.inputs.location(self.name)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """Rows of the table as a job takes them."""
+        return label(rows.drop("entity_name"), self.entity) if self.entity else rows
 
 
-def replay(
-    rows: DataFrame, job: StreamJob, row_id: str, instalments: int = REPLAY_INSTALMENTS
-) -> DataFrame:
-    """Stream an archived table through a job, and return the job's result.
+def replay(job: StreamJob, archives: Sequence[Archive], row_id: Sequence[str]) -> DataFrame:
+    """Stream stored tables through a job, and return the job's result.
 
-    All rows are dealt into instalments by a hash of ``row_id``, which keeps those even. They enter
-    the job's inbox one at a time; the job stops after each and resumes from its checkpoint.
+    A table that is a folder of files is streamed where it lies. A single file would be a single
+    micro-batch, so its rows enter the job's inbox in instalments, and the job stops and resumes
+    after each. Either way the job sees a row once, however often this is called for its folder.
     """
-    inbox, waiting = job.folder / "inbox", job.folder.unique_child("waiting")
-    dealt = rows.withColumn("instalment", F.pmod(F.xxhash64(row_id), F.lit(instalments)))
-    dealt.write.mode("append").partitionBy("instalment").parquet(waiting.path)
-
-    arrived = inbox.unique_child("replay")
-    names = [name for name in waiting.names() if name.startswith("instalment=")]
-    for name in names:
-        waiting.move(name, arrived)
-        job.catch_up(inbox)
-    if not names:
-        job.catch_up(inbox)
-    waiting.remove()
+    inbox = job.folder / "inbox"
+    inbox.create()
+    single = [archive for archive in archives if archive.location.is_file()]
+    in_place = [a.labelled(job.read_inbox(a.location)) for a in archives if a not in single]
+
+    def catch_up() -> None:
+        job.start(stack([job.read_inbox(inbox), *in_place])).awaitTermination()
+
+    waiting = job.folder.unique_child("waiting")
+    try:
+        if single:
+            rows = stack(a.labelled(a.inputs.to_parse(a.name)) for a in single)
+            _deal(_undelivered(rows, inbox, row_id), row_id, waiting)
+        instalments = [name for name in waiting.names() if name.startswith("instalment=")]
+        for name in instalments:
+            waiting.move(name, inbox.unique_child("replay"))
+            catch_up()
+        if not instalments:
+            catch_up()
+    finally:
+        waiting.remove()
     return job.result()
+
+
+def replay_feeds(job: StreamJob, inputs: Inputs, entities: Sequence[Entity]) -> DataFrame:
+    """:func:`replay` the feeds of the entities."""
+    archives = [Archive(inputs, entity.feed, entity) for entity in entities]
+    return replay(job, archives, ["entity_name", "arrival_no"])
+
+
+def _undelivered(rows: DataFrame, inbox: Folder, row_id: Sequence[str]) -> DataFrame:
+    if not inbox.names():
+        return rows
+    reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", "true")
+    identity = F.struct(*row_id).alias("identity")
+    delivered = reader.parquet(inbox.path).select(identity)
+    return rows.select("*", identity).join(delivered, "identity", "left_anti").drop("identity")
+
+
+def _deal(rows: DataFrame, row_id: Sequence[str], folder: Folder) -> None:
+    """Write the rows in instalments, with all copies of an id in the same one."""
+    dealt = rows.withColumn("instalment", F.pmod(F.xxhash64(*row_id), F.lit(REPLAY_INSTALMENTS)))
+    dealt.write.mode("append").partitionBy("instalment").parquet(folder.path)

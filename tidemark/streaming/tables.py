@@ -15,30 +15,35 @@ from pyspark.sql import functions as F
 from tidemark.entities import ALL_ENTITIES, OWNED_ENTITIES, RECORD_KEY, USERS
 from tidemark.folders import Folder, output_folder
 from tidemark.operators.constraints import QUARANTINE_SCHEMA, with_reject_reason
-from tidemark.operators.merge import latest, newer_than_stored, stack
+from tidemark.operators.merge import latest, newer_than_stored, stack, with_stored
 from tidemark.operators.owners import OWNER_MAPPING_SCHEMA, map_owners
 from tidemark.operators.projection import keyed, of_entity, project
-from tidemark.operators.staging import cached, is_small
+from tidemark.operators.staging import cached
 from tidemark.session import concurrently
 from tidemark.sinks.tables import BatchLog, KeyedTable, SnapshotTable
 from tidemark.sources.inputs import Inputs, label
-from tidemark.streaming.runner import MicroBatchJob, replay
+from tidemark.streaming.runner import StreamJob, replay_feeds
+from tidemark.streaming.state import Counters
+
+
+def _newer_rows(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """Each key's last arrival, unless the table has that or a later one."""
+    arrivals = latest(rows.select(*table.columns), table.keys, "arrival_no")
+    return newer_than_stored(arrivals, table.read(), table.keys, "arrival_no")
+
+
+def _write(table: KeyedTable, changes: DataFrame) -> None:
+    if changes.count():
+        table.upsert(changes)
+        table.expire_own_versions()
 
 
 def _keep_last_arrivals(table: KeyedTable, rows: DataFrame) -> None:
-    """Merge rows into a table. One aggregation is the quickest way while the table is small."""
-    stored, rows = table.read(), rows.select(*table.columns)
-    if is_small(stored):
-        table.replace(latest(stack([stored, rows]), table.keys, F.struct("arrival_no")))
-    else:
-        arrivals = latest(rows, table.keys, "arrival_no")
-        with cached(newer_than_stored(arrivals, stored, table.keys, "arrival_no")) as changes:
-            if changes.count():
-                table.upsert(changes)
-    table.expire_own_versions()
-
-
-class TableSync(MicroBatchJob):
+    with cached(_newer_rows(table, rows)) as changes:
+        _write(table, changes)
+
+
+class TableSync(StreamJob):
     """Upserts contacts and deals as they arrive, and quarantines rows that cannot be stored.
 
     ``seeds`` maps table names to the Parquet data that the tables start from. Large tables take
@@ -77,28 +82,47 @@ class TableSync(MicroBatchJob):
         return stack(tables).drop("arrival_no")
 
 
-class OwnerMappingSync(MicroBatchJob):
-    """Keeps the owner mapping current, from a narrow table of each key's owner or profile."""
+class OwnerMappingSync(StreamJob):
+    """Keeps the owner mapping current, from the number of records that each owner has.
+
+    A micro-batch moves one count from the old to the new owner of each record that it changes, so
+    the mapping is made from the owners and users, not from all records.
+    """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
+        state = "entity_name string, record_id string, arrival_no bigint"
+        owner = "owner struct<owner_id: string, owner_name: string>"
         self.mapping = SnapshotTable(folder / "owner_mapping", OWNER_MAPPING_SCHEMA)
-        self.states = KeyedTable(
-            folder / "states",
-            "entity_name string, record_id string, arrival_no bigint, "
-            "owner_id string, owner_name string, full_name string, email string",
-            RECORD_KEY,
+        self.records = KeyedTable(folder / "records", f"{state}, {owner}", RECORD_KEY)
+        self.users = KeyedTable(
+            folder / "users", f"{state}, full_name string, email string", RECORD_KEY
         )
+        self.holdings = Counters(folder / "holdings", f"{owner}, records bigint", ["owner"])
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         typed = ["record_id", "owner_id", "owner_name", "full_name", "email"]
-        records = keyed(project(rows, ALL_ENTITIES, typed)).select(*self.states.columns)
-        with cached(records):
-            _keep_last_arrivals(self.states, records)
-        states = self.states.read()
-        self.mapping.replace(map_owners(states, of_entity(states, USERS)))
+        rows = keyed(project(rows, ALL_ENTITIES, typed)).drop("payload_json")
+        with cached(rows.withColumn("owner", F.struct("owner_id", "owner_name"))) as rows:
+            is_user = F.col("entity_name") == USERS.name
+            updates = [
+                partial(_keep_last_arrivals, self.users, rows.where(is_user)),
+                partial(self._hand_over, rows.where(~is_user), batch_id),
+            ]
+            concurrently(self.spark, updates)
+        owners = self.holdings.read().where(F.col("records") > 0).select("owner.*")
+        self.mapping.replace(map_owners(owners, self.users.read()))
         self.mapping.expire_own_versions()
 
+    def _hand_over(self, rows: DataFrame, batch_id: int) -> None:
+        """The counts come first: until the records are written, a repeat finds the same moves."""
+        with cached(_newer_rows(self.records, rows)) as changes:
+            paired = with_stored(changes, self.records.read(), RECORD_KEY, ["owner"])
+            sides = F.create_map(F.lit(1), F.col("owner"), F.lit(-1), F.col("stored.owner"))
+            moves = paired.select(F.explode(sides).alias("records", "owner"))
+            self.holdings.add(moves.where(F.col("owner.owner_id").isNotNull()), batch_id)
+            _write(self.records, changes)
+
     def result(self) -> DataFrame:
         return self.mapping.read()
 
@@ -108,7 +132,7 @@ def stream_sync(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     inputs = Inputs(spark, data_dir)
     seeds = {entity.table: inputs.location(entity.table) for entity in OWNED_ENTITIES}
     job = TableSync(output_folder(spark, out_dir), seeds)
-    return replay(inputs.feed_payloads(OWNED_ENTITIES), job, "arrival_no")
+    return replay_feeds(job, inputs, OWNED_ENTITIES)
 
 
 def stream_owner_mapping(
@@ -116,4 +140,4 @@ def stream_owner_mapping(
 ) -> DataFrame:
     """Stream all three feeds into an owner mapping, which drops owners who own nothing any more."""
     job = OwnerMappingSync(output_folder(spark, out_dir))
-    return replay(Inputs(spark, data_dir).feed_payloads(ALL_ENTITIES), job, "arrival_no")
+    return replay_feeds(job, Inputs(spark, data_dir), ALL_ENTITIES)
