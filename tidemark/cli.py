@@ -19,7 +19,7 @@ from tidemark.operators.checkpoints import ERROR, LOOKBACK_MINUTES
 from tidemark.operators.staging import collect_control_rows
 from tidemark.session import build_session
 from tidemark.sinks.jdbc import Database
-from tidemark.sinks.tables import publish
+from tidemark.sinks.tables import OVERLAY_SHARE, publish
 from tidemark.sinks.target import Target
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.deliveries import FeedSource, PageSource, Source
@@ -71,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument(
         "--overlay-share",
         type=float,
-        default=0.1,
+        default=OVERLAY_SHARE,
         help="rewrite a large table only when this share of it has changed",
     )
     sync.add_argument("--buckets", type=int, help="bucket the tables by key, to spare shuffles")

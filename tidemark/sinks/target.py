@@ -23,7 +23,6 @@ class Target(Protocol):
     """The three entity tables, their checkpoints, a log of runs and the owner view."""
 
     spark: SparkSession
-    concurrent_upserts: int
 
     def create(self) -> None:
         """Create whatever is absent, losing nothing."""

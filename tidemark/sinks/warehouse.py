@@ -8,9 +8,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.entities import ALL_ENTITIES, SYNC_STATE, SYNC_STATE_SCHEMA, Entity
+from tidemark.entities import ALL_ENTITIES, BATCH_KEY, SYNC_STATE, SYNC_STATE_SCHEMA, Entity
 from tidemark.folders import Folder
-from tidemark.sinks.tables import KeyedTable
+from tidemark.operators.merge import upsert
+from tidemark.sinks.tables import KeyedTable, SnapshotTable
 from tidemark.sinks.target import (
     OWNER_VIEW,
     RUN_LOG,
@@ -29,11 +30,10 @@ class Warehouse:
 
     ``seeds`` maps table names to existing Parquet data that the tables start from; it is only ever
     read. ``overlay_share`` and ``buckets`` apply to the entity tables; see :class:`KeyedTable`.
-    With overlays, the catalog shows those tables as views over their two layers.
+    With overlays, the catalog shows those tables as views over their two layers. With
+    ``keep_versions``, only so many of the versions that this object wrote are kept per table.
     """
 
-    concurrent_upserts = len(ALL_ENTITIES)
-
     def __init__(
         self,
         folder: Folder,
@@ -41,6 +41,7 @@ class Warehouse:
         seeds: Mapping[str, Folder] | None = None,
         overlay_share: float = 0.0,
         buckets: int | None = None,
+        keep_versions: int | None = None,
     ):
         self.spark = folder.spark
         self.folder = folder
@@ -64,16 +65,20 @@ class Warehouse:
         self.tables[SYNC_STATE] = KeyedTable(
             folder / SYNC_STATE, SYNC_STATE_SCHEMA, ["entity_name"], seeds.get(SYNC_STATE), 0.0
         )
-        self._log = KeyedTable(
-            folder / RUN_LOG, f"{RUN_LOG_SCHEMA}, marks_version bigint", ["run_id", "entity_name"]
-        )
+        self._log = SnapshotTable(folder / RUN_LOG, f"{RUN_LOG_SCHEMA}, marks_version bigint")
+        self.keep_versions = keep_versions
 
     @classmethod
     def starting_from(
-        cls, inputs: Inputs, tables: Iterable[str], folder: Folder, namespace: str | None = None
+        cls,
+        inputs: Inputs,
+        tables: Iterable[str],
+        folder: Folder,
+        namespace: str | None = None,
+        **storage,
     ) -> Warehouse:
         """A warehouse in which the named tables start as the input tables of the same name."""
-        return cls(folder, namespace, {name: inputs.location(name) for name in tables})
+        return cls(folder, namespace, {name: inputs.location(name) for name in tables}, **storage)
 
     def create(self) -> None:
         """Create the namespace and the four tables where absent, and define the owner view."""
@@ -103,11 +108,16 @@ class Warehouse:
         """Upsert checkpoints, and in the same step log the runs that led to them.
 
         The log is written first, noting the version of the checkpoints that it is about to replace.
-        Its rows only count once that has happened, so one write commits both.
+        Its rows only count once that has happened, so one write commits both. Rows that an earlier
+        attempt left without their checkpoints are dropped first, so this write cannot commit them.
         """
+        version, logged = self.tables[SYNC_STATE].version(), self._log.read()
+        committed = logged.where(F.col("marks_version") < version)
         if runs is not None:
-            version = F.lit(self.tables[SYNC_STATE].version()).cast("long")
-            self._log.upsert(runs.withColumn("marks_version", version).coalesce(1))
+            runs = runs.withColumn("marks_version", F.lit(version).cast("long"))
+            self._log.replace(upsert(committed, runs, BATCH_KEY).coalesce(1))
+        elif self._log.version():
+            self._log.replace(committed)
         self._upsert(SYNC_STATE, marks)
 
     def run_log(self) -> DataFrame:
@@ -123,6 +133,9 @@ class Warehouse:
         self.tables[name].upsert(rows)
         if self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
             self._register(name)
+        if self.keep_versions:
+            self.tables[name].expire_own_versions(self.keep_versions)
+            self._log.expire_own_versions(self.keep_versions)
 
     def _register(self, name: str) -> None:
         """Point the catalog at the current version of a table."""
