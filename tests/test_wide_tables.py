@@ -3,17 +3,17 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
-from tests.support import feed_rows, record, rows_of, stored_row, write_tables
+from tests.support import NOON, feed_rows, record, rows_of, stored_row, write_tables
 from tidemark.operators.staging import control_table
 from tidemark.operators.wide_tables import columns_of
 from tidemark.plans.payloads import flatten_all_fields, merge_into_wide_table
 from tidemark.sinks.tables import read_published
 
 
-def merge(folder, payloads: dict[str, dict], **options):
+def merge(folder, payloads: dict[str, dict]):
     rows = [(key, json.dumps(fields)) for key, fields in payloads.items()]
     frame = control_table(folder.spark, rows, "record_id string, payload_json string")
-    return merge_into_wide_table(frame, folder, **options)
+    return merge_into_wide_table(frame, folder)
 
 
 def values(table) -> dict[str, dict]:
@@ -48,25 +48,35 @@ def test_fields_whose_names_clash_get_columns_of_their_own(folder):
     assert sorted(values(merge(folder, {"k": fields}))["k"].values()) == list(range(1, 8))
 
 
-def test_fields_beyond_the_column_limit_are_kept_in_a_map(folder):
-    payloads = {"a": {"common": 1, "rare": {"x": "y"}}, "b": {"common": 2}}
-    table = merge(folder, payloads, max_columns=1)
-    rows = [tuple(row) for row in table.orderBy("record_id").collect()]
-    assert rows == [("a", {"/rare/x": '"y"'}, 1), ("b", {}, 2)]
+def test_every_field_gets_a_column_however_many_there_are(spark, tmp_path):
+    fields = {f"f{n}": n for n in range(520)}
+    data_dir = write_tables(tmp_path, deals_raw=[stored_row("a", **fields)])
+    assert rows_of(flatten_all_fields(spark, data_dir), "filled_rows") == [(1,)] * 521
+
+
+def test_stray_values_are_kept_aside_and_leave_the_types_alone(folder):
+    usual = {"day": "2024-03-10", "at": "2024-03-10T17:30+05:30", "sum": 1.5, "lat": 0.1234567891}
+    stray = {"day": "soon", "at": 7, "sum": 10**40 + 1, "lat": [1]}
+    table = merge(folder, {"a": usual, "b": usual, "c": stray})
+    typed = {"/day": NOON.date(), "/at": NOON, "/sum": Decimal("1.5"), "/lat": 0.1234567891}
+    assert values(table) == {"a": typed, "b": typed, "c": {}}
+    misfits = {row.record_id: row.misfits for row in table.collect()}
+    assert misfits == {"a": {}, "b": {}, "c": {f"/{name}": str(stray[name]) for name in stray}}
 
 
 def test_the_feed_updates_the_stored_rows_and_the_catalogue_says_how(spark, tmp_path, folder):
     data_dir = write_tables(
         tmp_path,
         deals_raw=[stored_row("a", Seats=1), stored_row("b", Seats=2)],
-        deal_feed=feed_rows([record("b", Seats=3), record("b", Seats="many", Next="call"), None]),
+        deal_feed=feed_rows([record("b", Seats=2.5), record("b", Seats="many", Next="call"), None]),
     )
     catalogue = flatten_all_fields(spark, data_dir, out_dir=folder.path)
 
     assert rows_of(catalogue, "entity_name", "column_name", "change", "filled_rows") == [
         ("deals", "id", "kept", 2),
         ("deals", "next", "added", 1),
-        ("deals", "seats", "widened", 2),
+        ("deals", "seats", "widened", 1),
     ]
     written = read_published(folder / "deals_wide")
-    assert rows_of(written, "record_id", "seats") == [("a", "1"), ("b", "many")]
+    rows = rows_of(written, "record_id", "seats", "misfits")
+    assert rows == [("a", Decimal(1), {}), ("b", None, {"/Seats": "many"})]

@@ -1,14 +1,15 @@
 """Inferring typed columns from schemaless payloads, and widening them as the source changes.
 
-Nested objects are flattened, so ``/Owner/id`` gets a column of its own. A column has the narrowest
-type that holds all of its values without loss: boolean, bigint, decimal, a list of strings, or
-else string.
+Every field gets a column, and nested objects are flattened, so ``/Owner/id`` has its own. A column
+has the narrowest type that holds most of its values without loss, and is a string only if no other
+type holds over half of them. The values that do not fit are kept as text in the map
+``misfits``, by their field's path.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -16,14 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import json_values as J
-from tidemark.operators.shapes import distinct_shapes, fields_at_any_depth
+from tidemark.functions.times import parse_date, parse_time
+from tidemark.operators.shapes import fields_at_any_depth
+from tidemark.operators.staging import collect_control_rows
 
-# A table gets no more field columns than this. Rarer fields are kept in the map ``other_fields``.
-MAX_COLUMNS = 500
+MISFITS = "misfits"
 
-OTHER_FIELDS = "other_fields"
+_INTEGER, _DECIMAL, _DOUBLE = "bigint", "decimal(38,9)", "double"
+_DATE, _TIME, _STRING, _LIST = "date", "timestamp_ntz", "string", "array<string>"
 
-_INTEGER, _DECIMAL, _STRING, _LIST = "bigint", "decimal(38,9)", "string", "array<string>"
+# From narrow to wide. A column can become the type that its own maps to, or a string.
+_TYPES = ("boolean", _INTEGER, _DECIMAL, _DOUBLE, _DATE, _TIME, _LIST)
+_WIDER = {_INTEGER: _DECIMAL, _DATE: _TIME}
 
 
 class FieldColumn(NamedTuple):
@@ -38,21 +43,35 @@ def _holds_value(json_type: Column) -> Column:
     return ~json_type.isin("object", "null")
 
 
-def _narrowest_type(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "BOOLEAN", "boolean")
-        .when(kind == "BIGINT", _INTEGER)
-        .when(kind.rlike(r"\ADECIMAL\([12]?\d,\d\)"), _DECIMAL)
-        .when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), _LIST)
-        .otherwise(_STRING)
-    )
+def _readings(value: Column, json_type: Column) -> Column:
+    """A struct with the value in each type, or null where that would lose or invent something."""
+    text = F.when(json_type == "string", J.as_type(value, _STRING))
+    dated = F.when(text.rlike(r"\A\d{1,4}-\d"), text)
+
+    def exactly(data_type: str) -> Column:
+        converted = J.number(value, data_type)
+        is_same = J.canonical(converted.cast("variant")) == J.canonical(value)
+        return F.when(json_type == "number", F.when(is_same, converted))
+
+    def strings_only(elements: Column) -> Column:
+        return F.when(F.forall(elements, F.isnotnull), elements)
 
+    readings = {
+        "boolean": F.when(json_type == "boolean", J.as_type(value, "boolean")),
+        _INTEGER: F.when(json_type == "number", J.text(value).try_cast(_INTEGER)),
+        _DECIMAL: exactly(_DECIMAL),
+        _DOUBLE: exactly(_DOUBLE),
+        _DATE: J.bind(dated, lambda text: F.when(text.isNotNull(), parse_date(text))),
+        _TIME: J.bind(dated, lambda text: F.when(text.isNotNull(), parse_time(text))),
+        _LIST: J.bind(F.transform(J.as_array(value), J.string), strings_only),
+        _STRING: F.coalesce(text, J.canonical(value)),
+    }
+    return F.struct(*(reading.alias(data_type) for data_type, reading in readings.items()))
 
-def _common_type(types: set[str]) -> str:
-    if len(types) == 1:
-        return next(iter(types))
-    return _DECIMAL if types == {_INTEGER, _DECIMAL} else _STRING
+
+def _best_type(fitting: Mapping[str, int], values: int) -> str:
+    best = max(fitting, key=fitting.get)
+    return best if 2 * fitting[best] > values else _STRING
 
 
 def _free_name(path: str, taken: set[str]) -> str:
@@ -61,34 +80,36 @@ def _free_name(path: str, taken: set[str]) -> str:
     return next(name for name in names if name not in taken)
 
 
-def evolve_columns(
-    known: Sequence[FieldColumn], rows: DataFrame, max_columns: int = MAX_COLUMNS
-) -> list[FieldColumn]:
-    """The known columns, widened and extended to hold the payloads of all rows.
+def evolve_columns(table: DataFrame | None, rows: DataFrame) -> list[FieldColumn]:
+    """The columns of a wide table, if there is one, widened and extended for the rows' payloads.
 
     A column keeps its name and place for good. New ones are added most frequent first.
     """
-    columns = {column.field_path: column for column in known}
-    path = F.col("field_path")
-    seen = (
-        fields_at_any_depth(distinct_shapes(rows), "rows")
-        .where(_holds_value(F.col("json_type")))
-        .groupBy(path)
-        .agg(F.collect_set(_narrowest_type(F.col("value"))), F.sum("rows").alias("filled"))
-        .orderBy(path.isin(list(columns)).desc(), F.desc("filled"), path)
-        .limit(max(max_columns, len(columns)))
-    )
-    for field_path, types, _ in seen.collect():
-        if column := columns.get(field_path):
-            wider = _common_type({column.data_type, *types})
-            columns[field_path] = column._replace(data_type=wider)
-        elif len(columns) < max_columns:
-            taken = {"record_id", OTHER_FIELDS, *(c.column_name for c in columns.values())}
-            name = _free_name(field_path, taken)
-            columns[field_path] = FieldColumn(field_path, name, _common_type(set(types)))
+    columns = {} if table is None else {column.field_path: column for column in columns_of(table)}
+    stored = {} if table is None else filled_rows(table)
+    taken = {"record_id", MISFITS, *stored}
+    for path, values, *counts in _count_fitting_values(rows):
+        fitting = dict(zip(_TYPES, counts))
+        if (column := columns.get(path)) is None:
+            taken.add(name := _free_name(path, taken))
+            columns[path] = FieldColumn(path, name, _best_type(fitting, values))
+        elif column.data_type != _STRING:
+            held = stored[column.column_name]
+            choices = column.data_type, _WIDER.get(column.data_type)
+            fitting = {kind: held + fitting[kind] for kind in choices if kind}
+            columns[path] = column._replace(data_type=_best_type(fitting, held + values))
     return list(columns.values())
 
 
+def _count_fitting_values(rows: DataFrame) -> list[tuple]:
+    """Each field's path, its number of values, and how many of them each type holds."""
+    fields = fields_at_any_depth(rows).where(_holds_value(F.col("json_type")))
+    read = J.with_parsed(fields, "readings", _readings(F.col("value"), F.col("json_type")))
+    counts = (F.count(F.col("readings")[data_type]) for data_type in _TYPES)
+    totals = collect_control_rows(read.groupBy("field_path").agg(F.count("*"), *counts))
+    return sorted(totals, key=lambda total: (-total[1], total[0]))
+
+
 def _labelled(value: Column, column: FieldColumn) -> Column:
     return value.alias(column.column_name, metadata={"field_path": column.field_path})
 
@@ -102,31 +123,30 @@ def columns_of(table: DataFrame) -> list[FieldColumn]:
     ]
 
 
-def to_wide(rows: DataFrame, columns: Sequence[FieldColumn], has_others: bool) -> DataFrame:
-    """Spread the payloads of keyed rows over the columns.
+def filled_rows(table: DataFrame) -> dict[str, int]:
+    """For each column of a table, the number of rows that have a value."""
+    return table.agg(*(F.count(name).alias(name) for name in table.columns)).first().asDict()
 
-    ``has_others`` says that some fields may lack a column; they are kept as JSON by their path.
-    """
-    payload = F.col("payload_json")
 
-    def value(column: FieldColumn) -> Column:
-        top, *nested = J.path_names(column.field_path)
-        found = F.col("fields")[top]
-        for name in nested:
-            found = J.as_object(found)[name]
-        return _labelled(F.when(~J.is_object(found), J.as_type(found, column.data_type)), column)
-
-    others = F.create_map().cast("map<string, string>")
-    if has_others:
-        paths = [column.field_path for column in columns]
-        rest = F.filter(
-            J.nested_fields(payload),
-            lambda field: _holds_value(field["json_type"]) & ~field["field_path"].isin(paths),
-        )
-        texts = F.transform(rest, lambda field: F.to_json(field["value"]))
-        others = F.coalesce(F.map_from_arrays(rest["field_path"], texts), others)
-    parsed = J.with_parsed(rows, "fields", J.all_fields(payload))
-    return parsed.select("record_id", others.alias(OTHER_FIELDS), *map(value, columns))
+def to_wide(rows: DataFrame, columns: Sequence[FieldColumn]) -> DataFrame:
+    """Spread the payloads of keyed rows over the columns."""
+    fields = F.filter(J.nested_fields(F.col("payload_json")), lambda f: _holds_value(f.json_type))
+    entries = F.transform(fields, lambda f: F.struct(f.field_path, _readings(f.value, f.json_type)))
+    readings = F.col("readings")
+
+    def is_misfit(path: Column, reading: Column) -> Column:
+        misfit = F.lit(False)
+        for kind in _TYPES:
+            paths = [column.field_path for column in columns if column.data_type == kind]
+            misfit |= reading[kind].isNull() & path.isin(paths)
+        return misfit
+
+    misfits = F.transform_values(F.map_filter(readings, is_misfit), lambda _, read: read[_STRING])
+    return J.with_parsed(rows, "readings", F.map_from_entries(entries)).select(
+        "record_id",
+        misfits.alias(MISFITS),
+        *(_labelled(readings[column.field_path][column.data_type], column) for column in columns),
+    )
 
 
 def widen(table: DataFrame, columns: Sequence[FieldColumn]) -> DataFrame:
@@ -139,4 +159,4 @@ def widen(table: DataFrame, columns: Sequence[FieldColumn]) -> DataFrame:
             return F.to_json(old.cast("variant"))
         return (old if old_type else F.lit(None)).cast(column.data_type)
 
-    return table.select("record_id", OTHER_FIELDS, *(_labelled(value(c), c) for c in columns))
+    return table.select("record_id", MISFITS, *(_labelled(value(c), c) for c in columns))

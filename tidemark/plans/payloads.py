@@ -11,11 +11,11 @@ from tidemark.entities import ALL_ENTITIES, Entity
 from tidemark.folders import Folder, output_folder
 from tidemark.functions import json_values as J
 from tidemark.operators import wide_tables
-from tidemark.operators.merge import latest, stack
+from tidemark.operators.merge import latest, stack, without_keys
 from tidemark.operators.projection import derive, keyed
 from tidemark.operators.shapes import distinct_shapes, fields_at_any_depth, top_level_fields
 from tidemark.operators.staging import control_table, stage_if_large
-from tidemark.operators.wide_tables import MAX_COLUMNS, FieldColumn
+from tidemark.operators.wide_tables import MISFITS, FieldColumn
 from tidemark.session import concurrently
 from tidemark.sinks.tables import publish, read_published
 from tidemark.sources.inputs import Inputs, label
@@ -61,23 +61,19 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_into_wide_table(
-    rows: DataFrame,
-    folder: Folder,
-    payloads: DataFrame | None = None,
-    max_columns: int = MAX_COLUMNS,
+    rows: DataFrame, folder: Folder, payloads: DataFrame | None = None
 ) -> DataFrame:
     """Upsert rows with a distinct ``record_id`` and a ``payload_json`` into a wide typed table.
 
     The table gains a column for every new field of the rows, or of ``payloads``, which must then
-    include them. A column is widened when a value does not fit it. Schema and rows change in the
-    same write. Returns the table as read back.
+    include them. A column is widened when a wider type holds more of its values. Schema and rows
+    change in the same write. Returns the table as read back.
     """
     table = read_published(folder)
-    known = [] if table is None else wide_tables.columns_of(table)
-    columns = wide_tables.evolve_columns(known, rows if payloads is None else payloads, max_columns)
-    wide = wide_tables.to_wide(rows, columns, has_others=len(columns) >= max_columns)
+    columns = wide_tables.evolve_columns(table, rows if payloads is None else payloads)
+    wide = wide_tables.to_wide(rows, columns)
     if table is not None:
-        kept = table.join(rows.select("record_id"), "record_id", "left_anti")
+        kept = without_keys(table, rows.select("record_id"))
         wide = stack([wide, wide_tables.widen(kept, columns)])
     publish(wide, folder)
     return read_published(folder)
@@ -89,7 +85,8 @@ def flatten_all_fields(
     """Keep a table ``<entity>_wide`` with one typed column per field; returns their columns.
 
     A table starts from the stored rows and then takes in the feed. ``change`` says whether the
-    feed added a column, widened it or kept it, and ``filled_rows`` how many rows have a value.
+    feed added a column, widened it or kept it. ``filled_rows`` have a value in it, and
+    ``misfit_rows`` have one of another type, which is kept in the table's ``misfits``.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     tasks = [partial(_flatten, inputs, e, folder / f"{e.name}_wide") for e in ALL_ENTITIES]
@@ -108,19 +105,19 @@ def _flatten(inputs: Inputs, entity: Entity, folder: Folder) -> DataFrame:
 
 def _catalogue(before: list[FieldColumn], table: DataFrame) -> DataFrame:
     old_types = {column.field_path: column.data_type for column in before}
-    columns = wide_tables.columns_of(table)
+    columns, filled = wide_tables.columns_of(table), wide_tables.filled_rows(table)
     described = control_table(
         table.sparkSession,
-        [(*column, old_types.get(column.field_path)) for column in columns],
-        "field_path string, column_name string, data_type string, previous_type string",
-    )
-    counts = [part for c in columns for part in (F.lit(c.column_name), F.count(c.column_name))]
-    filled = table.agg(F.create_map(*counts).cast("map<string, bigint>").alias("filled")).select(
-        F.explode("filled").alias("column_name", "filled_rows")
+        [(*c, old_types.get(c.field_path), filled[c.column_name]) for c in columns],
+        "field_path string, column_name string, data_type string, previous_type string, "
+        "filled_rows bigint",
     )
+    misfits = table.select(F.explode(F.map_keys(MISFITS)).alias("field_path"))
+    misfits = misfits.groupBy("field_path").agg(F.count("*").alias("misfit_rows"))
     change = (
         F.when(F.col("previous_type").isNull(), "added")
         .when(F.col("previous_type") != F.col("data_type"), "widened")
         .otherwise("kept")
     )
-    return described.withColumn("change", change).join(filled, "column_name")
+    catalogue = described.withColumn("change", change).join(misfits, "field_path", "left")
+    return catalogue.fillna({"misfit_rows": 0})
