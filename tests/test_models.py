@@ -162,3 +162,17 @@ def test_planted_outages_and_mass_edits_are_flagged_and_weekends_are_not(spark,
         (13, "deals", "mass_edit"),
         (20, "deals", "bad_records"),
     ]
+
+
+def test_every_pair_that_shares_a_value_is_scored_and_common_values_count_less(spark, tmp_path):
+    shared = {"a": "5550100", "b": "5550100", "c": "5550100", "x": "5550111", "y": "5550111"}
+    contacts = [stored_row(key, Phone=phone) for key, phone in shared.items()]
+    contacts += [stored_row(f"s{n}", Phone="5550000") for n in range(60)]
+    contacts += [
+        stored_row(key, Phone="5550000", First_Name="Ann", Last_Name=name)
+        for key, name in {"t": "Lee", "u": "Lea"}.items()
+    ]
+    scored = contact_match_model(spark, write_tables(tmp_path, contacts_raw=contacts))
+    chance = {a + b: p for a, b, p in rows_of(scored, "left_id", "right_id", "match_probability")}
+    assert set(chance) == {"ab", "ac", "bc", "xy", "tu"}
+    assert chance["bc"] < chance["xy"]

@@ -4,16 +4,29 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of
+from tests.support import (
+    feed_rows,
+    largest_share,
+    plan_of,
+    record,
+    rows_of,
+    stored_row,
+    timer_runs,
+    write_tables,
+)
 from tidemark.entities import CONTACTS
+from tidemark.jobs import all_jobs
 from tidemark.operators.merge import upsert, without_keys
+from tidemark.operators.similarity import alike_pairs
 from tidemark.plans.deals import top_deals_per_owner
 from tidemark.plans.history import snapshot_as_of
 from tidemark.plans.owners import owner_mapping
 from tidemark.plans.projections import project_records
 from tidemark.plans.upserts import last_arrival, merge_match
+from tidemark.session import settings
 from tidemark.sources.deliveries import FeedSource
 from tidemark.sources.inputs import Inputs
 
@@ -72,3 +85,45 @@ def test_keys_too_many_to_broadcast_still_spare_most_of_the_table_its_shuffle(sp
     kept.collect()
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", formatted_plan(kept))
     assert 0 < max(map(float, shuffled)) < 3_000
+
+
+def rows_shuffled_by(spark, group: str, action) -> int:
+    """Run an action in a job group of its own, and count the rows that its stages shuffled."""
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["100k", "-1"])
+@pytest.mark.parametrize(
+    "name",
+    "upsert_changed_only upsert_newest_wins merge_match record_history field_changes".split()
+    + ["incremental_full_drift"],
+)
+def test_a_small_feed_does_not_shuffle_the_stored_table(spark, tmp_path, name, broadcast_limit):
+    data_dir = write_tables(
+        tmp_path,
+        contacts_raw=[stored_row(str(n)) for n in range(50_000)],
+        contact_feed=feed_rows([record("0", "11:00")], [record(n, "09:00") for n in range(100)]),
+        sync_runs=timer_runs(2),
+    )
+
+    def run():
+        all_jobs()[name](spark, data_dir).write.format("noop").mode("append").save()
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        shuffled = rows_shuffled_by(spark, name + broadcast_limit, run)
+    assert 0 < shuffled < (1_000 if broadcast_limit == "100k" else 10_000)
+
+
+def test_the_pairs_of_many_namesakes_are_made_by_all_tasks(spark):
+    holders = spark.range(2000).selectExpr("id AS record_id", "'a' AS group", "'ann lee' AS text")
+    pairs = alike_pairs(holders, 2).select("left_id", "right_id")
+    assert pairs.count() == pairs.distinct().count() == 2000 * 1999 // 2
+    assert largest_share(pairs) < 0.3

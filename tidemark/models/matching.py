@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from tidemark.entities import CONTACTS
 from tidemark.folders import output_folder
 from tidemark.functions.text import non_empty, strip
-from tidemark.operators.merge import stack
-from tidemark.operators.similarity import near_texts
+from tidemark.operators.similarity import alike_pairs
 from tidemark.operators.skew import lookup
 from tidemark.operators.staging import collect_control_rows, control_table, stage
-from tidemark.plans.duplicates import MAX_HOLDERS, MAX_NAME_EDITS, contact_links
+from tidemark.plans.duplicates import MAX_HOLDERS, MAX_NAME_EDITS
 from tidemark.sinks.tables import publish
 from tidemark.sources.inputs import Inputs
 
@@ -40,25 +39,31 @@ EM_ITERATIONS = 50
 MERGE_FROM_PROBABILITY = 0.9
 
 _PLACES = ("account_id", "mailing_city")
+_VALUES = ("match_email", "match_phone")
 
-Outcomes = tuple[str | None, ...]
+# An outcome per field, and last the pair's discount.
+Outcomes = tuple[str | float | None, ...]
 
 
 class MatchModel(NamedTuple):
-    """The log odds that a random pair is one person, and what each outcome of a field adds."""
+    """The log odds that a random pair is one person, and what each outcome of a field adds.
+
+    The same email or phone has its full weight if nobody else holds it. A pair's ``discount`` takes
+    off the logarithm of how many contacts it could as well have been shared with.
+    """
 
     prior_log_odds: float
     weights: Mapping[tuple[str, str], float]
 
     def probability(self, outcomes: Outcomes) -> float:
         """The chance of a match, given an outcome per field. A missing value says nothing."""
-        seen = zip(CLOSE_WITHIN, outcomes, strict=True)
-        evidence = sum(self.weights.get(key, 0.0) for key in seen)
-        return 1 / (1 + exp(-self.prior_log_odds - evidence))
+        *seen, discount = outcomes
+        evidence = sum(self.weights.get(key, 0.0) for key in zip(CLOSE_WITHIN, seen, strict=True))
+        return 1 / (1 + exp(discount - self.prior_log_odds - evidence))
 
     def probability_column(self) -> Column:
-        """:meth:`probability` for rows with a column of outcomes per field."""
-        log_odds = F.lit(self.prior_log_odds)
+        """:meth:`probability` for rows with a column of outcomes per field, and ``discount``."""
+        log_odds = self.prior_log_odds - F.col("discount")
         for (field, outcome), weight in self.weights.items():
             log_odds += F.when(F.col(field) == outcome, weight).otherwise(0.0)
         return 1 / (1 + F.exp(-log_odds))
@@ -81,6 +86,7 @@ def fit_match_model(
 ) -> MatchModel:
     """Estimate the model from counts of outcomes. Pairs that are no candidates are non-matches."""
     by_chance = _outcome_shares(random_pairs, 1)
+    by_chance |= dict.fromkeys([("email", SAME), ("phone", SAME)], 1 / max(contacts - 1, 1))
     all_pairs = max(contacts * (contacts - 1) / 2, 1)
     matches = {outcomes: count / 2 for outcomes, count in candidates.items()}
     for _ in range(EM_ITERATIONS):
@@ -92,7 +98,7 @@ def fit_match_model(
 
 
 def _comparable_contacts(inputs: Inputs) -> DataFrame:
-    """The compared fields of every contact, with placeholder emails and phones as missing.
+    """The compared fields of every contact, and how many hold its email and its phone, if several.
 
     Colleagues share both account and city, so the two count as one field: the ``place``.
     """
@@ -100,36 +106,29 @@ def _comparable_contacts(inputs: Inputs) -> DataFrame:
     contacts = inputs.stored_details(CONTACTS, details).select("record_id", *details)
     city = non_empty(F.lower(strip(F.col("mailing_city"))))
     contacts = stage(contacts.withColumn("mailing_city", city))
-    for name in ("match_email", "match_phone"):
-        common = contacts.groupBy(name).count().where(F.col("count") > MAX_HOLDERS)
-        personal = F.when(F.col("count").isNull(), F.col(name))
-        contacts = stage(lookup(contacts, common, name).withColumn(name, personal).drop("count"))
+    for name in _VALUES:
+        held = contacts.dropna(subset=name).groupBy(name).agg(F.count("*").alias(f"{name}_holders"))
+        contacts = stage(lookup(contacts, held.where(F.col(f"{name}_holders") > 1), name))
     return contacts
 
 
-def _candidate_pairs(contacts: DataFrame) -> DataFrame:
-    """Pairs that share an email or phone, a name and a city, or an account and alike names.
+def _candidate_pairs(contacts: DataFrame, max_holders: int) -> DataFrame:
+    """Every pair within every block; see :func:`contact_match_model` for the blocks."""
 
-    Contacts with the same value are each paired with the first of them, not with each other.
-    """
-    places = F.array(*(F.concat(F.lit(f"{name} "), name) for name in _PLACES))
-    named = contacts.select(
-        "record_id", F.explode(places).alias("group"), F.col("match_name").alias("text")
-    ).dropna()
-    names = stage(named.groupBy("group", "text").agg(F.min("record_id").alias("first_holder")))
-    alike = (
-        near_texts(names.where(F.col("group").startswith("account_id")), MAX_NAME_EDITS)
-        .join(names, ["group", "text"])
-        .join(names.toDF("group", "other_text", "record_id"), ["group", "other_text"])
-    )
-    ids = ["record_id", "first_holder"]
-    links = [contact_links(contacts), lookup(named, names, ["group", "text"]), alike]
-    return (
-        stack(part.select(*ids) for part in links)
-        .where(F.col("record_id") != F.col("first_holder"))
-        .select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
-        .distinct()
-    )
+    def block(*names: str) -> Column:
+        values = F.to_json(F.struct(*names))
+        return F.when(F.concat(*names).isNotNull(), values)
+
+    def pairs(blocks: list[Column], text: Column, max_edits: int) -> DataFrame:
+        groups = F.explode(F.array(*blocks)).alias("group")
+        holders = contacts.select("record_id", groups, text.alias("text")).dropna()
+        return alike_pairs(holders, max_edits).select("left_id", "right_id")
+
+    rare = [F.when(F.col(f"{name}_holders") <= max_holders, block(name)) for name in _VALUES]
+    common = [F.when(F.col(f"{name}_holders") > max_holders, block(name)) for name in _VALUES]
+    whole = pairs([*rare, block("match_name", "mailing_city")], F.lit(""), 0)
+    by_name = pairs([*common, block("account_id")], F.col("match_name"), MAX_NAME_EDITS)
+    return whole.union(by_name).distinct()
 
 
 def _outcomes(left: Column, right: Column) -> list[Column]:
@@ -145,11 +144,15 @@ def _outcomes(left: Column, right: Column) -> list[Column]:
         .when(~same_account | ~same_city, DIFFERENT)
     )
     texts = (compare(f"match_{f}", CLOSE_WITHIN[f]).alias(f) for f in ("name", "email", "phone"))
-    return [*texts, place.alias("place")]
+    discount = sum(
+        F.when(left[name] == right[name], F.log(left[f"{name}_holders"] - 1)).otherwise(0)
+        for name in _VALUES
+    )
+    return [*texts, place.alias("place"), F.round(discount, 1).alias("discount")]
 
 
-def _compare_candidates(contacts: DataFrame) -> DataFrame:
-    pairs = _candidate_pairs(contacts)
+def _compare_candidates(contacts: DataFrame, max_holders: int) -> DataFrame:
+    pairs = _candidate_pairs(contacts, max_holders)
     for side in ("left", "right"):
         details = contacts.select(F.col("record_id").alias(f"{side}_id"), F.struct("*").alias(side))
         pairs = lookup(stage(pairs), details, f"{side}_id", "inner")
@@ -166,7 +169,7 @@ def _compare_at_random(contacts: DataFrame, count: int) -> DataFrame:
 
 
 def _count_outcomes(compared: DataFrame) -> dict[Outcomes, int]:
-    counts = collect_control_rows(compared.groupBy(*CLOSE_WITHIN).count(), 4 ** len(CLOSE_WITHIN))
+    counts = collect_control_rows(compared.groupBy(*CLOSE_WITHIN, "discount").count())
     return {tuple(row[:-1]): row[-1] for row in sorted(counts, key=str)}
 
 
@@ -176,14 +179,19 @@ def contact_match_model(
     *,
     out_dir: str | None = None,
     merge_from: float = MERGE_FROM_PROBABILITY,
+    max_holders: int = MAX_HOLDERS,
 ) -> DataFrame:
     """Score likely pairs of contacts, and propose merging those that are probably one person.
 
+    Every pair is scored that shares an email or phone, a name and a city, or an account and alike
+    names. An email or phone with over ``max_holders`` holders is treated like an account: it pairs
+    those with alike names. Any shared value counts for less, the more contacts hold it.
+
     Each row shows how name, email, phone and place compare. The learnt weights are written to the
     table ``match_weights``.
     """
     contacts = _comparable_contacts(Inputs(spark, data_dir))
-    compared, count = stage(_compare_candidates(contacts)), contacts.count()
+    compared, count = stage(_compare_candidates(contacts, max_holders)), contacts.count()
     by_chance = _count_outcomes(_compare_at_random(contacts, count))
     model = fit_match_model(_count_outcomes(compared), by_chance, count)
 

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from tidemark.operators.merge import stack
 from tidemark.operators.skew import lookup
 from tidemark.operators.staging import stage
+from tidemark.session import shuffle_partitions
 
 # Blocks with more texts than this are divided further. It affects speed only, never the result.
 CROWDED_BLOCK = 100
 
+# The holders of a text are paired in tiles of about this many a side, each in any task.
+TILE_SIDE = 200
+
 
 def near_texts(texts: DataFrame, max_edits: int, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
     """All pairs of different texts of one ``group`` that are at most ``max_edits`` apart.
@@ -43,6 +47,46 @@ def near_texts(texts: DataFrame, max_edits: int, crowded_block: int = CROWDED_BL
         probes = stage(lookup(probes, crowded, "block", "left_semi").distinct())
 
 
+def alike_pairs(holders: DataFrame, max_edits: int) -> DataFrame:
+    """All pairs of records of one ``group`` whose ``text`` is equal or within ``max_edits``.
+
+    ``holders`` has distinct rows of ``record_id``, ``group`` and ``text``. Each pair comes once per
+    group, as ``left_id``, ``right_id``, ``group`` and ``edit_distance``. The search runs over the
+    distinct texts. Their holders are then paired tile by tile, so many namesakes use all tasks.
+    """
+    name, tasks = ["group", "text"], shuffle_partitions(holders.sparkSession)
+    holders = stage(holders)
+    texts = stage(holders.groupBy(*name).count())
+    namesakes = texts.where(F.col("count") > 1).select(
+        *name, F.col("text").alias("other_text"), F.lit(0).alias("edit_distance")
+    )
+    matches = stage(stack([near_texts(texts, max_edits), namesakes])) if max_edits else namesakes
+
+    tile = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("count") / TILE_SIDE))
+    tiles = stage(
+        lookup(holders, texts.where(F.col("count") > TILE_SIDE), name)
+        .groupBy(*name, F.coalesce(tile, F.lit(0)).alias("tile"))
+        .agg(F.collect_list("record_id").alias("ids"))
+    )
+    one_side = stage(lookup(tiles, matches, name, "inner"))
+    others = tiles.toDF("group", "other_text", "other_tile", "other_ids")
+    differ, ids = F.col("edit_distance") > 0, (F.col("id"), F.col("other_id"))
+    return (
+        lookup(one_side, others, ["group", "other_text"], "inner")
+        .where(differ | (F.col("tile") <= F.col("other_tile")))
+        .repartition(tasks, *name, "other_text", "tile", "other_tile")
+        .withColumn("id", F.explode("ids"))
+        .withColumn("other_id", F.explode("other_ids"))
+        .where(differ | (F.col("tile") < F.col("other_tile")) | (ids[0] < ids[1]))
+        .select(
+            F.least(*ids).alias("left_id"),
+            F.greatest(*ids).alias("right_id"),
+            "group",
+            "edit_distance",
+        )
+    )
+
+
 def _probe_places(max_edits: int) -> list[tuple[int, int, int]]:
     """Where a text must be searched: (how much shorter the other is, segment, shift).
 

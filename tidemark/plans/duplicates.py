@@ -9,7 +9,7 @@ from tidemark.entities import CONTACTS
 from tidemark.functions.times import to_micros
 from tidemark.operators.components import connected_components
 from tidemark.operators.merge import stack
-from tidemark.operators.similarity import near_texts
+from tidemark.operators.similarity import alike_pairs
 from tidemark.operators.skew import lookup
 from tidemark.operators.staging import stage
 from tidemark.sources.inputs import Inputs
@@ -58,33 +58,11 @@ def merge_duplicate_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_contact_names(
     spark: SparkSession, data_dir: str, *, max_edits: int = MAX_NAME_EDITS
 ) -> DataFrame:
-    """Find all pairs of contacts in one account whose names differ by a small typing error.
-
-    The search runs over distinct names, and only its matches are expanded to contacts.
-    """
+    """Find all pairs of contacts in one account whose names differ by a small typing error."""
     contacts = Inputs(spark, data_dir).stored_details(CONTACTS, ["account_id", "match_name"])
     contacts = contacts.select("record_id", "account_id", "match_name").dropna()
-    contacts = stage(contacts.toDF("record_id", "group", "text"))
-
-    names = stage(contacts.groupBy("group", "text").count())
-    namesakes = names.where(F.col("count") > 1).select(
-        "group", "text", F.col("text").alias("other_text"), F.lit(0).alias("edit_distance")
-    )
-    matches = stack([near_texts(names, max_edits), namesakes])
-
-    one_side = stage(lookup(contacts, matches, ["group", "text"], "inner").drop("text"))
-    others = contacts.toDF("other_id", "group", "other_text")
-    ids = F.col("record_id"), F.col("other_id")
-    return (
-        lookup(one_side, others, ["group", "other_text"], "inner")
-        .where((F.col("edit_distance") > 0) | (ids[0] < ids[1]))
-        .select(
-            F.least(*ids).alias("left_id"),
-            F.greatest(*ids).alias("right_id"),
-            F.col("group").alias("account_id"),
-            "edit_distance",
-        )
-    )
+    pairs = alike_pairs(contacts.toDF("record_id", "group", "text"), max_edits)
+    return pairs.withColumnRenamed("group", "account_id")
 
 
 def contact_links(contacts: DataFrame) -> DataFrame:
