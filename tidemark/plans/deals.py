@@ -156,8 +156,8 @@ def deal_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def deal_stages_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the number and value of the deals in each stage after every run.
 
-    The deals are not repeated for each run. Each state of a deal holds for a span of runs, states
-    are totalled by stage and span, and only those totals are spread over the runs.
+    The deals are not repeated for each run. Each state of a deal holds for a span of runs. It
+    is added where that begins and taken off where it ends, and a running sum gives the totals.
     """
     inputs = Inputs(spark, data_dir)
     versions = _deal_versions(inputs, ["stage", "amount"], [])
@@ -170,17 +170,27 @@ def deal_stages_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("deals"), F.sum("amount").alias("amount"))
     )
 
-    runs = [run.run_id for run in collect_control_rows(inputs.table("sync_runs").select("run_id"))]
-    since, until = F.col("since"), F.col("until")
-    covered = F.filter(
-        F.lit(runs).cast("array<bigint>"),
-        lambda run: (since.isNull() | (run >= since)) & (until.isNull() | (run < until)),
+    ends = F.create_map(F.lit(1), F.col("since"), F.lit(-1), F.col("until"))
+    steps = (
+        spans.select("*", F.explode(ends).alias("sign", "run_id"))
+        .where((F.col("sign") > 0) | F.col("run_id").isNotNull())
+        .withColumns({name: F.col("sign") * F.col(name) for name in ("deals", "amount")})
     )
+    runs = [run.run_id for run in collect_control_rows(inputs.table("sync_runs").select("run_id"))]
+    every_run = F.explode(F.lit(runs).cast("array<bigint>")).alias("run_id")
+    reported = spans.select("stage").distinct().select("*", every_run, F.lit(True).alias("is_run"))
+
+    # A stage has one row per run here.
+    so_far = Window.partitionBy("stage").orderBy("run_id")
     return (
-        spans.withColumn("run_id", F.explode(covered))
+        stack([steps, reported])
         .groupBy("run_id", "stage")
         .agg(
-            F.sum("deals").alias("deal_count"),
-            F.coalesce(F.sum("amount"), F.lit(0)).cast(_TOTAL).alias("total_amount"),
+            F.sum(F.sum("deals")).over(so_far).alias("deal_count"),
+            F.sum(F.sum("amount")).over(so_far).alias("total_amount"),
+            F.bool_or("is_run").alias("is_run"),
         )
+        .where(F.col("is_run") & (F.col("deal_count") > 0))
+        .withColumn("total_amount", F.coalesce("total_amount", F.lit(0)).cast(_TOTAL))
+        .drop("is_run")
     )
