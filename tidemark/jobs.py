@@ -6,24 +6,29 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tidemark import models, plans, streaming
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that starts with ``spark`` and ``data_dir``."""
-    modules = (
-        import_module(found.name)
-        for package in (plans, streaming, models)
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    )
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's public functions that start with ``spark`` and ``data_dir``."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job on CRM records."""
+    return {
+        name: job
+        for package in (plans, streaming, models)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        for name, job in jobs_in(import_module(found.name)).items()
+    }
