@@ -67,23 +67,21 @@ def _finer_masks(mask: int, blocks: int) -> list[int]:
 
 def _deal(table: DataFrame, blocks: int, max_cell_rows: int) -> DataFrame:
     """The rows of the table, repeated for each of their cells. No cell has too many."""
-    crowded, masks, settled = table.withColumn("parent", F.lit(0).cast("long")), [0], []
-    while masks:
-        finer = [(mask, child) for mask in masks for child in _finer_masks(mask, blocks)]
-        finer = control_table(table.sparkSession, finer, "parent long, mask long")
-        cells = crowded.join(F.broadcast(finer), "parent").drop("parent")
-        cells = cells.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        if settled:
-            cells = stage(cells.dropDuplicates(["mask", "fingerprint"]))
+    first_masks = F.lit(_finer_masks(0, blocks)).cast("array<bigint>")
+    rows, settled = table.withColumn("mask", F.explode(first_masks)), []
+    while True:
+        cells = rows.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = cells.groupBy(*_CELL).count()
-        too_large = stage(sizes.where(F.col("count") > max_cell_rows).select(*_CELL))
-        masks = [mask for (mask,) in collect_control_rows(too_large.select("mask").distinct())]
-        if masks:
-            crowded = lookup(cells, too_large, _CELL, "left_semi")
-            crowded = crowded.select("fingerprint", "distances", F.col("mask").alias("parent"))
-            cells = lookup(cells, too_large, _CELL, "left_anti")
-        settled.append(cells)
-    return reduce(DataFrame.unionByName, settled)
+        crowded = stage(sizes.where(F.col("count") > max_cell_rows).select(*_CELL))
+        if not (masks := collect_control_rows(crowded.select("mask").distinct())):
+            return reduce(DataFrame.unionByName, settled, cells)
+        settled.append(lookup(cells, crowded, _CELL, "left_anti"))
+
+        finer = [(mask, child) for (mask,) in masks for child in _finer_masks(mask, blocks)]
+        finer = control_table(table.sparkSession, finer, "mask long, finer long")
+        split = lookup(cells, crowded, _CELL, "left_semi").join(F.broadcast(finer), "mask")
+        split = split.select("fingerprint", "distances", F.col("finer").alias("mask"))
+        rows = stage(split.distinct())
 
 
 def _cell_numbers(rows: pa.RecordBatch) -> np.ndarray:
