@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.json_values import bind
 from tidemark.functions.names import unused_name
 from tidemark.llm.corpus import document_key
 from tidemark.llm.texts import AT_ASCII_PUNCTUATION, Words, lists_of, struct_array
@@ -90,7 +91,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[D
     probed = stage(_probe(docs, prefixes, reach or {shingle_words: 0}))
     found = lookup(stage(_occurrences(probed, prefixes)), windows, "window", "inner")
     hits = found.groupBy("key").agg(
-        _merged(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans"),
+        _merged(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     return probed, stage(hits)
@@ -104,7 +105,7 @@ def _runs(words: Column, length: int) -> Column:
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    items = benchmark.select("item_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
+    items = benchmark.withColumn("words", F.regexp_extract_all(lowered, F.lit(WORD), 0))
     windows = items.select("item_id", F.explode(_runs(items.words, window_words)).alias("window"))
     return windows.where(F.col("window") != "").distinct()
 
@@ -197,7 +198,8 @@ def _probe(docs: DataFrame, prefixes: DataFrame, reach: dict[int, int]) -> DataF
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
-    pairs = lookup(probed.select("key", "n_words", F.inline("probes")), prefixes, "shingle", "inner")
+    probes = probed.select("key", "n_words", F.inline("probes"))
+    pairs = lookup(probes, prefixes, "shingle", "inner")
     start = pairs.position - pairs["offset"]
     end = start + pairs.length
     fits = (pairs.length <= pairs.n_words) & (start >= 0) & (end <= pairs.n_words)
@@ -208,12 +210,16 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch made one."""
+    """The spans in order, with those that overlap or touch made one."""
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.start <= last.end, extended).otherwise(F.array_append(merged, span))
+    def runs_of(places: Column) -> Column:
+        def lacking_neighbour(step: int) -> Column:
+            return F.filter(places, lambda at, n: ~F.get(places, n + step).eqNullSafe(at + step))
 
-    return F.aggregate(spans, F.array().cast("array<struct<start: bigint, end: bigint>>"), add)
+        def span(first: Column, last: Column) -> Column:
+            return F.struct(first.alias("start"), (last + 1).alias("end"))
+
+        return F.zip_with(lacking_neighbour(-1), lacking_neighbour(1), span)
+
+    covered = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1)))
+    return bind(F.sort_array(F.array_distinct(covered)), runs_of)
