@@ -20,9 +20,17 @@ CASES = [
     ({"prompt": "q", "completion": "a", "meta": {"tags": ["x"]}}, "prompt", EXCHANGE),
     ({"completion": "a", "prompt": "q", "system": "s"}, "prompt", [("system", "s"), *EXCHANGE]),
     ({"instruction": "q", "input": "", "output": "a", "system": None}, "instruction", EXCHANGE),
-    ({"question": "q", "context": "c", "answer": 4}, "question", [("user", "q\n\nc"), ("assistant", "4")]),
+    (
+        {"question": "q", "context": "c", "answer": 4},
+        "question",
+        [("user", "q\n\nc"), ("assistant", "4")],
+    ),
     ({"conversations": SPEAKERS}, "speakers", EXCHANGE),
-    ({"messages": [{"role": "tool", "content": None}, {"content": "x"}]}, "messages", [("tool", ""), ("", "x")]),
+    (
+        {"messages": [{"role": "tool", "content": None}, {"content": "x"}]},
+        "messages",
+        [("tool", ""), ("", "x")],
+    ),
     ({"messages": [{"role": "user", "content": PARTS}]}, "message_parts", [("user", "qr")]),
     ({"contents": [{"role": "model", "parts": PARTS}]}, "contents", [("assistant", "qr")]),
     ({"thread": {"posts": [{"author": {"role": "user"}, "body": "q"}]}}, "thread", EXCHANGE[:1]),
@@ -67,7 +75,10 @@ def test_hostile_turns_make_the_round_trip(spark):
     def noise():
         return "".join(rng.choices(pieces, k=rng.randint(0, 8)))
 
-    chats = [[(rng.choice(["assistant", noise()]), noise()) for _ in range(n % 6)] for n in range(300)]
+    def turn():
+        return rng.choice(["assistant", noise()]), noise()
+
+    chats = [[turn() for _ in range(n % 6)] for n in range(300)]
     chats.append([("assistant", prose(1, 30_000))] + [("user", "again")] * 3000)
     formatted = format_chats(control_table(spark, enumerate(chats), f"n int, turns {TURNS}"))
     read = rows_of(formatted.select("n", parse_turns("formatted"), loss_text("segments")))
@@ -77,8 +88,9 @@ def test_hostile_turns_make_the_round_trip(spark):
 
 def test_rows_are_gathered_in_a_defined_order(spark):
     schema = "conv_id long, turn long, role string, text string"
-    rows = [(1, None, "user", "last"), (1, 10, "b", None), (1, 10, None, "x"), (None, 0, "user", "q")]
-    table = with_clashing(control_table(spark, [*rows, *[(1, 2, "user", "twice")] * 2], schema))
+    rows = [(1, None, "user", "last"), (1, 10, "b", None), (1, 10, None, "x")]
+    rows += [(None, 0, "user", "q"), *[(1, 2, "user", "twice")] * 2]
+    table = with_clashing(control_table(spark, rows, schema))
     assert rows_of(gather_turns(table)) == [
         (None, [("user", "q")]),
         (1, [("user", "twice"), ("user", "twice"), ("", "x"), ("b", ""), ("user", "last")]),

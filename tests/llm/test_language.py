@@ -53,7 +53,8 @@ def test_nothing_is_learned_from_an_empty_table(spark):
 
 def test_calibration_brings_scores_to_the_accuracy_of_noisy_labels(spark):
     rows = [(text, lang if n % 4 else "aa") for n, (text, lang) in enumerate(corpus(0, 1500))]
-    predicted = identify_languages(labelled(spark, rows), fit_languages(labelled(spark, rows[:900])))
+    noisy = fit_languages(labelled(spark, rows[:900]))
+    predicted = identify_languages(labelled(spark, rows), noisy)
     score, accuracy = predicted.selectExpr("avg(score)", "avg(int(lang = lang_pred))").first()
     assert abs(score - accuracy) < 0.07
 

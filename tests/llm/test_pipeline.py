@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import documents, in_order, odd_documents, prose
-from tests.support import rows_of
 from tidemark.llm import bpe
 from tidemark.llm.queries import default_vocabulary
 from tidemark.operators.staging import control_table, stage

@@ -38,7 +38,7 @@ def test_the_tree_is_nested_covering_and_separated():
         assert np.linalg.norm(points[node.rows] - node.centre, axis=1).max() <= node.radius + 1e-9
         if node.children:
             assert np.array_equal(node.children[0].centre, node.centre)
-            assert sorted(np.concatenate([child.rows for child in node.children])) == list(node.rows)
+            assert sorted(row for child in node.children for row in child.rows) == list(node.rows)
             centres = np.array([child.centre for child in node.children])
             gaps = np.linalg.norm(centres[:, None] - centres, axis=2)
             assert gaps[gaps > 0].min() >= max(child.radius for child in node.children)
@@ -57,7 +57,8 @@ def test_pruning_spares_most_pairs_and_loses_nothing(spread, scale):
 
 
 def test_blocks_with_ties_and_odd_rows_equal_brute_force(spark):
-    usable = [*enumerate(clustered(200, spread=0).tolist()), (200, []), (205, [900]), (210, [0] * 8)]
+    usable = list(enumerate(clustered(200, spread=0).tolist()))
+    usable += [(200, []), (205, [900]), (210, [0] * 8)]
     odd = [(None, [1] * 8), (215, None), (220, [1, None]), *usable[:20]]
     data = vectors(spark, usable + odd)
     found = top_matches(data.where("vec_id % 5 = 0"), data, k=9, block_rows=30)

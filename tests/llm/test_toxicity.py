@@ -43,7 +43,8 @@ def test_the_label_model_finds_accuracies_and_a_copying_voter_without_labels():
 
     fitted = LabelModel.fit(patterns, counts, np.full(len(counts), np.nan), guess)
     assert fitted.parents[5] == 4 or fitted.parents[4] == 5
-    assert fitted.accuracies(patterns, counts) == pytest.approx(truth @ votes / votes.sum(0), abs=0.06)
+    accuracies = truth @ votes / votes.sum(axis=0)
+    assert fitted.accuracies(patterns, counts) == pytest.approx(accuracies, abs=0.06)
     assert fitted.posterior(np.array([[0, 0, 0, 0, 1, 1]]))[0] < 0.1
 
 
@@ -77,4 +78,5 @@ def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
     truth = dict(sample_rows(large_sample_dir, "labels", "doc_id", "toxic"))
     rows = [row for row in toxicity_scores(spark, large_sample_dir).collect() if row.held_out]
     for label, least in {0: 0.99, 1: 0.9}.items():
-        assert np.mean([r.predicted == label for r in rows if truth.get(r.doc_id) == label]) >= least
+        right = [row.predicted == label for row in rows if truth.get(row.doc_id) == label]
+        assert np.mean(right) >= least

@@ -85,8 +85,8 @@ def test_archives_of_other_writers_are_read(packing):
         "member per record": b"".join(map(gzip.compress, records)),
         "one member": gzip.compress(b"".join(records)),
     }[packing]
-    assert [record.read_payload() for record in records_of(content)] == [LONG.encode(), NESTED.encode()]
-    assert [record.headers["warc-type"] for record in records_of(content)] == ["request", "resource"]
+    assert [record.read_payload().decode() for record in records_of(content)] == [LONG, NESTED]
+    assert [one.headers["warc-type"] for one in records_of(content)] == ["request", "resource"]
     with pytest.raises(ValueError, match="cut short"):
         list(records_of(content[:10_000]))
 

@@ -327,7 +327,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         pieces = spellings.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces), b"")
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     return docs.withColumn("decoded", text_of("token_ids"))

@@ -80,7 +80,7 @@ class TurnList:
     def turns(self, record: Column) -> Column:
         """The turns in the order of the array."""
         elements = _get(record, self.array, "array<variant>")
-        return F.transform(elements, lambda one: _turn(_text(one, self.role), _text(one, self.text)))
+        return F.transform(elements, lambda it: _turn(_text(it, self.role), _text(it, self.text)))
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class Layout:
         if not self.renames_roles:
             return turns
         names = F.create_map(*(F.lit(name) for pair in ROLE_NAMES.items() for name in pair))
-        return F.transform(turns, lambda one: _turn(F.coalesce(names[one.role], one.role), one.text))
+        return F.transform(turns, lambda it: _turn(F.coalesce(names[it.role], it.role), it.text))
 
 
 _SYSTEM = Turn("system", "system", optional=True)
@@ -138,7 +138,8 @@ def field_paths(value: Column, depth: int) -> Column:
         return F.struct(step.alias("step"), inner.alias("inner"))
 
     def paths_through(child: Column) -> Column:
-        return F.transform(field_paths(child.inner, depth - 1), lambda end: F.concat(child.step, end))
+        endings = field_paths(child.inner, depth - 1)
+        return F.transform(endings, lambda ending: F.concat(child.step, ending))
 
     children = F.coalesce(
         F.transform(fields, lambda field: child(F.concat(F.lit("."), field.key), field.value)),

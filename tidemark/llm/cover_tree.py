@@ -74,7 +74,8 @@ def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
 
 def upper_bound(queries: Node, data: Node) -> float:
     """A score that no query of the one node exceeds with any row of the other."""
-    spread = queries.radius * (data.centre_length + data.radius) + data.radius * queries.centre_length
+    spread = queries.radius * (data.centre_length + data.radius)
+    spread += data.radius * queries.centre_length
     longest = queries.longest * data.longest
     return min(queries.centre @ data.centre + spread, longest) + _SLACK * longest
 
@@ -133,7 +134,8 @@ class DualTreeSearch:
 
         gaining = scores.max(axis=1) >= self.scores[queries, -1]
         queries, scores = queries[gaining], scores[gaining]
-        found, found_ids, each = [self.scores[queries]], [self.ids[queries]], np.arange(len(queries))
+        found, found_ids = [self.scores[queries]], [self.ids[queries]]
+        each = np.arange(len(queries))
         for _ in range(min(self._k, len(rows))):
             best = scores.argmax(axis=1)
             found.append(scores[each, best])

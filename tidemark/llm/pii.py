@@ -44,6 +44,10 @@ def _is_card(text: str) -> bool:
     return 16 <= len(digits) <= 19 and luhn % 10 == 0
 
 
+def _is_phone(text: str) -> bool:
+    return 8 <= len(_digits(text)) <= 15
+
+
 # Each kind's pattern and the check of a match. The look-behinds change no match; they keep the
 # search linear in long runs of letters or digits.
 PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
@@ -55,7 +59,7 @@ PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
     ),
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip),
     "card": (regex.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
-    "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 8 <= len(_digits(text)) <= 15),
+    "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 
 
@@ -143,7 +147,8 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
         changed = [_redacted(text.as_py(), own) if own else None for text, own in zip(texts, spans)]
         return pa.array(changed, pa.string())
 
-    return docs.withColumn("text", F.coalesce(_with_tagger(docs, tagger, replace, "string"), "text"))
+    changed = _with_tagger(docs, tagger, replace, "string")
+    return docs.withColumn("text", F.coalesce(changed, "text"))
 
 
 def _with_tagger(docs: DataFrame, tagger: Tagger, function: Callable, return_type: str) -> Column:

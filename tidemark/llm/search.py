@@ -20,6 +20,8 @@ from tidemark.operators.staging import stage
 
 BLOCK_ROWS = 16_384
 
+_MATCH_COLUMNS = ["query_id", "vec_id", "score"]
+
 
 def quantised(embedding: Column | str, scale: int = 256) -> Column:
     """``floor(scale * x)`` of each component; null if any is null or not finite."""
@@ -71,12 +73,13 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     tile = tile.sort_by("vec_id")
     ids, asks = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
     if asks.all() or not asks.any():
-        return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], ids[:0]))
+        return pa.table(dict.fromkeys(_MATCH_COLUMNS, ids[:0]))
     lengths = pc.list_value_length(tile["vector"]).to_numpy()
     vectors = np.zeros((len(tile), lengths.max()), np.int64)
-    vectors[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(tile["vector"]).to_numpy()
+    given = np.arange(lengths.max()) < lengths[:, None]
+    vectors[given] = pc.list_flatten(tile["vector"]).to_numpy()
 
     best = DualTreeSearch(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k)
     filled = best.scores != NO_SCORE
     query_ids = np.repeat(ids[asks], filled.sum(axis=1))
-    return pa.table({"query_id": query_ids, "vec_id": best.ids[filled], "score": best.scores[filled]})
+    return pa.table([query_ids, best.ids[filled], best.scores[filled]], _MATCH_COLUMNS)

@@ -93,8 +93,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         return pa.array(permutation.forward(numbers.to_numpy()))
 
     placed = numbered.select("row.*", permute("number").alias(number))
-    places = {"shard": (placed[number] % shards).cast("int"), "slot": F.expr(f"{number} div {shards}")}
-    return placed.withColumns(places).drop(number)
+    shard, slot = (placed[number] % shards).cast("int"), F.expr(f"{number} div {shards}")
+    return placed.withColumns({"shard": shard, "slot": slot}).drop(number)
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> None:
@@ -112,7 +112,8 @@ def _number_rows(rows: DataFrame) -> tuple[DataFrame, int]:
     bits = min((tasks * _RANGES_PER_TASK).bit_length(), _MAX_RANGE_BITS)
     content = F.to_json("row", {"timeZone": "UTC"})
     order = F.struct(F.xxhash64(content).alias("hash"), F.hash(content).alias("tie"))
-    hashed = rows.withColumn("order", order).withColumn("range", F.shiftright("order.hash", 64 - bits))
+    hashed = rows.withColumn("order", order)
+    hashed = hashed.withColumn("range", F.shiftright("order.hash", 64 - bits))
 
     counted = hashed.groupBy("range").count().toArrow().sort_by("range")
     sizes = counted["count"].to_numpy()

@@ -83,7 +83,8 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Arra
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """Every row's ``key`` and ``fingerprint``, and the ``leader`` of fingerprints with company."""
-    simhash = text_udf(docs.sparkSession, partial(fingerprints, shingle_words=shingle_words), "long")
+    of_texts = partial(fingerprints, shingle_words=shingle_words)
+    simhash = text_udf(docs.sparkSession, of_texts, "bigint")
     prints = stage(docs.select(document_key().alias("key"), simhash("text").alias("fingerprint")))
     nulls_last = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
     distinct = stage(

@@ -3,7 +3,7 @@
 1. Hand labels, where there are any, add lexicons of the corpus's own abusive words to the voters.
 2. All voters vote on every document, and a generative model learns their accuracies and
    correlations from the counts of the vote patterns.
-3. That model's posteriors are the soft labels of a logistic regression on words and stems, which scores.
+3. That model's posteriors are the soft labels of a logistic regression on words and stems.
 """
 
 from __future__ import annotations
@@ -169,7 +169,8 @@ def _telling_terms(examples: DataFrame, limit: int, min_share: float) -> list[st
     def divergence(seen: Column, expected: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
 
-    evidence = words.texts * (divergence(words.share, usual) + divergence(1 - words.share, 1 - usual))
+    per_text = divergence(words.share, usual) + divergence(1 - words.share, 1 - usual)
+    evidence = words.texts * per_text
     telling = words.where((evidence >= MIN_EVIDENCE) & (words.share >= min_share))
     return [row.word for row in telling.orderBy(evidence.desc(), "word").limit(limit).collect()]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tidemark.llm.warc_source import SCHEMA, WarcDataSource, file_system_of
 from tidemark.llm.workers import prepare_workers
 from tidemark.operators.skew import lookup
 from tidemark.operators.staging import stage
+from tidemark.session import concurrently
 
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 128 << 20
@@ -64,8 +66,7 @@ def write_warc(records: DataFrame, folder: Folder, file_bytes: int = FILE_BYTES)
 
     try:
         written = records.select("headers", "block").mapInArrow(write, "name string").collect()
-        for (name,) in written:
-            attempts.move(name, folder)
+        concurrently(folder.spark, [partial(attempts.move, name, folder) for (name,) in written])
     finally:
         attempts.remove()
     return [name for (name,) in written]
@@ -121,7 +122,8 @@ def page_records(
 def _record_id() -> Column:
     """A name-based UUID, so that a task that is run again writes the same records."""
     name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def read_pages(spark: SparkSession, path: str, **of_payload: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The ``warc`` data source: archives as rows, with predicates on headers applied before payloads."""
+"""The ``warc`` data source: archives as rows, filtered by their headers before any payload."""
 
 from __future__ import annotations
 
