@@ -77,6 +77,13 @@ def test_pushed_predicates_keep_unwanted_payloads_from_being_decoded(spark, tmp_
         read_warc(spark, path).collect()
 
 
+def test_one_read_can_be_filtered_in_several_ways(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(MEMBERS))
+    records = read_warc(spark, str(tmp_path), "content_length > 0").select("record_type")
+    one, other = (records.where(records.record_type == kind) for kind in ("request", "resource"))
+    assert rows_of(one.union(other)) == rows_of(records) == [("request",), ("resource",)]
+
+
 @pytest.mark.parametrize("packing", ["plain", "member per record", "one member"])
 def test_archives_of_other_writers_are_read(packing):
     records = [gzip.decompress(member) for member in MEMBERS]

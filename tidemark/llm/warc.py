@@ -32,16 +32,18 @@ def read_warc(
 ) -> DataFrame:
     """The records at a path that meet a condition; see :class:`WarcDataSource`.
 
-    Conditions on header columns are tested before a payload is decoded. A folder without archives
-    gives no rows, and a damaged archive fails the job. Call this anew for each condition: Spark 4.1
-    remembers the filters last pushed into a Python source, and reuses them for a scan without any.
+    The parts of ``where`` that test headers are applied before a payload is decoded. Filters on the
+    result are applied by Spark. A folder without archives gives no rows, and a damaged archive
+    fails the job.
     """
     prepare_workers(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     reader = spark.read.format("warc").schema(schema).option("partitionBytes", partition_bytes)
-    return reader.load(path) if where is None else reader.load(path).where(where)
+    records = reader.option("pushDown", True).load(path)
+    # No later filter can pass a non-deterministic one, so all scans of this load push the same.
+    return records.where("true" if where is None else where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: Folder, file_bytes: int = FILE_BYTES) -> list[str]:

@@ -62,6 +62,10 @@ class WarcDataSource(datasource.DataSource):
     With a schema of its own, only its columns are made; without ``payload`` no block is decoded.
     Further text or integer columns take the header of their name, with ``-`` for ``_``. The option
     ``partitionBytes`` says how much of small files a task reads.
+
+    With the option ``pushDown``, the source takes over filters on headers. Spark 4.1 applies the
+    filters last pushed into a loaded Python source to all of its scans, so that option is only safe
+    if each load is filtered in one way. :func:`tidemark.llm.warc.read_warc` sees to that.
     """
 
     @classmethod
@@ -73,7 +77,9 @@ class WarcDataSource(datasource.DataSource):
 
     def reader(self, schema: StructType) -> WarcReader:
         partition_bytes = int(self.options.get("partitionBytes", PARTITION_BYTES))
-        return WarcReader(self.options["path"], schema, partition_bytes)
+        pushes = self.options.get("pushDown", "false").lower() == "true"
+        reader = FilteringWarcReader if pushes else WarcReader
+        return reader(self.options["path"], schema, partition_bytes)
 
 
 @dataclass
@@ -91,10 +97,6 @@ class WarcReader(datasource.DataSourceReader):
         self._schema = to_arrow_schema(schema)
         self._filters: list[datasource.Filter] = []
 
-    def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
-        self._filters = [condition for condition in filters if _is_on_a_header(condition)]
-        return [condition for condition in filters if not _is_on_a_header(condition)]
-
     def partitions(self) -> list[Files]:
         planned, filled = [Files([])], 0
         for file in sorted(self._files(), key=lambda file: (-file.size, file.path)):
@@ -149,6 +151,14 @@ class WarcReader(datasource.DataSourceReader):
         return row
 
 
+class FilteringWarcReader(WarcReader):
+    """Takes over the filters on headers, and leaves the others to Spark."""
+
+    def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
+        self._filters = [condition for condition in filters if _is_on_a_header(condition)]
+        return [condition for condition in filters if not _is_on_a_header(condition)]
+
+
 def _is_on_a_header(condition: datasource.Filter) -> bool:
     if isinstance(condition, datasource.Not):
         return _is_on_a_header(condition.child)
