@@ -56,6 +56,13 @@ def test_pruning_spares_most_pairs_and_loses_nothing(spread, scale):
     assert search.scored_pairs < scores.size / 3
 
 
+def test_a_row_that_is_nearest_to_all_others_does_not_degrade_the_tree():
+    data, ids = np.random.default_rng(0).choice([-9, 9], (12_000, 256)), np.arange(12_000)
+    data[0] = 0
+    search = DualTreeSearch(ids[1:2], data[1:2], ids, data, k=1)
+    assert search.scores[0, 0] == (data[2:] @ data[1]).max()
+
+
 def test_blocks_with_ties_and_odd_rows_equal_brute_force(spark):
     usable = list(enumerate(clustered(200, spread=0).tolist()))
     usable += [(200, []), (205, [900]), (210, [0] * 8)]

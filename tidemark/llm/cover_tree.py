@@ -15,6 +15,8 @@ NO_SCORE = np.iinfo(np.int64).min
 # A node's children cover it with a radius smaller by this factor, unless that takes too many.
 _BASE = 1.3
 _MAX_CHILDREN = 8
+# Where one centre is the nearest to almost all rows, deeper levels would only peel off a few each.
+_MAX_LEVELS = 24
 # Bounds are widened by this share, far more than rounding can take from them.
 _SLACK = 1e-9
 
@@ -46,16 +48,16 @@ def build(vectors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> Node:
     points = vectors.astype(np.float64)
     lengths = np.linalg.norm(points, axis=1)
 
-    def node_of(rows: np.ndarray, centre: np.ndarray, gaps: np.ndarray) -> Node:
+    def node_of(rows: np.ndarray, centre: np.ndarray, gaps: np.ndarray, level: int) -> Node:
         node = Node(rows, centre, gaps.max(), lengths[rows].max())
-        if len(rows) > leaf_rows and node.radius > 0:
-            unsplit.append((node, gaps))
+        if len(rows) > leaf_rows and node.radius > 0 and level < _MAX_LEVELS:
+            unsplit.append((node, gaps, level))
         return node
 
-    unsplit: list[tuple[Node, np.ndarray]] = []
-    root = node_of(np.arange(len(points)), points[0], _distances(points, points[0]))
+    unsplit: list[tuple[Node, np.ndarray, int]] = []
+    root = node_of(np.arange(len(points)), points[0], _distances(points, points[0]), 1)
     while unsplit:
-        node, gaps = unsplit.pop()
+        node, gaps, level = unsplit.pop()
         members, centres, nearest = points[node.rows], [node.centre], np.zeros(len(gaps), int)
         while gaps.max() > node.radius / _BASE and len(centres) < _MAX_CHILDREN:
             centres.append(points[node.rows[gaps.argmax()]])
@@ -63,7 +65,7 @@ def build(vectors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> Node:
             nearest[to_new < gaps], gaps = len(centres) - 1, np.minimum(gaps, to_new)
         for number, centre in enumerate(centres):
             own = nearest == number
-            node.children.append(node_of(node.rows[own], centre, gaps[own]))
+            node.children.append(node_of(node.rows[own], centre, gaps[own], level + 1))
     return root
 
 
