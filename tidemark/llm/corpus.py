@@ -37,3 +37,12 @@ def held_out() -> Column:
 def draw(*columns: str | Column) -> Column:
     """A reproducible number in [0, 1) that looks random and depends on the columns alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit("draw"), *columns), 11) / 2**53
+
+
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows, drawn by ``key``. ``rows`` is read twice.
+
+    They are thinned out first, or every task would send that many to the one that takes the best.
+    """
+    thinned = rows.where(draw(key) < 2 * limit / max(rows.count(), 1))
+    return thinned.distinct().orderBy(draw(key)).limit(limit)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import draw
+from tidemark.llm.corpus import bounded_sample
 from tidemark.llm.ftrl import FEATURES, Ftrl, softmax
 from tidemark.llm.label_model import LabelModel
 from tidemark.llm.texts import struct_array
@@ -84,7 +84,7 @@ def fit_toxicity(
     labels = labels.select("doc_id", F.col("toxic").cast("double")).dropna()
     with short_lived_staging():
         labels = stage(labels.groupBy("doc_id").agg(F.avg("toxic").alias("toxic")))
-        chosen = labels.orderBy(draw("doc_id")).limit(max_examples)
+        chosen = bounded_sample(labels, "doc_id", max_examples)
         labelled = _examples(docs.join(F.broadcast(chosen), "doc_id"))
         panel = Panel({**panel.lexicons, **_learn_lexicons(labelled, max_terms)}, panel.patterns)
 
@@ -96,7 +96,7 @@ def fit_toxicity(
         def posterior(patterns: pa.Array) -> pa.Array:
             return pa.array(label_model.posterior(panel.unpack(patterns.to_numpy())))
 
-        chosen = votes.drop("doc_id").distinct().orderBy("order").limit(max_examples)
+        chosen = bounded_sample(votes.drop("doc_id"), "order", max_examples)
         chosen = chosen.select("order", posterior("votes").alias("toxic"))
         examples = _examples(docs.select("text", _text_hash()).join(F.broadcast(chosen), "order"))
         terms = panel.terms | set(_telling_terms(examples, max_terms, FEATURE_PRECISION))
