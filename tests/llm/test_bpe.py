@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.support import documents, in_order, odd_documents, sample_rows
+from tests.llm.support import documents, in_order, odd_documents, prose, sample_rows
 from tests.support import rows_of
 from tidemark.llm import bpe
 from tidemark.llm.queries import TOKENIZER_FILE, default_vocabulary, token_round_trip
@@ -56,6 +56,14 @@ def test_shared_prefixes_are_in_the_trie_once():
     assert list(zip(trie.forks, trie.branches)) == [(0, b"a"), (0, b"the"), (3, b"n"), (3, b"y")]
 
 
+def test_forgetting_changes_no_id(vocabulary, tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_STEPS", 10)
+    monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 10)
+    forgetful = bpe.TrieEncoder(vocabulary)
+    for text in (prose(seed, 200) for seed in range(3)):
+        assert forgetful.encode(pa.array([text])).to_pylist() == [ids_of(tokenizer, text)]
+
+
 def test_odd_documents_make_the_round_trip(spark, vocabulary, tokenizer):
     docs = documents(spark, odd_documents())
     result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, in_order, odd_documents, sample_rows
 from tests.support import largest_share, rows_of
+from tidemark.llm.__main__ import main
 from tidemark.llm.queries import shard_manifest
 from tidemark.llm.sharding import Permutation, assign_shards, write_shards
 from tidemark.session import settings
@@ -72,3 +73,9 @@ def test_the_manifest_covers_the_sample(spark, sample_dir):
     expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in docs]
     assert rows_of(manifest, "doc_id", "size", "text_crc32") == in_order(expected)
     assert positions(manifest, 8) == list(range(len(docs)))
+
+
+def test_the_command_line_writes_the_manifest(spark, sample_dir, tmp_path):
+    main(["shard_manifest", "--data", sample_dir, "--out", str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(written) == rows_of(shard_manifest(spark, sample_dir))

@@ -33,7 +33,7 @@ _UNSETTLED = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
 
 _TRIE_BYTES = 8 << 20
 _REMEMBERED_PIECES = 400_000
-_REMEMBERED_VERDICTS = 1_000_000
+_REMEMBERED_STEPS = 1_500_000
 _START = -1
 _IDS = pa.list_(pa.int32())
 
@@ -167,10 +167,13 @@ class TrieEncoder:
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._pieces, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-        self._verdicts = 0
+        self._steps_worked_out = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
+        if self._steps_worked_out > _REMEMBERED_STEPS:
+            del self._first_steps, self._may_follow
+            self._steps_worked_out = 0
         pieces = self._cut(texts)
         coded = pa.concat_arrays([pieces.values, self._pieces]).dictionary_encode()
         used, remembered = np.split(coded.indices.to_numpy(), [len(pieces.values)])
@@ -263,10 +266,7 @@ class TrieEncoder:
         """For a token and the one before it, whether they stay apart."""
 
         def verdict(token: int, before: int) -> bool:
-            self._verdicts += 1
-            if self._verdicts % _REMEMBERED_VERDICTS == 0:
-                for table in self._may_follow.values():
-                    table.clear()
+            self._steps_worked_out += 1
             return before == _START or self._vocabulary.stay_apart(before, token)
 
         return _Memo(lambda token: _Memo(partial(verdict, token)))
@@ -278,6 +278,7 @@ class TrieEncoder:
         beginnings = {text[: n + 1] for text in tokens for n in range(len(text))}
 
         def advance(ending: bytes, byte: int) -> tuple:
+            self._steps_worked_out += 1
             ending += bytes([byte])
             while ending not in beginnings:
                 ending = ending[1:]
