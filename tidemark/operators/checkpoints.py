@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -114,12 +115,33 @@ class RunHistory(NamedTuple):
     @classmethod
     def gather(cls, runs: DataFrame, summaries: DataFrame, state: DataFrame) -> RunHistory:
         """Fetch the three control tables. Summaries without fault columns never fail a run."""
+        return cls.planned(runs, state).with_batches(summaries)
+
+    @classmethod
+    def planned(cls, runs: DataFrame, state: DataFrame) -> RunHistory:
+        """Fetch the runs and marks, which are known before any record is read."""
         marks = entity_marks(state).select("entity_name", to_micros(F.col("mark_utc")))
-        return cls(
-            sorted(collect_control_rows(runs), key=lambda run: run.run_id),
-            {(b.entity_name, b.run_id): b.asDict() for b in collect_control_rows(summaries)},
-            dict(collect_control_rows(marks)),
-        )
+        in_order = sorted(collect_control_rows(runs), key=lambda run: run.run_id)
+        return cls(in_order, {}, dict(collect_control_rows(marks)))
+
+    def with_batches(self, summaries: DataFrame) -> RunHistory:
+        """Fetch the batch summaries."""
+        batches = collect_control_rows(summaries)
+        return self._replace(batches={(b.entity_name, b.run_id): b.asDict() for b in batches})
+
+    def within_reach(self, records: DataFrame, lookback_minutes: int) -> DataFrame:
+        """Drop records that are too old to be fetched, whatever the batches hold.
+
+        Until a run is forced, each can move a mark back by no more than its lookback and a second.
+        """
+        unforced = list(takewhile(lambda run: not run.force_full, self.runs))
+        reach = len(unforced) * (max(lookback_minutes, 0) * MINUTE + SECOND)
+        too_old = F.lit(False)
+        for name, mark in self.marks.items():
+            if unforced and mark is not None:
+                bounded = (F.col("entity_name") == name) & (F.col("run_id") <= unforced[-1].run_id)
+                too_old |= bounded & (to_micros(modified_or_null(records)) < mark - reach)
+        return records.where(~too_old.eqNullSafe(True))
 
     def play(self, entities: Sequence[Entity], lookback_minutes: int) -> Iterator[Step]:
         """One step per run and entity. After a failed entity, the rest of its run is skipped."""
