@@ -55,6 +55,12 @@ def test_text_is_a_string_or_an_integer(spark):
     texts = evaluate(spark, list(cases), lambda text: J.text(J.read_value(text)))
     assert texts == list(cases.values())
 
+    def nested(text):
+        return J.text(J.member(J.read_fields(text, ["Owner"])["Owner"], "id"))
+
+    owned = [f'{{"Owner": 1, "Owner": {{"id": {value} }}}}' for value in cases]
+    assert evaluate(spark, owned, nested) == texts
+
 
 def test_names_are_case_sensitive_and_the_last_of_a_repeated_one_counts(spark):
     texts = ['{"ID":1}', '{"id":1,"id":2}', '{"id":1,"id":null}', '{"id":3,"x":1,"x":2}']

@@ -27,6 +27,8 @@ _STRICT_JSON = {
 # Starts the strings that stand in for other tokens while Spark's parser has a text.
 _TAG = "tidemark_token_5f0c9b7e41d2_"
 
+_MAX_PARSED_DIGITS = 1000
+
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _VALUE_ENDS = r"(?=\s*+(?:[,\]}]|\z))"
 _FRAGILE_INTEGER = rf"(?:-0|-?[1-9]\d{{18,}}+){_VALUE_ENDS}"
@@ -59,54 +61,82 @@ def _next_token(wanted: str) -> str:
     return rf"\G((?:{other})*+)({wanted})"
 
 
-def _with_tagged_integers(text: Column) -> Column:
-    tagged = F.regexp_replace(text, _next_token(_FRAGILE_INTEGER), f'$1"{_TAG}$2"')
-    # The quick search only spares most texts the slower pass, which would leave them as they are.
-    return F.when(text.rlike(rf"[:,\[]\s*+{_FRAGILE_INTEGER}"), tagged).otherwise(text)
+def _tagged(text: Column, wanted: str) -> Column:
+    return F.regexp_replace(text, _next_token(wanted), f'$1"{_TAG}$2"')
+
+
+def _within_parser_limits(text: Column) -> Column:
+    """The text with those integers tagged that have too many digits for the parser."""
+    huge = rf"-?[1-9]\d{{{_MAX_PARSED_DIGITS - 1},}}+{_VALUE_ENDS}"
+    may_have_one = (F.octet_length(text) >= _MAX_PARSED_DIGITS) & text.rlike(r"\d{100}")
+    return F.when(may_have_one, _tagged(text, huge)).otherwise(text)
 
 
-def _parse(text: Column, names: Sequence[str] | None, exact: bool = True) -> Column:
+def _parse(text: Column, names: Sequence[str] | None) -> Column:
     """The one JSON value that makes up a whole text, or null. With names, only those fields.
 
     Spark's parser stops after the first value and ignores the rest. So the text is put into an
     array, between two markers. They hold the text's own hash, so it cannot forge them.
     """
-    data_type, name = (fields_type(names), names[0]) if names else ("variant", "marker")
-    marker = F.concat(F.lit(f'{{"{name}":"'), F.xxhash64(text), F.lit('"}'))
-    items = F.concat(marker, F.lit(","), text, F.lit(","), marker)
+    data_type, marker = "variant", F.xxhash64(text).cast("string")
+    if names:
+        data_type = _fields_type(names)
+        marker = F.concat(F.lit(f'{{"{_TAG}":'), marker, F.lit("}"))
+    items = F.concat(marker, F.lit(","), _within_parser_limits(text), F.lit(","), marker)
     framed = F.concat(F.lit('{"items":['), items, F.lit("]}"))
 
     def checked(parsed: Column) -> Column:
         first, value, last = (F.get(parsed["items"], place) for place in range(3))
         is_whole = parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 3)
         for found in (first, last):
-            mark = as_type(found[name] if names else member(found, name), "bigint")
-            is_whole &= mark == F.xxhash64(text)
+            is_whole &= (found[_TAG] if names else as_type(found, "bigint")) == F.xxhash64(text)
         return F.when(is_whole, value)
 
     schema = f"items array<{data_type}>, corrupt string"
-    framed = bind(framed, _with_tagged_integers) if exact else framed
     return bind(F.from_json(framed, schema, _STRICT_JSON), checked)
 
 
-def fields_type(names: Iterable[str]) -> str:
-    """The type of a struct with one variant per field name."""
-    return "struct<" + ", ".join(f"`{name}`: variant" for name in dict.fromkeys(names)) + ">"
+def _may_have_fragile_integer(text: Column) -> Column:
+    return F.concat(F.lit(":"), text).rlike(rf"[:,\[]\s*+{_FRAGILE_INTEGER}")
+
+
+def _with_tagged_integers(valid_text: Column) -> Column:
+    return F.try_parse_json(_tagged(valid_text, _FRAGILE_INTEGER))
+
+
+def _fields_type(names: Sequence[str]) -> str:
+    """The type of a struct with one variant per field name, and a field for a marker."""
+    return "struct<" + "".join(f"`{name}`: variant, " for name in names) + f"{_TAG}: bigint>"
 
 
 def read_fields(text: Column, names: Iterable[str]) -> Column:
     """The named fields of a JSON object as a struct of variants; null unless it is an object."""
-    return _parse(text, list(names))
+    names = list(dict.fromkeys(names))
+
+    def exact(fields: Column) -> Column:
+        types = F.concat_ws(" ", *(F.schema_of_variant(fields[name]) for name in names))
+        has_number = types.contains("BIGINT") | types.contains("DECIMAL") | types.contains("DOUBLE")
+        # Both tests only spare most texts a second reading that would change nothing.
+        in_doubt = has_number & _may_have_fragile_integer(text)
+        reread = as_type(_with_tagged_integers(text), _fields_type(names))
+        return F.when(in_doubt, reread).otherwise(fields)
+
+    return bind(_parse(text, names), exact)
 
 
 def read_value(text: Column) -> Column:
     """Any JSON text as a variant; null if it is invalid."""
-    return _parse(text, None)
+
+    def exact(value: Column) -> Column:
+        in_doubt = value.isNotNull() & _may_have_fragile_integer(text)
+        return F.when(in_doubt, _with_tagged_integers(text)).otherwise(value)
+
+    return bind(_parse(text, None), exact)
 
 
 def shape(text: Column) -> Column:
     """A text that is equal for payloads with the same fields and types at every depth."""
-    return F.schema_of_variant(_parse(text, None, exact=False))
+    return F.schema_of_variant(_parse(text, None))
 
 
 def element_texts(valid_object: Column, name: str) -> Column:
@@ -115,7 +145,7 @@ def element_texts(valid_object: Column, name: str) -> Column:
     Fields keep their order and numbers their spelling. Spark's parser would round the numbers and
     drop the quotes of string elements, so both are tagged on their way through it.
     """
-    numbers = F.regexp_replace(valid_object, _next_token(_FRAGILE_NUMBER), f'$1"{_TAG}$2"')
+    numbers = _tagged(valid_object, _FRAGILE_NUMBER)
     element = rf'\s*+"{_STRING_CONTENT}"\s*+[,\]]'
     other = rf'[^",\[]++|"{_STRING_CONTENT}"|[,\[](?!{element})'
     next_element = rf'\G((?:{other})*+[,\[]\s*+")({_STRING_CONTENT}")'
