@@ -31,8 +31,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # Characters so new that engines disagree on whether they are letters, by their Unicode version.
 _UNSETTLED = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
 
-_TRIE_BYTES = 8 << 20
-_REMEMBERED_PIECES = 400_000
+_TRIE_BYTES = 1 << 20
+_REMEMBERED_PIECES = 200_000
 _REMEMBERED_STEPS = 1_500_000
 _START = -1
 _IDS = pa.list_(pa.int32())

@@ -58,7 +58,10 @@ def text_udf(
     prepare_workers(spark)
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
+        result = pa.concat_arrays([function(chunk) for chunk in chunks(texts, chunk_bytes)])
+        # Workers are reused, and would hold on to their peak through all later jobs.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(over_texts, return_type)
 
