@@ -107,6 +107,18 @@ def test_retained_payloads_are_unchanged_and_share_a_digest_if_equal(spark, tmp_
     assert rows[0].content_digest == rows[1].content_digest != rows[2].content_digest
 
 
+@examples(max_examples=5, deadline=None, derandomize=True)
+@given(elements=st.lists(VALUES, min_size=10, max_size=20))
+def test_array_elements_are_copied_whatever_the_layout(spark, elements):
+    lookalikes = ["1.5", "-0", ",", "]", '":', "\\", ["a", ["1e3"]], {"1.5": "2.5", "b": ["c"]}]
+    elements = [*lookalikes, *elements, 10**40, "last"]
+    document = {"before": ["x", 0.5], "data": elements, "after": "y"}
+    layouts = [{"separators": (",", ":")}, {"separators": (" , ", " : ")}, {"indent": 2}]
+    bodies = [json.dumps(document, **layout) for layout in layouts]
+    compact = [json.dumps(one, separators=(",", ":"), ensure_ascii=False) for one in elements]
+    assert evaluate(spark, bodies, lambda body: J.element_texts(body, "data")) == [compact] * 3
+
+
 def walk(value: dict, names: tuple = ()):
     kinds = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
     for name, inner in value.items():

@@ -29,7 +29,7 @@ _TAG = "tidemark_token_5f0c9b7e41d2_"
 
 _MAX_PARSED_DIGITS = 1000
 
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _VALUE_ENDS = r"(?=\s*+(?:[,\]}]|\z))"
 _FRAGILE_INTEGER = rf"(?:-0|-?[1-9]\d{{18,}}+){_VALUE_ENDS}"
 _FRAGILE_NUMBER = rf"(?:{_FRAGILE_INTEGER}|-?\d++[.eE][-+\deE]++)"
@@ -88,9 +88,8 @@ def _parse(text: Column, names: Sequence[str] | None) -> Column:
     def checked(parsed: Column) -> Column:
         first, value, last = (F.get(parsed["items"], place) for place in range(3))
         is_whole = parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 3)
-        for found in (first, last):
-            is_whole &= (found[_TAG] if names else as_type(found, "bigint")) == F.xxhash64(text)
-        return F.when(is_whole, value)
+        opening, closing = (end[_TAG] if names else as_type(end, "bigint") for end in (first, last))
+        return F.when(is_whole & (opening == closing) & (opening == F.xxhash64(text)), value)
 
     schema = f"items array<{data_type}>, corrupt string"
     return bind(F.from_json(framed, schema, _STRICT_JSON), checked)
@@ -115,9 +114,8 @@ def read_fields(text: Column, names: Iterable[str]) -> Column:
 
     def exact(fields: Column) -> Column:
         types = F.concat_ws(" ", *(F.schema_of_variant(fields[name]) for name in names))
-        has_number = types.contains("BIGINT") | types.contains("DECIMAL") | types.contains("DOUBLE")
         # Both tests only spare most texts a second reading that would change nothing.
-        in_doubt = has_number & _may_have_fragile_integer(text)
+        in_doubt = types.rlike("BIGINT|DECIMAL|DOUBLE") & _may_have_fragile_integer(text)
         reread = as_type(_with_tagged_integers(text), _fields_type(names))
         return F.when(in_doubt, reread).otherwise(fields)
 
@@ -145,17 +143,18 @@ def element_texts(valid_object: Column, name: str) -> Column:
     Fields keep their order and numbers their spelling. Spark's parser would round the numbers and
     drop the quotes of string elements, so both are tagged on their way through it.
     """
-    numbers = _tagged(valid_object, _FRAGILE_NUMBER)
-    element = rf'\s*+"{_STRING_CONTENT}"\s*+[,\]]'
-    other = rf'[^",\[]++|"{_STRING_CONTENT}"|[,\[](?!{element})'
-    next_element = rf'\G((?:{other})*+[,\[]\s*+")({_STRING_CONTENT}")'
-    tagged = F.regexp_replace(numbers, next_element, f"$1{_TAG}:$2")
+    # A string that is neither a field's name nor its value is in an array. The comma or bracket
+    # after it is repeated in its tag, which tells it from a tagged number.
+    of_field = rf'"{_STRING_CONTENT}"\s*+:\s*+(?:"{_STRING_CONTENT}")?+'
+    other = rf'{of_field}|[^-"\d]++|(?!{_FRAGILE_NUMBER})[-+.\deE]++'
+    token = rf'({_FRAGILE_NUMBER})|"({_STRING_CONTENT})"(?=\s*+([,\]]))'
+    tagged = F.regexp_replace(valid_object, rf"\G((?:{other})*+)(?:{token})", f'$1"{_TAG}$2$4$3"')
 
     def restored(copied: Column) -> Column:
         is_scalar = copied.startswith(_TAG)
         quoted = F.when(is_scalar, F.to_json(copied.cast("variant"))).otherwise(copied)
-        strings = F.replace(quoted, F.lit(f"{_TAG}:"))
-        return F.coalesce(F.regexp_replace(strings, f'"{_TAG}([^"]+)"', "$1"), F.lit("null"))
+        untagged = F.regexp_replace(quoted, rf'"{_TAG}([-\d][^"]*+)"|{_TAG}[,\]]', "$1")
+        return F.coalesce(F.when(copied.contains(_TAG), untagged), copied, F.lit("null"))
 
     return F.transform(F.from_json(tagged, f"`{name}` array<string>")[name], restored)
 

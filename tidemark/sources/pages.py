@@ -11,6 +11,7 @@ holds a whole extract. A body is parsed once for those facts and once for its el
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,17 @@ def _elements(envelope: Column) -> Column:
     return J.as_array(F.when(_is_user_page(), envelope["users"]).otherwise(envelope["data"]))
 
 
+@cache
+def _envelope(*fields: str) -> Column:
+    return J.read_fields(F.col("body_text"), fields)
+
+
+@cache
+def _element_texts() -> Column:
+    users, records = (J.element_texts(F.col("body_text"), name) for name in ("users", "data"))
+    return F.when(_is_user_page(), users).otherwise(records)
+
+
 def entity_of_module(entities: Sequence[Entity]) -> Column:
     """``entity_name`` for the row's module; null if none of the entities is read from it."""
     module = F.col("module_api_name")
@@ -64,7 +76,7 @@ def with_page_facts(replies: DataFrame, count_records: bool = False) -> DataFram
     if count_records:
         count = F.coalesce(F.array_size(_elements(envelope)), F.lit(0)).cast("long")
         facts["record_count"] = F.when(envelope.isNotNull(), count)
-    parsed = J.with_parsed(replies, "envelope", J.read_fields(F.col("body_text"), fields))
+    parsed = J.with_parsed(replies, "envelope", _envelope(*fields))
     return parsed.withColumns(facts).drop("envelope")
 
 
@@ -141,9 +153,7 @@ def replies_for(replies: DataFrame, pages: DataFrame) -> DataFrame:
 
 def unpack(replies: DataFrame, *carried: str) -> DataFrame:
     """One row per array element of readable pages, with its ``pos`` and ``payload_json``."""
-    users, records = (J.element_texts(F.col("body_text"), name) for name in ("users", "data"))
-    texts = F.when(_is_user_page(), users).otherwise(records)
-    return J.with_parsed(replies, "texts", texts).select(
+    return J.with_parsed(replies, "texts", _element_texts()).select(
         *PAGE_KEY, *carried, F.posexplode("texts").alias("pos", "payload_json")
     )
 
