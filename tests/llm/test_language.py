@@ -51,6 +51,14 @@ def test_nothing_is_learned_from_an_empty_table(spark):
     assert rows_of(predicted, "lang_pred", "score") == [("und", 0.0)]
 
 
+@pytest.mark.parametrize("max_examples", [1, 30])
+def test_a_language_known_only_from_copies_is_learned(spark, max_examples):
+    rows = [*corpus(0, 3) * 500, *corpus(3, 300)[::3]]
+    learned = fit_languages(labelled(spark, rows), max_examples)
+    predicted = identify_languages(labelled(spark, corpus(0, 3)), learned)
+    assert rows_of(predicted, "lang", "lang_pred") == list(zip(SYLLABLES, SYLLABLES))
+
+
 def test_calibration_brings_scores_to_the_accuracy_of_noisy_labels(spark):
     rows = [(text, lang if n % 4 else "aa") for n, (text, lang) in enumerate(corpus(0, 1500))]
     noisy = fit_languages(labelled(spark, rows[:900]))

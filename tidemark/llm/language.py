@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import draw
@@ -61,11 +61,12 @@ def fit_languages(
 
     Document frequencies are counted over all of them. The classifier sees a sample of at most
     ``max_examples`` distinct texts, shared equally among the languages, each of which gets at least
-    one. A fifth of the sample is kept from training, to choose the temperature.
+    one. Copies of a text take no room from the others. A fifth of the sample is kept from training,
+    to choose the temperature.
     """
     labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & _has_letter())
-    sizes = sorted(collect_control_rows(labelled.groupBy("lang").count(), MAX_LANGUAGES))
-    idf = _inverse_document_frequencies(labelled, sum(size for _, size in sizes))
+    sizes = _language_sizes(labelled)
+    idf = _inverse_document_frequencies(labelled, sum(size.rows for size in sizes))
     if not sizes:
         return LanguageModel([], idf, np.empty((0, _FEATURES + 1)), 1.0)
 
@@ -77,7 +78,7 @@ def fit_languages(
         examples = stage(examples.drop("text"))
         weights = optimiser.fit(examples.where(~examples.calibrates), _FEATURES, len(sizes))
         temperature = _temperature(examples.where(examples.calibrates), weights)
-    return LanguageModel([language for language, _ in sizes], idf, weights, temperature)
+    return LanguageModel([size.lang for size in sizes], idf, weights, temperature)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -141,17 +142,34 @@ def _inverse_document_frequencies(docs: DataFrame, total: int) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + holders))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, sizes: list[tuple[str, int]], quota: int) -> DataFrame:
-    """Up to ``quota`` distinct texts per language. The first of each is never for calibration."""
-    rates = [(language, label, quota / size) for label, (language, size) in enumerate(sizes)]
+def _language_sizes(labelled: DataFrame) -> list[Row]:
+    """In order, each language's ``rows``, roughly its distinct ``texts``, and its lowest draw."""
+    languages = labelled.select("lang", draw("text").alias("draw")).groupBy("lang")
+    sizes = languages.agg(
+        F.count("*").alias("rows"),
+        F.approx_count_distinct("draw").alias("texts"),
+        F.min("draw").alias("lowest_draw"),
+    )
+    return sorted(collect_control_rows(sizes, MAX_LANGUAGES))
+
+
+def _sample(labelled: DataFrame, sizes: list[Row], quota: int) -> DataFrame:
+    """Up to ``quota`` distinct texts per language. The first of each is never for calibration.
+
+    Only hashes are ranked within a language, so its texts stay spread over the tasks.
+    """
+    rates = [
+        (size.lang, label, max(quota / size.texts, size.lowest_draw))
+        for label, size in enumerate(sizes)
+    ]
     rates = control_table(labelled.sparkSession, rates, "lang string, label int, rate double")
-    drawn = labelled.join(F.broadcast(rates), "lang").where(draw("text") < F.col("rate"))
-    distinct = drawn.select("text", "label", F.xxhash64("text", "label").alias("order"))
+    drawn = labelled.join(F.broadcast(rates), "lang").where(draw("text") <= F.col("rate"))
+    drawn = drawn.select("text", "label", F.xxhash64("text", "label").alias("order"))
+    distinct = stage(drawn.distinct())
     place = F.row_number().over(Window.partitionBy("label").orderBy("order"))
-    ranked = distinct.dropDuplicates(["order"]).withColumn("place", place)
-    calibrates = ranked.place % round(1 / CALIBRATION_SHARE) == 0
-    kept = ranked.where(ranked.place <= quota).withColumn("calibrates", calibrates)
-    return kept.drop("place").repartition("order")
+    kept = distinct.select("order", place.alias("place")).where(F.col("place") <= quota)
+    calibrates = (kept.place % round(1 / CALIBRATION_SHARE) == 0).alias("calibrates")
+    return distinct.join(F.broadcast(kept.select("order", calibrates)), "order")
 
 
 def _temperature(examples: DataFrame, weights: np.ndarray) -> float:
