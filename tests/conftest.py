@@ -21,10 +21,13 @@ JAVA_OPTIONS = [
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone whose clocks jump on 2024-03-10, in the middle of the sample runs."""
+    """A session in a zone whose clocks jump on 2024-03-10, in the middle of the sample runs.
+
+    As on a cluster, a task that fails is tried again.
+    """
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
