@@ -34,6 +34,7 @@ _RULES = {
     "modified_time_utc": _Rule(("Modified_Time",), R.modified_time),
     "lead_source": _field("Lead_Source"),
     "account_id": _field("Account_Name", J.link),
+    "account_name": _field("Account_Name", lambda value: J.text(J.member(value, "name"))),
     # Contacts
     "first_name": _field("First_Name"),
     "last_name": _field("Last_Name"),
