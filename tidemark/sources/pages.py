@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tidemark.entities import USERS, Entity
 from tidemark.functions import json_values as J
-from tidemark.operators.merge import latest, split_by_keys, stack
+from tidemark.operators.merge import latest, split_by_keys, stack, without_keys
 from tidemark.operators.skew import lookup
-from tidemark.operators.staging import is_small
+from tidemark.operators.staging import is_small, stage
 
 REPLY_SCHEMA = (
     "reply_id bigint, run_id bigint, module_api_name string, extract_id bigint, page_no int, "
@@ -64,6 +64,16 @@ def replies_of(replies: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     return replies.where(F.col("module_api_name").isin([entity.module for entity in entities]))
 
 
+def first_replies(replies: DataFrame) -> DataFrame:
+    """The replies as they were before any retry landed: only the earliest for each page.
+
+    The retries are few, and are found without reading a body.
+    """
+    earliest = replies.groupBy(*PAGE_KEY).agg(F.min("reply_id").alias("reply_id"))
+    retries = replies.select("reply_id").join(earliest, "reply_id", "left_anti")
+    return without_keys(replies, stage(retries))
+
+
 def with_page_facts(replies: DataFrame, count_records: bool = False) -> DataFrame:
     """Add ``is_corrupt``, ``more_records`` and, if asked, ``record_count`` from each body.
 
