@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, rows_of
 from tidemark.llm.queries import archive_round_trip
 from tidemark.llm.warc import page_records, read_pages, read_warc, write_warc
 from tidemark.llm.warc_format import encode_record, scan
-from tidemark.llm.warc_source import WarcReader
+from tidemark.llm.warc_source import WarcReader, arrow_uri
 from tidemark.operators.staging import control_table
 
 LONG = prose(1, 20_000)
@@ -56,6 +56,14 @@ def test_pages_make_the_round_trip_with_repeats_stored_once(spark, folder, as_if
         write_warc(page_records(pages(spark, [])), folder)
 
 
+def test_a_folder_may_have_any_name_that_spark_accepts(spark, folder):
+    archive = folder / "crawl é #1 %20"
+    write_warc(page_records(pages(spark, [(1, "u", "text")])), archive)
+    assert rows_of(read_warc(spark, archive.uri()), "payload") == [(b"text",)]
+    assert arrow_uri("s3a://bucket/a b") == "s3://bucket/a%20b"
+    assert arrow_uri("hdfs://host:8020/a") == "hdfs://host:8020/a"
+
+
 def test_no_pages_give_an_empty_archive(spark, folder):
     assert write_warc(page_records(pages(spark, [])), folder) == []
     assert read_pages(spark, folder.path).collect() == []

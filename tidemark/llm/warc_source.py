@@ -7,6 +7,7 @@ import operator
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -36,6 +37,8 @@ SCHEMA = (
 
 _BATCH_BYTES = 4 << 20
 _HEADER_BYTES = 1024
+# The stores for which Hadoop has other names than Arrow.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _COMPARISONS: dict[type, Callable] = {
     datasource.EqualTo: operator.eq,
@@ -51,9 +54,17 @@ _COMPARISONS: dict[type, Callable] = {
 _NULL_TESTS = (datasource.IsNull, datasource.IsNotNull, datasource.EqualNullSafe)
 
 
+def arrow_uri(location: str) -> str:
+    """The URI of a location as Spark writes it, in which no character is escaped."""
+    scheme, found, rest = location.partition(":/")
+    if not found:
+        return f"file:{quote(os.path.abspath(location))}"
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:/{quote(rest, safe='/:@')}"
+
+
 def file_system_of(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's client for a path or URI, and the path within it."""
-    return fs.FileSystem.from_uri(location if ":/" in location else os.path.abspath(location))
+    """Arrow's client for a location, and the path within it."""
+    return fs.FileSystem.from_uri(arrow_uri(location))
 
 
 class WarcDataSource(datasource.DataSource):
