@@ -71,6 +71,13 @@ def test_only_contaminated_rows_go_and_all_columns_stay(spark, as_if_large):
     assert rows_of(kept, "doc_id", "text") == in_order(clean)
 
 
+def test_a_window_that_many_items_share_may_be_repeated_often(spark):
+    window = " ".join(PASSAGE[:10])
+    docs = documents(spark, [(1, f"{window} gap " * 3000)])
+    found = find_contamination(docs, items(spark, [(n, window) for n in range(3000)]))
+    assert rows_of(found, "n_words", "n_hit", "item_ids") == [(33_000, 30_000, list(range(3000)))]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), items(spark, ITEMS)).isEmpty()
     unhit = find_contamination(documents(spark, DOCS[1:2]), items(spark, []))

@@ -25,6 +25,7 @@ from tidemark.functions.names import unused_name
 from tidemark.llm.corpus import document_key
 from tidemark.llm.texts import AT_ASCII_PUNCTUATION, Words, lists_of, struct_array
 from tidemark.llm.workers import chunks, prepare_workers, text_udf
+from tidemark.operators.merge import stack
 from tidemark.operators.skew import lookup
 from tidemark.operators.staging import stage
 
@@ -89,12 +90,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[D
 
     prefixes = stage(_prefixes(shingles, stage(_corpus_counts(docs, shingles, list(reach)))))
     probed = stage(_probe(docs, prefixes, reach or {shingle_words: 0}))
-    found = lookup(stage(_occurrences(probed, prefixes)), windows, "window", "inner")
-    hits = found.groupBy("key").agg(
-        _merged(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    return probed, stage(hits)
+    return probed, stage(_hits(stage(_occurrences(probed, prefixes)), windows))
 
 
 def _runs(words: Column, length: int) -> Column:
@@ -209,6 +205,20 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     return verified.select("key", "window", start.alias("start"), end.alias("end"))
 
 
+def _hits(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``spans`` and ``item_ids`` of each document with an occurrence.
+
+    A document may repeat a window that many items share, so it looks those items up only once.
+    """
+    places = occurrences.select("key", F.struct("start", "end").alias("span"))
+    items = lookup(occurrences.select("key", "window").distinct(), windows, "window", "inner")
+    facts = stack([places, items.select("key", "item_id")])
+    return facts.groupBy("key").agg(
+        _merged(F.collect_set("span")).alias("spans"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    )
+
+
 def _merged(spans: Column) -> Column:
     """The spans in order, with those that overlap or touch made one."""
 
