@@ -31,7 +31,8 @@ from tidemark.sync import SyncJob
 
 FIRST_REPLIES = """
     SELECT * FROM main.api_pages
-    QUALIFY reply_id = min(reply_id) OVER (PARTITION BY run_id, module_api_name, extract_id, page_no)
+    QUALIFY reply_id = min(reply_id) OVER (
+        PARTITION BY run_id, module_api_name, extract_id, page_no)
 """
 OFFERED = """
     SELECT origin, run_id, entity_name, record_id, modified_time_utc, over_wide FROM typed
@@ -157,7 +158,7 @@ def test_a_refused_write_ends_its_run_and_keeps_what_came_before(spark, tmp_path
             [record("a", "09:00")], [record("b", "10:00")], [record(None, "10:30")]
         ),
         deal_feed=feed_rows([record("d", "09:00")], [record("e", "11:00")], [record("f", "07:00")]),
-        user_feed=feed_rows([record("u")], [record("u")], [record("u", status="x" * 101)], [record("u")]),
+        user_feed=feed_rows(*([record("u", status="x" * width)] for width in (1, 1, 101, 100))),
         sync_runs=timer_runs(4),
     )
     refused = {

@@ -18,12 +18,7 @@ from tidemark.folders import Folder
 from tidemark.operators.batches import OVER_WIDE
 from tidemark.operators.checkpoints import ERROR, OK, SKIPPED, with_mark
 from tidemark.operators.merge import stack
-from tidemark.operators.staging import (
-    collect_control_rows,
-    control_table,
-    pinned,
-    short_lived_staging,
-)
+from tidemark.operators.staging import collect_control_rows, control_table, pinned
 from tidemark.sinks.tables import BatchLog
 from tidemark.sinks.target import Target
 from tidemark.sources.inputs import label
@@ -82,7 +77,7 @@ class Attempts:
             raise ValueError(f"There is no request with the id {run_id}")
         run = self._runs.where(F.col("run_id") == run_id)
         run = run.withColumn("force_full", F.col("force_full") | F.lit(force_full))
-        with short_lived_staging(), job.prepare(run) as changes:
+        with job.prepare(run) as changes:
             outcomes = _commit_in_turn(changes)
         self._record(run.first(), outcomes, job.target)
         return outcomes

@@ -12,7 +12,7 @@ from tidemark.sinks.target import Target
 
 
 class RestrictedTarget:
-    """Raises ``PermissionError`` on the rows or marks of the named entities, and passes all else on.
+    """Refuses the rows or marks of the named entities with an error, and passes all else on.
 
     A writer cannot tell beforehand, just as with a database that has withdrawn a grant.
     """
