@@ -8,6 +8,7 @@ its mark, then the next entity. A failure ends the attempt and keeps all that ca
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -17,11 +18,10 @@ from tidemark.entities import Entity
 from tidemark.folders import Folder
 from tidemark.operators.batches import OVER_WIDE
 from tidemark.operators.checkpoints import ERROR, OK, SKIPPED, with_mark
-from tidemark.operators.merge import stack
 from tidemark.operators.staging import collect_control_rows, control_table, pinned
+from tidemark.session import concurrently
 from tidemark.sinks.tables import BatchLog
 from tidemark.sinks.target import Target
-from tidemark.sources.inputs import label
 from tidemark.sources.requests import resolve_requests
 from tidemark.sync import Changes, SyncJob, describe
 
@@ -91,11 +91,10 @@ class Attempts:
         return self._log.read()
 
     def _record(self, run: Row, outcomes: dict[Entity, Outcome], target: Target) -> None:
-        tables = stack(label(target.read(entity), entity) for entity in outcomes)
-        sizes = dict(tables.groupBy("entity_name").count().collect())
+        sizes = concurrently(target.spark, [partial(target.row_count, e) for e in outcomes])
         earlier = self._results.setdefault(run.run_id, [])
         attempt = (run.run_id, len(earlier) + 1, run.force_full)
-        rows = [(*attempt, e.name, sizes.get(e.name, 0), *done) for e, done in outcomes.items()]
+        rows = [(*attempt, e.name, size, *outcomes[e]) for e, size in zip(outcomes, sizes)]
         entry = with_mark(control_table(target.spark, rows, _ATTEMPT_SCHEMA), target.marks())
         self._log.append(sum(map(len, self._results.values())), entry.coalesce(1))
         earlier.append(all(outcome.status == OK for outcome in outcomes.values()))

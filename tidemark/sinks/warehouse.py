@@ -96,6 +96,10 @@ class Warehouse:
         """An entity's table as it is now."""
         return self.tables[entity.table].read()
 
+    def row_count(self, entity: Entity) -> int:
+        """The number of rows in an entity's table as it is now."""
+        return self.tables[entity.table].row_count()
+
     def upsert(self, entity: Entity, rows: DataFrame) -> None:
         """Insert or overwrite rows, at most one per key, all or nothing."""
         self._upsert(entity.table, rows)
