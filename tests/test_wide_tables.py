@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import json
 from decimal import Decimal
+from unittest.mock import Mock
 
-from tests.support import NOON, feed_rows, record, rows_of, stored_row, write_tables
+from tests.support import NOON, feed_rows, plan_of, record, rows_of, stored_row, write_tables
+from tidemark.operators import wide_tables
 from tidemark.operators.staging import control_table
-from tidemark.operators.wide_tables import columns_of
+from tidemark.operators.wide_tables import FieldColumn, columns_of, to_wide
 from tidemark.plans.payloads import flatten_all_fields, merge_into_wide_table
 from tidemark.sinks.tables import read_published
 
@@ -80,3 +82,41 @@ def test_the_feed_updates_the_stored_rows_and_the_catalogue_says_how(spark, tmp_
     written = read_published(folder / "deals_wide")
     rows = rows_of(written, "record_id", "seats", "misfits")
     assert rows == [("a", Decimal(1), {}), ("b", None, {"/Seats": "many"})]
+
+
+def test_a_value_is_converted_only_to_the_type_of_its_column(spark):
+    rows = spark.range(1).selectExpr(
+        "id AS record_id", "to_json(named_struct('n', id, 'note', '2024-03-10')) AS payload_json"
+    )
+    wide = to_wide(rows, [FieldColumn("/n", "n", "bigint"), FieldColumn("/note", "note", "string")])
+    assert rows_of(wide) == [(0, {}, 0, "2024-03-10")]
+    assert "as timestamp" not in plan_of(wide) and "as date" not in plan_of(wide)
+
+
+def test_fields_are_found_at_every_depth_whatever_their_names(folder):
+    fields = {"a": {"b": {"c": {"d": {"e": 1}, "f": None}, "']": {"g h": "x"}}, "~/": 2}, "z": {}}
+    table = merge(folder, {"k": fields, "flat": {"a": {"b": "y"}}, "bare": {}})
+    assert values(table) == {
+        "k": {"/a/b/c/d/e": 1, "/a/b/']/g h": "x", "/a/~0~1": 2},
+        "flat": {"/a/b": "y"},
+        "bare": {},
+    }
+
+
+def test_payloads_that_fit_the_same_types_are_examined_once_and_all_count(spark, monkeypatch):
+    alike = [{"n": n + 0.5, "s": f"no. {n}", "at": f"2024-03-{n:02d}"} for n in range(1, 32)]
+    odd = [{"n": f"{n}-", "at": f"2024-02-3{n}"} for n in range(3)]
+    rows = control_table(spark, zip(map(json.dumps, alike + odd)), "payload_json string")
+    walk = Mock(wraps=wide_tables.fields_at_any_depth)
+    monkeypatch.setattr(wide_tables, "fields_at_any_depth", walk)
+
+    types = {c.field_path: c.data_type for c in wide_tables.evolve_columns(None, rows)}
+    assert types == {"/n": "decimal(38,9)", "/s": "string", "/at": "date"}
+    assert rows_of(walk.call_args.args[0], "rows") == [(1,), (1,), (1,), (31,)]
+
+
+def test_an_unreadable_payload_has_neither_fields_nor_misfits(spark, folder):
+    # The corrupt payloads are made up for the test.
+    payloads = ['{"a": "\\q"}', '{"b": 01}', '{"c": "\t"}', '{"d": 1.}', "[1]", None]
+    rows = control_table(spark, zip("uvwxyz", payloads), "record_id string, payload_json string")
+    assert rows_of(merge_into_wide_table(rows, folder)) == [(key, None) for key in "uvwxyz"]

@@ -10,7 +10,8 @@ exact up to 38 digits; longer ones and those with an exponent compare as doubles
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,6 +145,24 @@ def shape(text: Column) -> Column:
     return F.schema_of_variant(_parse(text, None))
 
 
+def with_stand_ins(text: Column) -> Column:
+    """The text with ordinary string values emptied, and short numbers replaced by 15 or 1.5.
+
+    Field names and JSON types stay, and an invalid text stays invalid. Strings that may start like
+    a date are left alone, as are numbers with over nine digits or six decimals.
+    """
+    unescaped = r'[^"\\\x00-\x1f]*+'
+    well_formed = rf'{unescaped}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){unescaped})*+'
+    ordinary = rf'"(?!\d{{1,4}}-|{_TAG}|\w*+\\u00[2-7]){well_formed}"'
+    other = rf'[^"]++|"{_STRING_CONTENT}"\s*+:|(?!{ordinary})"{_STRING_CONTENT}"'
+    emptied = F.regexp_replace(text, rf"\G((?:{other})*+){ordinary}", '$1""')
+    short = rf"(?!-0(?!\.))-?(?:0|[1-9]\d{{0,8}})(?:(\.)\d{{1,6}})?{_VALUE_ENDS}"
+    # The last group is the number's decimal point, if it has one.
+    replaced = F.regexp_replace(emptied, _next_token(short), r"$1\1$4\5")
+    # Shortening a huge text might bring it within the parser's limits.
+    return F.when(F.octet_length(text) <= 2**20, replaced).otherwise(text)
+
+
 def element_texts(valid_object: Column, name: str) -> Column:
     """The elements of an object's array field as compact JSON texts; null if it has no such array.
 
@@ -213,39 +232,52 @@ def json_type(value: Column) -> Column:
     return known.otherwise(scalar_or_array)
 
 
-def nested_fields(text: Column) -> Column:
-    """Every field of a payload at any depth: its ``field_path``, ``json_type`` and ``value``.
+def path_step(name: Column) -> Column:
+    """What a field's name adds to a path. Paths are JSON pointers, like ``/Owner/id``."""
+    for character, escape in _PATH_ESCAPES:
+        name = F.replace(name, F.lit(character), F.lit(escape))
+    return F.concat(F.lit("/"), name)
+
+
+def nested_fields(holder: Column) -> Column:
+    """Every field of an object at any depth: its ``field_path`` from there, and its ``value``.
 
-    Objects are listed and entered, arrays only listed. Paths are JSON pointers, like ``/Owner/id``.
+    Objects are listed and entered, arrays only listed.
     """
 
     def children(path: Column, parent: Column) -> Column:
         def describe(field: Column) -> Column:
-            name, value = field["key"], field["value"]
-            for character, escape in _PATH_ESCAPES:
-                name = F.replace(name, F.lit(character), F.lit(escape))
-            return F.struct(
-                F.concat(path, F.lit("/"), name).alias("field_path"),
-                json_type(value).alias("json_type"),
-                value.alias("value"),
-            )
+            field_path = F.concat(path, path_step(field["key"]))
+            return F.struct(field_path.alias("field_path"), field["value"].alias("value"))
 
         return F.transform(F.map_entries(as_object(parent)), describe)
 
     def descend(levels: Column, _: Column) -> Column:
         deepest = F.element_at(levels, -1)
-        objects = F.filter(deepest, lambda field: field["json_type"] == "object")
+        objects = F.filter(deepest, lambda field: is_object(field["value"]))
         below = F.flatten(F.transform(objects, lambda o: children(o["field_path"], o["value"])))
         return F.when(F.size(deepest) > 0, F.concat(levels, F.array(below))).otherwise(levels)
 
-    # A payload cannot be nested more deeply than it has opening braces.
-    braces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("{"), F.lit("")))
-    top = F.array(children(F.lit(""), read_value(text))).cast(
-        "array<array<struct<field_path: string, json_type: string, value: variant>>>"
+    # An object cannot be nested more deeply than it has opening braces.
+    braces = F.regexp_count(F.to_json(holder), F.lit(r"\{"))
+    top = F.array(children(F.lit(""), holder)).cast(
+        "array<array<struct<field_path: string, value: variant>>>"
     )
     return F.flatten(F.aggregate(F.array_repeat(F.lit(0), braces - 1), top, descend))
 
 
+def at_path(holder: Column, field_path: str) -> Column:
+    """The value at a path of :func:`nested_fields`; null if there is none."""
+    steps = ""
+    for name in path_names(field_path):
+        if re.fullmatch(r"[\w $-]+", name):
+            steps += f"['{name}']"
+        else:
+            # Spark's paths have no escapes, so other names are looked up among all fields.
+            holder, steps = as_object(F.try_variant_get(holder, f"${steps}", "variant"))[name], ""
+    return F.try_variant_get(holder, f"${steps}", "variant")
+
+
 def path_names(field_path: str) -> list[str]:
     """The field names along a path of :func:`nested_fields`, from the top down."""
     names = field_path.split("/")[1:]
@@ -264,6 +296,17 @@ def string(value: Column) -> Column:
     return F.when((F.schema_of_variant(value) == "STRING") & ~content.startswith(_TAG), content)
 
 
+def with_strings(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add :func:`string` of each value under its name, in two steps that read each only once."""
+
+    def quoted(value: Column) -> Column:
+        is_quoted = ~is_object(value) & (F.schema_of_variant(value) == "STRING")
+        return F.when(is_quoted, as_type(value, "string"))
+
+    rows = rows.withColumns({name: quoted(value) for name, value in values.items()})
+    return rows.withColumns({n: F.when(~F.col(n).startswith(_TAG), F.col(n)) for n in values})
+
+
 def text(value: Column) -> Column:
     """A string's content or an integer as it was written; null for anything else."""
     content = F.replace(as_type(value, "string"), F.lit(_TAG))

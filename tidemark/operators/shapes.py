@@ -33,6 +33,27 @@ def top_level_fields(rows: DataFrame, *carried: str) -> DataFrame:
 
 
 def fields_at_any_depth(rows: DataFrame, *carried: str) -> DataFrame:
-    """One row per field, nested ones too, with ``field_path``, ``json_type`` and ``value``."""
-    prepare(rows.sparkSession)
-    return rows.select(*carried, F.inline(J.nested_fields(F.col("payload_json"))))
+    """One row per field, nested ones too, with ``field_path``, ``json_type`` and ``value``.
+
+    A string also has its ``content``. The first two levels hold nearly all fields, and are opened
+    by generators, which Spark compiles. Only what lies deeper takes the slower, general walk.
+    """
+    path, value, inner = F.col("field_path"), F.col("value"), F.col("inner")
+
+    def entered(fields: DataFrame, inside: Column, step: Column) -> DataFrame:
+        """Each field, and those inside it. A null ``inner`` stands for the field itself."""
+        both = fields.withColumn("inner", F.explode_outer(F.concat(inside, F.array(F.lit(None)))))
+        return both.select(
+            *carried,
+            F.when(inner.isNull(), path).otherwise(F.concat(path, step)).alias("field_path"),
+            F.coalesce(inner["value"], value).alias("value"),
+            inner.isNotNull().alias("is_inner"),
+        )
+
+    fields = top_level_fields(rows, *carried)
+    fields = fields.withColumn("field_path", J.path_step(F.col("field_name")))
+    fields = entered(fields, F.map_entries(J.as_object(value)), J.path_step(inner["key"]))
+    deeper = F.when(F.col("is_inner") & J.is_object(value), J.nested_fields(value))
+    fields = J.with_strings(entered(fields, deeper, inner["field_path"]), {"content": value})
+    json_type = F.when(F.col("content").isNotNull(), "string").otherwise(J.json_type(value))
+    return fields.select(*carried, "field_path", json_type.alias("json_type"), "value", "content")

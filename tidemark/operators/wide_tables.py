@@ -26,10 +26,32 @@ MISFITS = "misfits"
 _INTEGER, _DECIMAL, _DOUBLE = "bigint", "decimal(38,9)", "double"
 _DATE, _TIME, _STRING, _LIST = "date", "timestamp_ntz", "string", "array<string>"
 
-# From narrow to wide. A column can become the type that its own maps to, or a string.
-_TYPES = ("boolean", _INTEGER, _DECIMAL, _DOUBLE, _DATE, _TIME, _LIST)
+# From narrow to wide, each with the JSON type whose values it may hold.
+_TYPES = {
+    "boolean": "boolean",
+    _INTEGER: "number",
+    _DECIMAL: "number",
+    _DOUBLE: "number",
+    _DATE: "string",
+    _TIME: "string",
+    _LIST: "array",
+}
+# A column can become the type that its own maps to, or a string.
 _WIDER = {_INTEGER: _DECIMAL, _DATE: _TIME}
 
+_DATED = r"\A\d{1,4}-\d"
+# Decimals and doubles both hold so few digits, which spares them a slow trial conversion.
+_SHORT_NUMBER = r"\A-?\d{1,9}(?:\.\d{1,6})?\z"
+
+# Dates and times that exist in every year, and a value that can stand in for each kind.
+_SURE_DATE = r"[12]\d{3}-(?!02-29|02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_SURE_TIME = (
+    rf"(?:{_SURE_DATE}[T ](?:[01]\d|2[0-3])(?::[0-5]\d(?::[0-5]\d(?:[.,]\d++)?)?)?"
+    r"(?:Z|[+-](?:0\d|1[0-4])(?::?[0-5]\d)?)?"
+    r"|(?:0?[1-9]|1\d|2[0-8])-(?:0?[1-9]|1[0-2])-[12]\d{3} (?:[01]?\d|2[0-3])(?::[0-5]\d){1,2})"
+)
+_STAND_INS = {_SURE_TIME: "2000-01-01T00:00:00Z", _SURE_DATE: "2000-01-01"}
+
 
 class FieldColumn(NamedTuple):
     """The column that holds one payload field."""
@@ -39,34 +61,38 @@ class FieldColumn(NamedTuple):
     data_type: str
 
 
-def _holds_value(json_type: Column) -> Column:
-    return ~json_type.isin("object", "null")
+def _holds_value(value: Column) -> Column:
+    return value.isNotNull() & ~F.is_variant_null(value) & ~J.is_object(value)
 
 
-def _readings(value: Column, json_type: Column) -> Column:
-    """A struct with the value in each type, or null where that would lose or invent something."""
-    text = F.when(json_type == "string", J.as_type(value, _STRING))
-    dated = F.when(text.rlike(r"\A\d{1,4}-\d"), text)
+def _reading(value: Column, content: Column, data_type: str) -> Column:
+    """A value in one type, or null where that would lose or invent something.
 
-    def exactly(data_type: str) -> Column:
-        converted = J.number(value, data_type)
+    ``content`` is that of a string, and null for any other value.
+    """
+    if data_type == _STRING:
+        return F.coalesce(content, F.when(_holds_value(value), J.canonical(value)))
+    if data_type in (_DATE, _TIME):
+        parse = parse_date if data_type == _DATE else parse_time
+        return F.when(content.contains("-") & content.rlike(_DATED), parse(content))
+    return F.when(content.isNull(), _unquoted_reading(value, data_type))
+
+
+def _unquoted_reading(value: Column, data_type: str) -> Column:
+    if data_type == "boolean":
+        return J.boolean(value)
+    if data_type == _INTEGER:
+        return J.text(value).try_cast(_INTEGER)
+    if data_type == _LIST:
+        elements = F.transform(J.as_array(value), J.string)
+        return J.bind(elements, lambda texts: F.when(F.forall(texts, F.isnotnull), texts))
+
+    def if_exact(converted: Column) -> Column:
+        is_short = J.as_type(value, _STRING).rlike(_SHORT_NUMBER)
         is_same = J.canonical(converted.cast("variant")) == J.canonical(value)
-        return F.when(json_type == "number", F.when(is_same, converted))
-
-    def strings_only(elements: Column) -> Column:
-        return F.when(F.forall(elements, F.isnotnull), elements)
-
-    readings = {
-        "boolean": F.when(json_type == "boolean", J.as_type(value, "boolean")),
-        _INTEGER: F.when(json_type == "number", J.text(value).try_cast(_INTEGER)),
-        _DECIMAL: exactly(_DECIMAL),
-        _DOUBLE: exactly(_DOUBLE),
-        _DATE: J.bind(dated, lambda text: F.when(text.isNotNull(), parse_date(text))),
-        _TIME: J.bind(dated, lambda text: F.when(text.isNotNull(), parse_time(text))),
-        _LIST: J.bind(F.transform(J.as_array(value), J.string), strings_only),
-        _STRING: F.coalesce(text, J.canonical(value)),
-    }
-    return F.struct(*(reading.alias(data_type) for data_type, reading in readings.items()))
+        return F.when(converted.isNotNull() & (is_short | is_same), converted)
+
+    return J.bind(J.number(value, data_type), if_exact)
 
 
 def _best_type(fitting: Mapping[str, int], values: int) -> str:
@@ -101,12 +127,35 @@ def evolve_columns(table: DataFrame | None, rows: DataFrame) -> list[FieldColumn
     return list(columns.values())
 
 
+def _patterns(rows: DataFrame) -> DataFrame:
+    """One ``payload_json`` for all ``rows`` that differ only in values which fit the same types.
+
+    Only values whose types are beyond doubt get a stand-in, so counts over the patterns are exact.
+    """
+    pattern = J.with_stand_ins(F.col("payload_json"))
+    for spelling, stand_in in _STAND_INS.items():
+        pattern = F.regexp_replace(pattern, rf':\s*+"{spelling}"', f':"{stand_in}"')
+    counted = rows.groupBy(pattern.alias("payload_json")).agg(F.count("*").alias("rows"))
+    # Patterns compress so well that Spark would leave the slow work on them to very few tasks.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return counted.repartition(cores, F.xxhash64("payload_json"))
+
+
 def _count_fitting_values(rows: DataFrame) -> list[tuple]:
     """Each field's path, its number of values, and how many of them each type holds."""
-    fields = fields_at_any_depth(rows).where(_holds_value(F.col("json_type")))
-    read = J.with_parsed(fields, "readings", _readings(F.col("value"), F.col("json_type")))
-    counts = (F.count(F.col("readings")[data_type]) for data_type in _TYPES)
-    totals = collect_control_rows(read.groupBy("field_path").agg(F.count("*"), *counts))
+
+    def rows_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+    value, json_type, content = F.col("value"), F.col("json_type"), F.col("content")
+    values = rows_with(~json_type.isin("object", "null")).alias("values")
+    counts = (
+        rows_with(F.when(json_type == written_as, _reading(value, content, data_type)).isNotNull())
+        for data_type, written_as in _TYPES.items()
+    )
+    fields = fields_at_any_depth(_patterns(rows), "rows")
+    per_field = fields.groupBy("field_path").agg(values, *counts)
+    totals = collect_control_rows(per_field.where(F.col("values") > 0))
     return sorted(totals, key=lambda total: (-total[1], total[0]))
 
 
@@ -129,26 +178,43 @@ def filled_rows(table: DataFrame) -> dict[str, int]:
 
 
 def to_wide(rows: DataFrame, columns: Sequence[FieldColumn]) -> DataFrame:
-    """Spread the payloads of keyed rows over the columns."""
-    fields = F.filter(J.nested_fields(F.col("payload_json")), lambda f: _holds_value(f.json_type))
-    entries = F.transform(fields, lambda f: F.struct(f.field_path, _readings(f.value, f.json_type)))
-    readings = F.col("readings")
-
-    def is_misfit(path: Column, reading: Column) -> Column:
-        misfit = F.lit(False)
-        for kind in _TYPES:
-            paths = [column.field_path for column in columns if column.data_type == kind]
-            misfit |= reading[kind].isNull() & path.isin(paths)
-        return misfit
-
-    misfits = F.transform_values(F.map_filter(readings, is_misfit), lambda _, read: read[_STRING])
-    return J.with_parsed(rows, "readings", F.map_from_entries(entries)).select(
+    """Spread the payloads of keyed rows over the columns.
+
+    A value is converted to its column's type alone, and to text only if it does not fit.
+    """
+    values, contents, cells = (
+        {f"{part}_{place}": column for place, column in enumerate(columns)}
+        for part in ("value", "content", "cell")
+    )
+    parts = list(zip(columns, map(F.col, values), map(F.col, contents), cells))
+
+    parsed = J.with_parsed(rows, "payload", J.read_value(F.col("payload_json")))
+    found = (J.at_path(F.col("payload"), c.field_path).alias(name) for name, c in values.items())
+    rows = parsed.select("record_id", J.is_object(F.col("payload")).alias("is_readable"), *found)
+    rows = J.with_strings(rows, dict(zip(contents, map(F.col, values))))
+    rows = rows.withColumns(
+        {cell: _reading(value, content, c.data_type) for c, value, content, cell in parts}
+    )
+    unread = {
+        column.field_path: F.when(F.col(cell).isNull(), value)
+        for column, value, _, cell in parts
+        if column.data_type != _STRING
+    }
+    return rows.select(
         "record_id",
-        misfits.alias(MISFITS),
-        *(_labelled(readings[column.field_path][column.data_type], column) for column in columns),
+        F.when(F.col("is_readable"), _as_texts(unread)).alias(MISFITS),
+        *(_labelled(F.col(cell), column) for cell, column in cells.items()),
     )
 
 
+def _as_texts(fields: Mapping[str, Column]) -> Column:
+    """A map from path to text of those fields that hold a value."""
+    pairs = (part for path, value in fields.items() for part in (F.lit(path), value))
+    offered = F.create_map(*pairs).cast("map<string, variant>")
+    held = F.map_filter(offered, lambda _, value: _holds_value(value))
+    return F.transform_values(held, lambda _, value: _reading(value, J.string(value), _STRING))
+
+
 def widen(table: DataFrame, columns: Sequence[FieldColumn]) -> DataFrame:
     """Bring a wide table's rows to evolved columns, without going back to the payloads."""
     types_before = {column.column_name: column.data_type for column in columns_of(table)}
