@@ -95,9 +95,14 @@ def rows_shuffled_by(spark, group: str, action) -> int:
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    shuffled = {}
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        # A long session forgets its skipped stages. Every stage that ran must still be known.
+        known = [store.lastStageAttempt(n) for n in job.stageIds if tracker.getStageInfo(n)]
+        completed = [stage for stage in known if stage.status().name() == "COMPLETE"]
+        assert len(completed) >= store.job(job.jobId).numCompletedStages()
+        shuffled |= {stage.stageId(): stage.shuffleWriteRecords() for stage in known}
+    return sum(shuffled.values())
 
 
 @pytest.mark.parametrize("broadcast_limit", ["100k", "-1"])
